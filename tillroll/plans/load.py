@@ -19,6 +19,7 @@ from tillroll.operators.feed import reply_records
 from tillroll.plans import specs
 from tillroll.plans.sql import below_one_sql, date_sql, int_sql, text_sql
 from tillroll.plans.tables import feed_replies, raw, silver
+from tillroll.sources.database import ParquetExport
 
 
 def silver_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -54,6 +55,12 @@ def silver_aisles(spark: SparkSession, root: str) -> DataFrame:
     return silver(spark, root, specs.AISLES)
 
 
+def source_table_scan(spark: SparkSession, root: str, table: str = "shop_orders",
+                      num_partitions: int = 4) -> DataFrame:
+    """One whole source table, every row and column as text, read with a partition count."""
+    return ParquetExport(root).table(spark, table, num_partitions)
+
+
 def cast_int_columns(spark: SparkSession, root: str) -> DataFrame:
     """Order lines with ids and quantity typed by the int rule, other columns as text."""
     return ops.cast_int_columns(raw(spark, root, specs.ORDERS), specs.ORDERS.int_columns)
@@ -144,3 +151,5 @@ PARSE_DATE_STRICT_SQL = (
     f"SELECT order_date AS order_date_text, {date_sql('order_date')} AS order_date "
     f"FROM (SELECT DISTINCT order_date FROM shop_orders)"
 )
+
+SOURCE_TABLE_SCAN_SQL = "SELECT * FROM shop_orders"

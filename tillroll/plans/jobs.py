@@ -103,19 +103,17 @@ def api_to_bronze(spark: SparkSession, fetcher, layout: BronzeLayout, run_date:
     return FeedLanding(run_date, rows, written)
 
 
-def feed_backfill_to_bronze(spark: SparkSession, replies: DataFrame, layout: BronzeLayout,
-                            scratch: str | None = None) -> DataFrame:
-    """Replay the landing for every request date in a reply log; returns the final files' rows.
+def land_feed_files(spark: SparkSession, records: DataFrame, layout: BronzeLayout) -> list[dt.date]:
+    """Replace the raw feed file of every request date present in ``records``.
 
-    All dates' final records are written in one distributed write,
-    partitioned by date, and each date's part is then moved onto its dated
-    path. Rerunning or resuming rewrites the same content, so no file is
-    duplicated. Returns (request_date, position, product_id, date).
+    ``records`` holds (request_date, position, product_id, date). All dates
+    are written in one distributed write, partitioned by date into a
+    staging folder, and each date's part is then moved onto its dated path.
+    Returns the dates written.
     """
-    final = feed.final_records(replies).persist()
-    staged = stage_path(scratch or layout.root, "feed")
+    staged = stage_path(layout.root, "feed")
     (
-        final.repartition("request_date")
+        records.repartition("request_date")
         .sortWithinPartitions("request_date", "position")
         .select(F.col("request_date").cast("string").alias("request_date"), *specs.OUT_OF_STOCK.text_columns)
         .write.mode("errorifexists")
@@ -123,11 +121,25 @@ def feed_backfill_to_bronze(spark: SparkSession, replies: DataFrame, layout: Bro
         .options(**CSV_WRITE_OPTIONS)
         .csv(staged)
     )
-    fs = FileSystem(spark)
-    for name in sorted(fs.list_names(staged)):
+    written = []
+    for name in sorted(FileSystem(spark).list_names(staged)):
         if name.startswith("request_date="):
             day = dt.date.fromisoformat(name.split("=", 1)[1])
             replace_path(spark, f"{staged}/{name}", layout.feed_path(day), layout.root)
+            written.append(day)
+    return written
+
+
+def feed_backfill_to_bronze(spark: SparkSession, replies: DataFrame, layout: BronzeLayout) -> DataFrame:
+    """Replay the landing for every request date in a reply log; returns the final files' rows.
+
+    Each date gets the records of its last records reply; dates without one
+    get no file. Rerunning or resuming rewrites the same content, so no
+    file is duplicated. Returns (request_date, position, product_id, date).
+    """
+    final = feed.final_records(replies).persist()
+    days = land_feed_files(spark, final, layout)
+    log.info("feed backfill wrote %d dated files", len(days))
     return final
 
 

@@ -97,11 +97,15 @@ def out_of_stock_risk_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def demand_forecast(lines: DataFrame, as_of: dt.date, horizon: int = 7, weeks: int = 8) -> DataFrame:
-    """Per product and day after ``as_of``: expected units from its weekday profile.
-
-    The forecast for a day is the product's mean units on that weekday over
-    the ``weeks`` weeks up to ``as_of``, days without lines counting as zero.
+def demand_forecast(lines: DataFrame, as_of: dt.date, horizon: int = 7, weeks: int = 8,
+                    weekday_weight: float = 0.5) -> DataFrame:
+    """Per product and day after ``as_of``: expected units.
+
+    Over the ``weeks`` weeks up to ``as_of`` (days without lines count as
+    zero), the forecast for a day blends the product's mean units on that
+    weekday with its mean daily units, ``weekday_weight`` on the weekday
+    part: the weekday profile alone rests on only ``weeks`` days and is
+    noisy, the blend shrinks it toward the steadier overall level.
     """
     start = as_of - dt.timedelta(days=7 * weeks - 1)
     recent = lines.where(
@@ -109,15 +113,26 @@ def demand_forecast(lines: DataFrame, as_of: dt.date, horizon: int = 7, weeks: i
         & (F.col("order_date") >= F.lit(start))
         & (F.col("order_date") <= F.lit(as_of))
     )
-    profile = recent.groupBy("product_id", F.dayofweek("order_date").alias("weekday")).agg(
-        (F.coalesce(F.sum("quantity"), F.lit(0)) / F.lit(float(weeks))).alias("units_forecast")
+    units = F.coalesce(F.sum("quantity"), F.lit(0))
+    by_weekday = recent.groupBy("product_id", F.dayofweek("order_date").alias("weekday")).agg(
+        (units / F.lit(float(weeks))).alias("weekday_mean")
     )
+    overall = recent.groupBy("product_id").agg((units / F.lit(7.0 * weeks)).alias("daily_mean"))
     days = lines.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(as_of + dt.timedelta(days=1)), F.lit(as_of + dt.timedelta(days=horizon)))).alias(
             "forecast_date"
         )
     ).withColumn("weekday", F.dayofweek("forecast_date"))
-    return profile.join(days, "weekday").select(
+    # Every product with recent lines gets all seven weekdays, so a weekday
+    # it never sold on still gets the overall part of the blend.
+    expanded = overall.withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
+    blended = expanded.join(by_weekday, ["product_id", "weekday"], "left").select(
+        "product_id",
+        "weekday",
+        (F.lit(weekday_weight) * F.coalesce("weekday_mean", F.lit(0.0))
+         + F.lit(1.0 - weekday_weight) * F.col("daily_mean")).alias("units_forecast"),
+    )
+    return blended.join(days, "weekday").select(
         "product_id", "forecast_date", F.greatest(F.col("units_forecast"), F.lit(0.0)).alias("units_forecast")
     )
 

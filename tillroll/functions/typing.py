@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 # White space stripped around int text: space, tab, line feed, carriage
 # return, form feed and vertical tab.
-_EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+_EDGE_SPACE = " \t\n\r\f\x0b"
 # Whole text of a number the int rule accepts, after stripping.
 _INT_TEXT = r"^[+-]?([0-9]+|[0-9]*\.[0-9]*)$"
 # Whole text the date rule accepts before the calendar check.
@@ -38,15 +38,16 @@ def _col(c: str | Column) -> Column:
 
 
 def lenient_int(c: str | Column) -> Column:
-    """Type text as a 32-bit int by the int rule; never raises."""
-    text = F.regexp_replace(_col(c), _EDGE_SPACE, "")
-    # Keep the sign and the whole part; a leading zero makes "" and "-" valid.
-    whole = F.concat(
-        F.regexp_extract(text, r"^([+-]?)", 1),
-        F.lit("0"),
-        F.regexp_extract(text, r"^[+-]?([0-9]*)", 1),
-    )
-    return F.when(text.rlike(_INT_TEXT), whole).try_cast("int")
+    """Type text as a 32-bit int by the int rule; never raises.
+
+    One regular expression validates the stripped text; the whole part is
+    the text before the point, and an empty whole part (``'.5'``, ``'-.'``)
+    is zero. The cast rejects values outside the 32-bit range.
+    """
+    text = F.btrim(_col(c), F.lit(_EDGE_SPACE))
+    whole = F.substring_index(text, ".", 1)
+    value = F.coalesce(whole.try_cast("int"), F.when(whole.isin("", "+", "-"), F.lit(0)))
+    return F.when(text.rlike(_INT_TEXT), value)
 
 
 def is_null_text(c: str | Column) -> Column:

@@ -9,7 +9,6 @@ repeated lines are combined before the shuffle.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,9 +18,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.typing import date_rule_ok, lenient_int, parse_date, strict_date
 from tillroll.plans.specs import TableSpec
 
-log = logging.getLogger(__name__)
-
-
 def cast_int_columns(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
     """Type the named text columns by the int rule in place, keeping order."""
     return df.withColumns({c: lenient_int(c) for c in columns})
@@ -93,17 +89,6 @@ class AuditResult:
     invalid_rows: int | None
     bad_dates: int
 
-    def check_dates(self) -> None:
-        if self.bad_dates:
-            raise ValueError(
-                f"table {self.table_name}: {self.bad_dates} rows fail the date rule; "
-                "the warehouse table was not replaced"
-            )
-
-    def warn_invalid(self) -> None:
-        if self.invalid_rows:
-            log.warning("table %s has %d rows with keys below 1", self.table_name, self.invalid_rows)
-
 
 def audit_columns(spec: TableSpec) -> list[Column]:
     """Aggregate expressions over the raw table: rows, invalid rows, bad dates."""
@@ -117,6 +102,23 @@ def audit_columns(spec: TableSpec) -> list[Column]:
     ]
 
 
+def typed_audit_columns(spec: TableSpec) -> list[Column]:
+    """The audit aggregates over a frame typed with ``date_mode="null"``.
+
+    There a NULL date marks a value that fails the date rule (NULL text
+    fails it too), so keys and dates are typed once for both the audit and
+    the load.
+    """
+    bad_dates = [F.col(c).isNull() for c in spec.date_columns]
+    return [
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(any_below_one(spec.audit_keys)).alias("invalid_rows"),
+        (
+            F.count_if(reduce(lambda a, b: a | b, bad_dates)) if bad_dates else F.lit(0).cast("bigint")
+        ).alias("bad_dates"),
+    ]
+
+
 def audit(spec: TableSpec, raw: DataFrame) -> AuditResult:
     """One pass over the raw table counting rows, invalid keys and bad dates."""
     row = raw.agg(*audit_columns(spec)).first()

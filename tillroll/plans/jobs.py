@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import feed
-from tillroll.operators.refine import audit_columns, refine
+from tillroll.operators.refine import distinct_on, type_table, typed_audit_columns
 from tillroll.plans import specs
 from tillroll.plans.specs import TableSpec
 from tillroll.sinks.files import CSV_WRITE_OPTIONS, FileSystem, replace_path, stage_path
@@ -172,7 +172,8 @@ def refresh_table(spark: SparkSession, spec: TableSpec, layout: BronzeLayout, wa
         raw = layout.read_snapshot(spark, spec.name, run_date)
     audit_obs = Observation(f"audit_{spec.name}")
     out_obs = Observation(f"out_{spec.name}")
-    refined = refine(spec, raw.observe(audit_obs, *audit_columns(spec)), date_mode="null")
+    typed = type_table(spec, raw, date_mode="null").observe(audit_obs, *typed_audit_columns(spec))
+    refined = distinct_on(typed, spec.distinct_on) if spec.distinct_on else typed
     staged = warehouse.stage(spark, spec.name, refined.observe(out_obs, F.count(F.lit(1)).alias("rows_out")))
     metrics = audit_obs.get
     bad_dates = int(metrics["bad_dates"])

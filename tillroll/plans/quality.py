@@ -21,23 +21,26 @@ from tillroll.plans.tables import raw, silver, silver_orders
 _MEASURES = ("null_text", "unparseable", "below_one", "valid")
 
 
-def _column_measures(c: str) -> dict[str, Column]:
-    typed = lenient_int(c)
-    return {
-        "null_text": is_null_text(c),
-        "unparseable": unparseable_int(c),
-        "below_one": typed < 1,
-        "valid": typed >= 1,
-    }
-
-
 def key_profile(spec: specs.TableSpec, raw_table: DataFrame) -> DataFrame:
-    """Per audited key column of one raw table: rows, null_text, unparseable, below_one, valid."""
+    """Per audited key column of one raw table: rows, null_text, unparseable, below_one, valid.
+
+    Each key is typed once in a projection below a single aggregate that
+    counts every measure of every key in one pass.
+    """
+    typed = raw_table.select(
+        *[is_null_text(c).alias(f"n{i}") for i, c in enumerate(spec.audit_keys)],
+        *[lenient_int(c).alias(f"t{i}") for i, c in enumerate(spec.audit_keys)],
+    )
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(spec.audit_keys):
-        for m, cond in _column_measures(c).items():
-            aggs.append(F.count_if(cond).alias(f"{m}_{i}"))
-    wide = raw_table.agg(*aggs)
+    for i, _ in enumerate(spec.audit_keys):
+        n, t = F.col(f"n{i}"), F.col(f"t{i}")
+        aggs += [
+            F.count_if(n).alias(f"null_text_{i}"),
+            F.count_if(~n & t.isNull()).alias(f"unparseable_{i}"),
+            F.count_if(t < 1).alias(f"below_one_{i}"),
+            F.count_if(t >= 1).alias(f"valid_{i}"),
+        ]
+    wide = typed.agg(*aggs)
     entries = [
         F.struct(
             F.lit(c).alias("column_name"),

@@ -14,7 +14,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -77,6 +76,23 @@ def fit_risk_model(features: DataFrame):
     return Pipeline(stages=[assembler, scaler, model]).fit(features)
 
 
+def risk_score(fitted) -> F.Column:
+    """The fitted model's probability of a listing as a native column expression.
+
+    The model is seven weights, so scoring is a sigmoid of a weighted sum of
+    the feature columns, evaluated in generated code rather than through the
+    model's vector functions.
+    """
+    _, scaler, model = fitted.stages
+    weights = [
+        (w / sd if sd else 0.0) for w, sd in zip(model.coefficients.toArray(), scaler.std.toArray())
+    ]
+    margin = F.lit(float(model.intercept))
+    for name, w in zip(RISK_FEATURES, weights):
+        margin = margin + F.lit(float(w)) * F.col(name)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def out_of_stock_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Risk that each recently active product is listed out of stock on the day after the data ends.
 
@@ -88,12 +104,11 @@ def out_of_stock_risk_model(spark: SparkSession, root: str) -> DataFrame:
     listed = feed.listings(feed_replies(spark, root))
     features = risk_features(lines, listed).persist()
     last_day = features.agg(F.max("day")).first()[0]
-    model = fit_risk_model(features.where(F.col("day") < F.lit(last_day)))
-    scored = model.transform(features.where(F.col("day") == F.lit(last_day)))
-    return scored.select(
+    fitted = fit_risk_model(features.where(F.col("day") < F.lit(last_day)))
+    return features.where(F.col("day") == F.lit(last_day)).select(
         "product_id",
         F.date_add("day", 1).alias("score_date"),
-        vector_to_array("probability")[1].alias("risk"),
+        risk_score(fitted).alias("risk"),
     )
 
 
@@ -170,7 +185,12 @@ def client_features(lines: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def client_segments(spark: SparkSession, root: str, k: int = SEGMENTS) -> DataFrame:
-    """Cluster clients into ``k`` segments with k-means over standardised features."""
+    """Cluster clients into ``k`` segments with k-means over standardised log features.
+
+    The fitted centres (k small vectors) are turned into native expressions:
+    each client joins the segment whose centre is nearest in the
+    standardised space.
+    """
     features = client_features(silver_orders(spark, root), silver(spark, root, specs.CLIENTS)).persist()
     logged = features.select(
         "client_id", *SEGMENT_FEATURES,
@@ -179,5 +199,17 @@ def client_segments(spark: SparkSession, root: str, k: int = SEGMENTS) -> DataFr
     assembler = VectorAssembler(inputCols=[f"log_{c}" for c in SEGMENT_FEATURES], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
     kmeans = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(logged)
-    return model.transform(logged).select("client_id", F.col("segment").cast("int").alias("segment"), *SEGMENT_FEATURES)
+    fitted = Pipeline(stages=[assembler, scaler, kmeans]).fit(logged)
+    _, scale, model = fitted.stages
+    means, stds = scale.mean.toArray(), scale.std.toArray()
+    scaled = [
+        ((F.col(f"log_{c}") - F.lit(float(m))) / F.lit(float(sd))) if sd else F.lit(0.0)
+        for c, m, sd in zip(SEGMENT_FEATURES, means, stds)
+    ]
+    distances = [
+        sum(((x - F.lit(float(v))) ** 2 for x, v in zip(scaled, centre)), F.lit(0.0))
+        for centre in model.clusterCenters()
+    ]
+    nearest = F.least(*distances) if len(distances) > 1 else distances[0]
+    segment = F.coalesce(*[F.when(d == nearest, F.lit(i)) for i, d in enumerate(distances)])
+    return logged.select("client_id", segment.cast("int").alias("segment"), *SEGMENT_FEATURES)

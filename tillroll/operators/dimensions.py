@@ -48,3 +48,39 @@ def orphans(facts: DataFrame, column: str, dim: DataFrame, dim_key: str, referen
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
         F.count(F.lit(1)).alias("orphan_ids"),
     )
+
+
+def orphans_by_reference(facts: DataFrame, references: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
+    """(reference, orphan_rows, orphan_ids) for several fact columns in one pass over the facts.
+
+    ``references`` maps a reference name to (fact column, dimension, dimension
+    key). The facts are unpivoted into (reference, id) and counted per id in
+    one aggregate, so the fact table is read and shuffled once however many
+    references are checked; the anti-join then sees one row per id.
+    """
+    pairs = F.array(*[
+        F.struct(F.lit(name).alias("reference"), F.col(column).alias("id"))
+        for name, (column, _, _) in references.items()
+    ])
+    per_id = (
+        facts.select(F.inline(pairs))
+        .where(F.col("id").isNotNull())
+        .groupBy("reference", "id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    keys = None
+    for name, (_, dim, key) in references.items():
+        part = key_set(dim, key, "id").select(F.lit(name).alias("reference"), "id")
+        keys = part if keys is None else keys.unionByName(part)
+    missing = per_id.join(keys, ["reference", "id"], "left_anti")
+    spark = facts.sparkSession
+    # One zero row per reference keeps references without orphans in the result.
+    zeros = spark.createDataFrame(
+        [(name, 0, None) for name in references], "reference string, n bigint, id int"
+    )
+    return (
+        missing.select("reference", "n", F.col("id").cast("int").alias("id"))
+        .unionByName(zeros)
+        .groupBy("reference")
+        .agg(F.sum("n").cast("bigint").alias("orphan_rows"), F.count("id").alias("orphan_ids"))
+    )

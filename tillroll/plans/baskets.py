@@ -59,22 +59,31 @@ def frequent_product_pairs(spark: SparkSession, root: str, min_orders: int = DEF
 
 def frequent_itemsets(spark: SparkSession, root: str, min_orders: int = DEFAULT_MIN_ORDERS,
                       max_size: int = 3) -> DataFrame:
-    """Sets of 1 to ``max_size`` (at most 3) products in at least ``min_orders`` baskets."""
+    """Sets of 1 to ``max_size`` (at most 3) products in at least ``min_orders`` baskets.
+
+    Each level's frequent sets are small and kept in memory for the next
+    level: pairs are counted only among frequent products, and triples only
+    in baskets where all three of their pairs are frequent.
+    """
     if not 1 <= max_size <= 3:
         raise ValueError("max_size must be 1, 2 or 3")
     items = basket_items(silver_orders(spark, root)).persist()
-    singles = frequent_singles(items, min_orders)
+    singles = frequent_singles(items, min_orders).persist()
     out = singles.select(F.array("product_id").alias("items"), F.lit(1).alias("size"), "orders")
     if max_size >= 2:
-        pairs, basket_pairs = frequent_pairs(items, min_orders)
-        out = out.unionByName(
-            pairs.select(F.array("a", "b").alias("items"), F.lit(2).alias("size"), "orders")
+        kept = items.join(singles.select("product_id"), "product_id", "left_semi").persist()
+        basket_pairs = _pairs(kept).persist()
+        pairs = (
+            basket_pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
+            .where(F.col("orders") >= min_orders)
+            .persist()
         )
+        out = out.unionByName(pairs.select(F.array("a", "b").alias("items"), F.lit(2).alias("size"), "orders"))
         if max_size >= 3:
             frequent = pairs.select("a", "b")
-            kept = basket_pairs.join(frequent, ["a", "b"], "left_semi")
-            first = kept.select("order_id", "a", F.col("b"))
-            second = kept.select("order_id", "a", F.col("b").alias("c"))
+            in_frequent = basket_pairs.join(frequent, ["a", "b"], "left_semi")
+            first = in_frequent.select("order_id", "a", "b")
+            second = in_frequent.select("order_id", "a", F.col("b").alias("c"))
             triples = first.join(second, ["order_id", "a"]).where(F.col("b") < F.col("c"))
             closed = triples.join(
                 frequent.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"], "left_semi"

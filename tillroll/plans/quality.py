@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.typing import date_rule_ok, is_null_text, lenient_int, unparseable_int
-from tillroll.operators.dimensions import orphans
+from tillroll.operators.dimensions import orphans, orphans_by_reference
 from tillroll.operators.refine import any_below_one
 from tillroll.plans import specs
 from tillroll.plans.sql import below_one_sql, date_sql, int_sql
@@ -138,12 +138,11 @@ def conflicting_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_order_references(spark: SparkSession, root: str) -> DataFrame:
     """Order lines whose product, client or store is absent from its warehouse table."""
-    lines = silver_orders(spark, root)
-    return reduce(DataFrame.unionByName, [
-        orphans(lines, "product_id", silver(spark, root, specs.PRODUCTS), "product_id", "product"),
-        orphans(lines, "client_id", silver(spark, root, specs.CLIENTS), "id", "client"),
-        orphans(lines, "store_id", silver(spark, root, specs.STORES), "store_id", "store"),
-    ])
+    return orphans_by_reference(silver_orders(spark, root), {
+        "product": ("product_id", silver(spark, root, specs.PRODUCTS), "product_id"),
+        "client": ("client_id", silver(spark, root, specs.CLIENTS), "id"),
+        "store": ("store_id", silver(spark, root, specs.STORES), "store_id"),
+    })
 
 
 def dimension_orphans(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 FEED_FOLDER = "out_of_stock"
 FEED_FILE = "data"
 FEED_COLUMNS = ("product_id", "date")
+# Rows per raw part file. Values may span lines, so a raw file is read by one
+# task; bounded files keep the read parallel however large the table.
+RECORDS_PER_FILE = 2_000_000
 
 
 class SnapshotMissing(FileNotFoundError):
@@ -158,7 +161,7 @@ class BronzeLayout:
     # Writing
 
     def replace(self, spark: SparkSession, df: DataFrame, path: str,
-                max_records_per_file: int | None = None) -> int:
+                max_records_per_file: int | None = RECORDS_PER_FILE) -> int:
         """Write ``df`` completely to staging, then swap it onto ``path``; returns rows written."""
         self.check_path(path)
         staged = stage_path(self.root, "part.csv")
@@ -172,7 +175,7 @@ class BronzeLayout:
         return counted.rows()
 
     def land_table(self, spark: SparkSession, df: DataFrame, run_date: dt.date, table: str,
-                   max_records_per_file: int | None = None) -> int:
+                   max_records_per_file: int | None = RECORDS_PER_FILE) -> int:
         return self.replace(spark, df, self.table_path(run_date, table), max_records_per_file)
 
     def land_feed(self, spark: SparkSession, df: DataFrame, run_date: dt.date) -> int:

@@ -20,6 +20,7 @@ from tillroll.plans import specs
 from tillroll.sinks.files import FileSystem
 
 BATCH = "batch_id"
+MONTH = "order_month"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -43,21 +44,33 @@ def start_orders_to_silver(raw_stream: DataFrame, sink: str, checkpoint: str,
     """Type and deduplicate arriving order lines into the Parquet table at ``sink``.
 
     Each batch keeps its distinct typed lines that no earlier batch stored
-    (compared with NULL equal to NULL), however late they arrive. A line
-    whose order date fails the date rule fails the batch and stops the
-    stream.
+    (compared with NULL equal to NULL), however late they arrive. The sink
+    is partitioned by order month and batch id, so the check reads only the
+    months the batch touches. A line whose order date fails the date rule
+    fails the batch and stops the stream.
     """
     columns = specs.ORDERS.distinct_on
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = distinct_on(type_table(specs.ORDERS, batch, date_mode="strict"), columns)
+        lines = distinct_on(type_table(specs.ORDERS, batch, date_mode="strict"), columns).withColumn(
+            MONTH, F.date_format("order_date", "yyyy-MM")
+        ).persist()
         earlier = _earlier_batches(spark, sink, batch_id)
+        fresh = lines
         if earlier is not None:
-            seen = earlier.select(*columns)
+            months = [r[0] for r in lines.select(MONTH).distinct().collect()]
+            seen = earlier.where(F.col(MONTH).isin(months)).select(*columns)
             match = reduce(lambda a, b: a & b, [lines[c].eqNullSafe(seen[c]) for c in columns])
-            lines = lines.join(seen, match, "left_anti")
-        _write_batch(lines, sink, batch_id)
+            fresh = lines.join(seen, match, "left_anti")
+        (
+            fresh.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(MONTH, BATCH)
+            .parquet(sink)
+        )
+        lines.unpersist()
 
     writer = raw_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if trigger_available_now:
@@ -66,7 +79,7 @@ def start_orders_to_silver(raw_stream: DataFrame, sink: str, checkpoint: str,
 
 
 def read_orders_silver(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).drop(BATCH)
+    return spark.read.parquet(sink).select(*specs.ORDERS.distinct_on)
 
 
 def start_daily_counts(raw_stream: DataFrame, sink: str, checkpoint: str,

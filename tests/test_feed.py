@@ -110,3 +110,43 @@ def test_request_dates(spark, first, last, n):
     from tillroll.sources.feed_api import request_dates
 
     assert request_dates(spark, first, last).count() == n
+
+
+def test_daily_coverage_matches_plain_decoding(spark, sf01):
+    import json
+
+    from tillroll.plans.stock import feed_daily_coverage
+    from tillroll.plans.tables import feed_replies
+
+    def outcome(status, body):
+        """The reply rules written directly in Python."""
+        if status not in (200, 404):
+            return "error"
+        try:
+            data = json.loads(body)
+        except ValueError:
+            return "error"
+        if isinstance(data, dict):
+            return "empty" if data == {} or data.get("message") == feed.NO_ITEMS_MESSAGE else "error"
+        if isinstance(data, list):
+            if not data:
+                return "empty"
+            ok = all(isinstance(x, dict) and set(x) <= {"product_id", "date"} for x in data)
+            return "records" if ok else "error"
+        return "error"
+
+    rows = feed_replies(spark, sf01).collect()
+    expected = {}
+    for r in sorted(rows, key=lambda r: (r["fetched_at"], r["response_id"])):
+        o = outcome(r["status"], r["body"])
+        e = expected.setdefault(r["request_date"], {"replies": 0, "records": 0, "empty": 0, "error": 0})
+        e["replies"] += 1
+        e[o] += 1
+        e["latest"] = o
+    got = {r["request_date"]: r for r in feed_daily_coverage(spark, sf01).collect()}
+    assert set(got) == set(expected)
+    for day, e in expected.items():
+        g = got[day]
+        assert (g["replies"], g["records_replies"], g["empty_replies"], g["error_replies"], g["latest_outcome"]) == (
+            e["replies"], e["records"], e["empty"], e["error"], e["latest"])
+        assert g["has_file"] == (e["records"] > 0)

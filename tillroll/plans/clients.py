@@ -46,10 +46,16 @@ def client_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
 
 def connected_components(edges: DataFrame, node: str = "id", via: str = "email",
                          max_rounds: int = 100) -> DataFrame:
-    """(node, component) with component the smallest node linked through shared ``via`` values."""
+    """(node, component) with component the smallest node linked through shared ``via`` values.
+
+    Each round is two grouped minimums and two joins over the edge list; it
+    stops when no label changes (at most the graph's diameter). Every
+    ``CHECKPOINT_EVERY`` rounds the labels are saved with a reliable
+    checkpoint, so a lost executor never replays more than a few rounds.
+    """
     spark = edges.sparkSession
     edges = edges.select(node, via).persist()
-    labels = edges.groupBy(node).agg(F.col(node).alias("label"))
+    labels = edges.groupBy(node).agg(F.col(node).alias("label")).persist()
     for round_no in range(1, max_rounds + 1):
         via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
         new_labels = edges.join(via_label, via).groupBy(node).agg(F.min("label").alias("label"))
@@ -60,6 +66,7 @@ def connected_components(edges: DataFrame, node: str = "id", via: str = "email",
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), node).where(
             F.col("label") != F.col("old")
         ).limit(1).count()
+        labels.unpersist()
         labels = new_labels
         if not changed:
             break

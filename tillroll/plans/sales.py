@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.typing import date_rule_ok, parse_date
+from tillroll.functions.typing import date_rule_ok, lenient_int, parse_date
 from tillroll.operators.dimensions import lookup
 from tillroll.plans import specs
 from tillroll.plans.sql import date_sql, int_sql, text_sql
@@ -160,6 +160,31 @@ def late_order_rows(spark: SparkSession, root: str) -> DataFrame:
     return lagged.where(F.col("lag_days") >= 1).groupBy("lag_days").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def late_lines_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Per store: raw lines with a readable order date and record time, how many came late, and how late.
+
+    A line is late when it was recorded on a day after its order date. Late
+    lines land in the raw layer after their day was loaded, so stores with a
+    high share need a wider reload window. The store is the typed store id
+    (NULL its own group).
+    """
+    orders = raw(spark, root, specs.ORDERS)
+    created = F.when(
+        F.col("created_at").rlike(_TIMESTAMP_TEXT),
+        F.try_to_timestamp(F.col("created_at"), F.lit("yyyy-MM-dd HH:mm:ss")),
+    )
+    lagged = orders.select(
+        lenient_int("store_id").alias("store_id"),
+        F.datediff(F.to_date(created), parse_date("order_date")).alias("lag_days"),
+    ).where(F.col("lag_days").isNotNull())
+    return lagged.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("lag_days") >= 1).alias("late_lines"),
+        (F.count_if(F.col("lag_days") >= 1) / F.count(F.lit(1))).alias("late_share"),
+        F.max(F.when(F.col("lag_days") >= 1, F.col("lag_days"))).cast("int").alias("max_lag_days"),
+    )
+
+
 def client_repeat_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per client: distinct order days and the mean and longest gap between neighbouring days.
 
@@ -254,3 +279,13 @@ FROM (SELECT client_id, order_date,
       FROM (SELECT DISTINCT client_id, order_date FROM {_LINES}
             WHERE client_id IS NOT NULL AND order_date IS NOT NULL))
 GROUP BY client_id"""
+
+LATE_LINES_BY_STORE_SQL = f"""
+SELECT store_id, COUNT(*) AS lines, COUNT(*) FILTER (WHERE lag_days >= 1) AS late_lines,
+       COUNT(*) FILTER (WHERE lag_days >= 1) / COUNT(*) AS late_share,
+       CAST(MAX(CASE WHEN lag_days >= 1 THEN lag_days END) AS INTEGER) AS max_lag_days
+FROM (SELECT {int_sql('store_id')} AS store_id,
+             CAST(try_strptime(created_at, '%Y-%m-%d %H:%M:%S') AS DATE) - {date_sql('order_date')} AS lag_days
+      FROM shop_orders
+      WHERE regexp_full_match(created_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}'))
+WHERE lag_days IS NOT NULL GROUP BY store_id"""

@@ -44,6 +44,26 @@ def feed_backfill_records(spark: SparkSession, root: str) -> DataFrame:
     return feed.final_records(feed_replies(spark, root))
 
 
+def feed_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested day: how the service answered and whether the day got a raw file.
+
+    Counts replies by outcome, takes the outcome of the latest reply, and
+    marks whether some reply yielded records (the day has a file). Days whose
+    latest reply is an error but which still have a file keep an older
+    answer; days with only errors have no file at all.
+    """
+    decided = feed.with_outcome(feed_replies(spark, root))
+    return decided.groupBy("request_date").agg(
+        F.count(F.lit(1)).alias("replies"),
+        F.count_if(F.col("outcome") == feed.RECORDS).alias("records_replies"),
+        F.count_if(F.col("outcome") == feed.EMPTY).alias("empty_replies"),
+        F.count_if(F.col("outcome") == feed.ERROR).alias("error_replies"),
+        F.max_by("outcome", F.struct("fetched_at", "response_id")).alias("latest_outcome"),
+        (F.count_if(F.col("outcome") == feed.RECORDS) > 0).alias("has_file"),
+        F.max(F.datediff(F.to_date("fetched_at"), F.col("request_date"))).cast("int").alias("max_fetch_delay_days"),
+    )
+
+
 def feed_conflicting_reruns(spark: SparkSession, root: str) -> DataFrame:
     """Request dates whose records replies disagree, compared as multisets of records."""
     replies = feed_replies(spark, root)

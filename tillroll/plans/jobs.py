@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -249,7 +248,3 @@ def daily_refresh(spark: SparkSession, source, fetcher, layout: BronzeLayout, wa
         for name in (s.name for s in specs.WAREHOUSE_TABLES)
     ]
     return spark.createDataFrame(rows, "table_name string, bronze_rows bigint, invalid_rows bigint, silver_rows bigint")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

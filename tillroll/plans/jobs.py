@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +26,42 @@ from tillroll.sources.bronze import BronzeLayout
 log = logging.getLogger(__name__)
 
 
+# Tables handled at once. Each table is its own Spark job; running a few
+# together keeps executors busy while one table waits on a small stage.
+TABLES_AT_ONCE = 4
+
+
+def attempt_tables(job: str, specs_: tuple[TableSpec, ...], work, key=lambda spec: spec.name,
+                   parallel: int = TABLES_AT_ONCE) -> tuple[dict, dict]:
+    """Run ``work(spec)`` for every table, a few at a time; returns (results, failures) by table key.
+
+    A failing table does not stop the others.
+    """
+    results: dict[str, object] = {}
+    failures: dict[str, BaseException] = {}
+
+    def attempt(spec: TableSpec):
+        try:
+            results[key(spec)] = work(spec)
+        except Exception as exc:  # keep going, report all at the end
+            log.error("%s failed for %s: %s", job, key(spec), exc)
+            failures[key(spec)] = exc
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(attempt, specs_))
+    ordered = {key(s): failures[key(s)] for s in specs_ if key(s) in failures}
+    return results, ordered
+
+
+def for_each_table(job: str, specs_: tuple[TableSpec, ...], work, key=lambda spec: spec.name,
+                   parallel: int = TABLES_AT_ONCE) -> list:
+    """Results of ``work(spec)`` in table order; raises ``JobFailed`` naming every failed table."""
+    results, failures = attempt_tables(job, specs_, work, key, parallel)
+    if failures:
+        raise JobFailed(job, failures)
+    return [results[key(s)] for s in specs_]
+
+
 class JobFailed(RuntimeError):
     """Raised after a job attempted every table and some failed."""
 
@@ -51,17 +88,11 @@ def database_to_bronze(
     (``JdbcDatabase`` or ``ParquetExport``). Returns (table_name, row_count)
     with the source table names.
     """
-    counts: list[tuple[str, int]] = []
-    failures: dict[str, BaseException] = {}
-    for spec in tables:
-        try:
-            df = source.table(spark, spec.source, num_partitions)
-            counts.append((spec.source, layout.land_table(spark, df, run_date, spec.name)))
-        except Exception as exc:  # keep going, report all at the end
-            log.error("snapshot of %s for %s failed: %s", spec.source, run_date, exc)
-            failures[spec.source] = exc
-    if failures:
-        raise JobFailed("database_to_bronze", failures)
+    def snapshot(spec: TableSpec) -> tuple[str, int]:
+        df = source.table(spark, spec.source, num_partitions)
+        return spec.source, layout.land_table(spark, df, run_date, spec.name)
+
+    counts = for_each_table("database_to_bronze", tables, snapshot, key=lambda spec: spec.source)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -195,16 +226,9 @@ LOAD_SCHEMA = "table_name string, rows_in bigint, invalid_rows bigint, rows_out
 def bronze_to_silver(spark: SparkSession, layout: BronzeLayout, warehouse, run_date: dt.date,
                      tables: tuple[TableSpec, ...] = specs.WAREHOUSE_TABLES) -> DataFrame:
     """Refresh all warehouse tables from the day's raw layer; one summary row per table."""
-    loads: list[TableLoad] = []
-    failures: dict[str, BaseException] = {}
-    for spec in tables:
-        try:
-            loads.append(refresh_table(spark, spec, layout, warehouse, run_date))
-        except Exception as exc:  # keep going, report all at the end
-            log.error("refresh of %s for %s failed: %s", spec.name, run_date, exc)
-            failures[spec.name] = exc
-    if failures:
-        raise JobFailed("bronze_to_silver", failures)
+    loads = for_each_table(
+        "bronze_to_silver", tables, lambda spec: refresh_table(spark, spec, layout, warehouse, run_date)
+    )
     return spark.createDataFrame([tuple(vars(t).values()) for t in loads], LOAD_SCHEMA)
 
 
@@ -218,26 +242,22 @@ def daily_refresh(spark: SparkSession, source, fetcher, layout: BronzeLayout, wa
     Returns (table_name, bronze_rows, invalid_rows, silver_rows) per
     warehouse table; raises at the end naming every failed table.
     """
-    failures: dict[str, BaseException] = {}
-    bronze_rows: dict[str, int] = {}
-    for spec in specs.DATABASE_TABLES:
-        try:
-            df = source.table(spark, spec.source)
-            bronze_rows[spec.name] = layout.land_table(spark, df, run_date, spec.name)
-        except Exception as exc:  # keep going, report all at the end
-            failures[spec.name] = exc
+    bronze_rows, failures = attempt_tables(
+        "daily_refresh", specs.DATABASE_TABLES,
+        lambda spec: layout.land_table(spark, source.table(spark, spec.source), run_date, spec.name),
+    )
     try:
         api_to_bronze(spark, fetcher, layout, run_date)
     except Exception as exc:  # keep going, report all at the end
         failures["out_of_stock"] = exc
-    loads: dict[str, TableLoad] = {}
-    for spec in specs.WAREHOUSE_TABLES:
-        if spec.name in failures and not spec.optional:
-            continue
-        try:
-            loads[spec.name] = refresh_table(spark, spec, layout, warehouse, run_date)
-        except Exception as exc:  # keep going, report all at the end
-            failures.setdefault(spec.name, exc)
+    # A table whose snapshot failed is not refreshed; the feed table is
+    # refreshed from whatever file the day has even if its landing failed.
+    refreshable = tuple(s for s in specs.WAREHOUSE_TABLES if s.optional or s.name not in failures)
+    loads, refresh_failures = attempt_tables(
+        "daily_refresh", refreshable, lambda spec: refresh_table(spark, spec, layout, warehouse, run_date)
+    )
+    for name, exc in refresh_failures.items():
+        failures.setdefault(name, exc)
     if failures:
         raise JobFailed("daily_refresh", failures)
     # The feed's raw rows are those of the file present for the day, which an

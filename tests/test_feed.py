@@ -150,3 +150,47 @@ def test_daily_coverage_matches_plain_decoding(spark, sf01):
         assert (g["replies"], g["records_replies"], g["empty_replies"], g["error_replies"], g["latest_outcome"]) == (
             e["replies"], e["records"], e["empty"], e["error"], e["latest"])
         assert g["has_file"] == (e["records"] > 0)
+
+
+def test_lenient_dates_read_every_array_of_objects(spark):
+    from tillroll.operators.feed import array_object_values
+
+    # Made-up bodies: an error status, an extra key and a non-object element.
+    rows = [(1, dt.date(2021, 6, 1), dt.datetime(2021, 6, 1), 500, '[{"date": "2021-6-1"}]'),
+            (2, dt.date(2021, 6, 1), dt.datetime(2021, 6, 1), 200, '[{"date": "2022-02-31", "x": 1}, {"date": null}]'),
+            (3, dt.date(2021, 6, 1), dt.datetime(2021, 6, 1), 200, '[{"date": "2021-06-02"}, 5]'),
+            (4, dt.date(2021, 6, 1), dt.datetime(2021, 6, 1), 200, '{"date": "2021-06-03"}')]
+    values = array_object_values(_replies(spark, rows), "date").collect()
+    assert sorted((r["response_id"], r["value"]) for r in values if r["value"]) == [(1, "2021-6-1"), (2, "2022-02-31")]
+
+
+def test_http_feed_authenticates_once_per_partition(spark):
+    from tillroll.sources.feed_api import HttpFeed, request_dates
+
+    def fake_service(method, url, headers, data, timeout):
+        """A made-up service: counts logins per task and echoes what each request carried."""
+        import json as js
+
+        from pyspark import TaskContext
+
+        logins = fake_service.__dict__.setdefault("logins", {})
+        task = TaskContext.get().taskAttemptId()
+        if method == "POST":
+            assert js.loads(data) == {"username": "shop", "password": "made-up-secret"}
+            logins[task] = logins.get(task, 0) + 1
+            return 200, js.dumps({"access_token": f"token-{logins[task]}"})
+        day = url.rsplit("date=", 1)[1]
+        if day.endswith("-13"):
+            return 500, "<html>down</html>"
+        return 200, js.dumps([{"product_id": 1, "date": day, "auth": headers["Authorization"]}])
+
+    feed_service = HttpFeed("https://feed.invalid", "shop", "made-up-secret", partitions=3, transport=fake_service)
+    dates = request_dates(spark, dt.date(2021, 6, 1), dt.date(2021, 6, 20))
+    replies = feed_service.fetch(dates).collect()
+    assert sorted(r["request_date"] for r in replies) == [dt.date(2021, 6, d) for d in range(1, 21)]
+    for r in replies:
+        if r["request_date"].day == 13:
+            assert (r["status"], r["body"]) == (500, "<html>down</html>")
+        else:
+            assert r["status"] == 200 and '"auth": "JWT token-1"' in r["body"]
+    assert "made-up-secret" not in repr(feed_service)

@@ -99,6 +99,23 @@ def reply_records(replies: DataFrame) -> DataFrame:
     )
 
 
+def array_object_values(replies: DataFrame, key: str) -> DataFrame:
+    """The ``key`` value (as text) of every element of every body that is a JSON array of objects.
+
+    Unlike ``reply_records`` this ignores status and extra keys: any body
+    whose elements are all objects counts. Missing keys and JSON nulls give
+    NULL. Returns (response_id, value).
+    """
+    as_list = F.from_json(F.col("body"), "array<map<string,string>>")
+    all_objects = F.forall(as_list, lambda m: m.isNotNull())
+    bodies = replies.select("response_id", as_list.alias("elements")).where(
+        F.col("elements").isNotNull() & F.coalesce(all_objects, F.lit(False))
+    )
+    return bodies.select("response_id", F.explode("elements").alias("m")).select(
+        "response_id", F.col("m")[key].alias("value")
+    )
+
+
 def final_reply_ids(replies: DataFrame) -> DataFrame:
     """Per request date, the id of its last records reply (the one that decides its file).
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.typing import parse_date, strict_date
 from tillroll.operators import refine as ops
-from tillroll.operators.feed import reply_records
+from tillroll.operators.feed import array_object_values
 from tillroll.plans import specs
 from tillroll.plans.sql import below_one_sql, date_sql, int_sql, text_sql
 from tillroll.plans.tables import feed_replies, raw, silver
@@ -95,9 +95,9 @@ def parse_date_strict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_date_lenient(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct non-null record date text in the feed replies, parsed or NULL."""
-    records = reply_records(feed_replies(spark, root))
-    texts = records.where(F.col("date").isNotNull()).select(F.col("date").alias("date_text")).distinct()
+    """Each distinct non-null record date text in any feed body that is an array of objects, parsed or NULL."""
+    values = array_object_values(feed_replies(spark, root), "date")
+    texts = values.where(F.col("value").isNotNull()).select(F.col("value").alias("date_text")).distinct()
     return texts.select("date_text", parse_date("date_text").alias("parsed"))
 
 

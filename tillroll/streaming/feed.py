@@ -71,9 +71,13 @@ def start_feed_to_bronze(reply_stream: DataFrame, layout: BronzeLayout, state_ro
         )
         if not changed.isEmpty():
             land_feed_files(spark, rows, layout)
+            # One NULL placeholder per changed day makes the overwrite replace
+            # that day's partition even when its new file lists no typed product.
             listed = rows.select(
                 F.col("request_date").alias("day"), lenient_int("product_id").alias("product_id")
-            ).where(F.col("product_id").isNotNull()).distinct()
+            ).unionByName(
+                changed.select(F.col("request_date").alias("day"), F.lit(None).cast("int").alias("product_id"))
+            ).distinct()
             (
                 listed.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -114,7 +118,7 @@ def read_first_seen(spark: SparkSession, state_root: str) -> DataFrame:
     listings = f"{state_root.rstrip('/')}/listings"
     if not FileSystem(spark).exists(listings):
         return spark.createDataFrame([], "product_id int, first_date date, last_date date, days_listed bigint")
-    listed = spark.read.parquet(listings)
+    listed = spark.read.parquet(listings).where(F.col("product_id").isNotNull())
     return listed.groupBy("product_id").agg(
         F.min("day").alias("first_date"),
         F.max("day").alias("last_date"),

@@ -183,3 +183,17 @@ def test_feed_backfill_is_idempotent(spark, work, sf01):
         assert got == want
     decided = feed.final_reply_ids(replies).count()
     assert decided == len(days)
+
+
+def test_quarantine_load_keeps_only_typeable_rows(spark, work):
+    # Made-up order lines: one clean, one with a junk quantity, one with an impossible date.
+    rows = [("1", "10", "100", "1", "2", "2021-06-01", "2021-06-01 10:00:00", None),
+            ("2", "10", "100", "1", "x", "2021-06-01", "2021-06-01 10:00:00", None),
+            ("3", "10", "100", "1", "1", "2021-02-30", "2021-06-01 10:00:00", "n")]
+    raw_orders = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in (
+        "order_id", "product_id", "client_id", "store_id", "quantity", "order_date", "created_at", "order_note")))
+    warehouse = PathWarehouse(f"{work}/silver")
+    assert jobs.load_with_quarantine(spark, specs.ORDERS, raw_orders, warehouse) == (2, 1)
+    reasons = sorted(r["reason"] for r in warehouse.read(spark, "orders_quarantine").collect())
+    assert reasons == ["order_date", "quantity"]
+    assert [r["order_id"] for r in warehouse.read(spark, "orders").collect()] == [1]

@@ -220,6 +220,29 @@ def refresh_table(spark: SparkSession, spec: TableSpec, layout: BronzeLayout, wa
     return TableLoad(spec.name, int(metrics["rows_in"]), invalid, rows_out)
 
 
+def load_with_quarantine(spark: SparkSession, spec: TableSpec, raw: DataFrame, warehouse) -> tuple[int, int]:
+    """Set aside raw rows whose keys or dates cannot be typed, and load only the rest.
+
+    Writes ``<table>_quarantine`` (the raw rows with a ``reason`` naming the
+    failing columns) and the refined table from the remaining rows. Both are
+    staged before either is published. Returns (quarantined rows, rows out).
+    """
+    from tillroll.plans.quality import split_quarantine
+
+    quarantined, clean = split_quarantine(spec, raw)
+    q_obs, out_obs = Observation(f"quarantine_{spec.name}"), Observation(f"kept_{spec.name}")
+    refined = type_table(spec, clean, date_mode="null")
+    if spec.distinct_on:
+        refined = distinct_on(refined, spec.distinct_on)
+    staged_q = warehouse.stage(
+        spark, f"{spec.name}_quarantine", quarantined.observe(q_obs, F.count(F.lit(1)).alias("n"))
+    )
+    staged = warehouse.stage(spark, spec.name, refined.observe(out_obs, F.count(F.lit(1)).alias("n")))
+    warehouse.publish(spark, staged_q)
+    warehouse.publish(spark, staged)
+    return int(q_obs.get["n"]), int(out_obs.get["n"])
+
+
 LOAD_SCHEMA = "table_name string, rows_in bigint, invalid_rows bigint, rows_out bigint"
 
 

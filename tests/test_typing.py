@@ -57,7 +57,7 @@ def test_unparseable_excludes_null_and_empty(spark):
     assert _evaluate(spark, values, unparseable_int) == [True, False, False, False, True]
 
 
-def reference_int(text):
+def python_int_rule(text):
     """The int rule written directly in Python."""
     if text is None:
         return None
@@ -70,7 +70,7 @@ def reference_int(text):
     return value if -(2**31) <= value < 2**31 else None
 
 
-def reference_date(text):
+def python_date_rule(text):
     """The date rule written directly in Python."""
     if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text) or text.startswith("0000"):
         return None
@@ -97,11 +97,11 @@ _date_text = st.one_of(
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(_int_text, min_size=1, max_size=40))
-def test_int_rule_matches_reference(spark, values):
-    assert _evaluate(spark, values, lenient_int) == [reference_int(v) for v in values]
+def test_int_rule_matches_python_definition(spark, values):
+    assert _evaluate(spark, values, lenient_int) == [python_int_rule(v) for v in values]
 
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(_date_text, min_size=1, max_size=40))
-def test_date_rule_matches_reference(spark, values):
-    assert _evaluate(spark, values, parse_date) == [reference_date(v) for v in values]
+def test_date_rule_matches_python_definition(spark, values):
+    assert _evaluate(spark, values, parse_date) == [python_date_rule(v) for v in values]

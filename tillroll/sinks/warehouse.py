@@ -65,7 +65,7 @@ class PathWarehouse:
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
-    """Warehouse tables in a database reached over JDBC (for example PostgreSQL or Greenplum).
+    """Warehouse tables in a database reached over JDBC (for example PostgreSQL).
 
     ``num_partitions`` bounds the concurrent insert connections and
     ``batchsize`` the rows per insert batch.

@@ -104,3 +104,17 @@ def test_segments_cover_each_client_once(spark, sf01):
     ids = [r["client_id"] for r in seg]
     assert len(ids) == len(set(ids)) and {r["segment"] for r in seg} <= set(range(models.SEGMENTS))
     assert len({r["segment"] for r in seg}) > 1
+
+
+def test_feed_stream_restart_keeps_each_reply_once(spark, sf01, work):
+    replies = feed_replies(spark, sf01)
+    layout = BronzeLayout(f"{work}/bronze", "shop")
+    first = replies.where(F.col("fetched_at") < F.lit("2022-01-01"))
+    _split_files(first, f"{work}/landing/a", "response_id", 2)
+    source = spark.readStream.schema(replies.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/landing/*")
+    feed_stream.start_feed_to_bronze(source, layout, f"{work}/state", f"{work}/ck").awaitTermination()
+    # Later replies arrive after the stop; the stream resumes from its checkpoint.
+    _split_files(replies.where(F.col("fetched_at") >= F.lit("2022-01-01")), f"{work}/landing/b", "response_id", 2)
+    source = spark.readStream.schema(replies.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/landing/*")
+    feed_stream.start_feed_to_bronze(source, layout, f"{work}/state", f"{work}/ck").awaitTermination()
+    assert _rows(feed_stream.read_final_files(spark, f"{work}/state")) == _rows(feed.final_records(replies))

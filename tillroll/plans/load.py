@@ -28,30 +28,37 @@ def silver_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw client row with id and area typed; names and e-mails as text."""
     return silver(spark, root, specs.CLIENTS)
 
 
 def silver_location_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw area row with its id typed; names kept as stored."""
     return silver(spark, root, specs.LOCATION_AREAS)
 
 
 def silver_products(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw product row with product, aisle and department ids typed."""
     return silver(spark, root, specs.PRODUCTS)
 
 
 def silver_store_types(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw store type row with its id typed."""
     return silver(spark, root, specs.STORE_TYPES)
 
 
 def silver_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct typed (store, area, store type) key triple once; addresses dropped."""
     return silver(spark, root, specs.STORES)
 
 
 def silver_departments(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw department row with its id typed."""
     return silver(spark, root, specs.DEPARTMENTS)
 
 
 def silver_aisles(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw aisle row with its id typed."""
     return silver(spark, root, specs.AISLES)
 
 

@@ -70,6 +70,7 @@ def cast_failures(spec: specs.TableSpec, raw_table: DataFrame) -> DataFrame:
 
 
 def key_cast_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct non-empty key text the int rule rejects, per table and column, with its count."""
     parts = [cast_failures(spec, raw(spark, root, spec)) for spec in specs.DATABASE_TABLES]
     return reduce(DataFrame.unionByName, parts)
 

@@ -118,3 +118,25 @@ def test_sampled_rate_within_four_standard_errors(spark, sf01):
         if row["sampled_rows"]:
             se = math.sqrt(p * (1 - p) / row["sampled_rows"])
             assert abs(row["rate_est"] - p) <= 4 * se + 0.001
+
+
+def test_lost_units_match_brute_force(spark, sf01):
+    import datetime as dt
+
+    from tillroll.operators import feed
+    from tillroll.plans.stock import LOST_UNITS_WINDOW_DAYS, out_of_stock_lost_units
+    from tillroll.plans.tables import feed_replies
+
+    listed = [(r["product_id"], r["day"]) for r in feed.listings(feed_replies(spark, sf01)).collect()]
+    units = defaultdict(int)
+    for r in silver_orders(spark, sf01).where(F.col("product_id").isNotNull()).collect():
+        units[(r["product_id"], r["order_date"])] += r["quantity"] or 0
+    got = {(r["product_id"], r["day"]): r for r in out_of_stock_lost_units(spark, sf01).collect()}
+    assert set(got) == set(listed)
+    for product, day in listed:
+        window = [day - dt.timedelta(days=k) for k in range(1, LOST_UNITS_WINDOW_DAYS + 1)]
+        expected = sum(units[(product, d)] for d in window) / LOST_UNITS_WINDOW_DAYS
+        row = got[(product, day)]
+        assert math.isclose(row["expected_units"], expected)
+        assert row["sold_units"] == units[(product, day)]
+        assert math.isclose(row["lost_units"], max(expected - units[(product, day)], 0.0))

@@ -120,6 +120,43 @@ def out_of_stock_ordered_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Days of history behind a product's expected daily units.
+LOST_UNITS_WINDOW_DAYS = 56
+
+
+def out_of_stock_lost_units(spark: SparkSession, root: str, window_days: int = LOST_UNITS_WINDOW_DAYS) -> DataFrame:
+    """Per product and listed day: expected units, units sold and the shortfall.
+
+    Expected units are the product's mean daily units over the ``window_days``
+    days before the listed day (days without lines count as zero). Each
+    listing is expanded into its window's days and joined to the product's
+    daily units on (product, day), a bounded expansion rather than a range
+    join. Returns (product_id, day, expected_units, sold_units, lost_units).
+    """
+    listed = feed.listings(feed_replies(spark, root))
+    daily = (
+        silver_orders(spark, root)
+        .where(F.col("product_id").isNotNull())
+        .groupBy("product_id", F.col("order_date").alias("d"))
+        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
+    )
+    window = listed.select(
+        "product_id", "day",
+        F.explode(F.sequence(F.date_sub("day", window_days), F.date_sub("day", 1))).alias("d"),
+    )
+    history = window.join(daily, ["product_id", "d"], "left").groupBy("product_id", "day").agg(
+        (F.coalesce(F.sum("units"), F.lit(0)) / F.lit(float(window_days))).alias("expected_units")
+    )
+    sold = daily.select("product_id", F.col("d").alias("day"), F.col("units").alias("sold_units"))
+    return history.join(sold, ["product_id", "day"], "left").select(
+        "product_id",
+        "day",
+        "expected_units",
+        F.coalesce("sold_units", F.lit(0)).cast("bigint").alias("sold_units"),
+        F.greatest(F.col("expected_units") - F.coalesce("sold_units", F.lit(0)), F.lit(0.0)).alias("lost_units"),
+    )
+
+
 def api_feed_scan(spark: SparkSession, root: str) -> DataFrame:
     """Replies the service gave for every date of the shop's trading year 2021-06-01..2022-05-31.
 

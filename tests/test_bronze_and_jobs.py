@@ -197,3 +197,23 @@ def test_quarantine_load_keeps_only_typeable_rows(spark, work):
     reasons = sorted(r["reason"] for r in warehouse.read(spark, "orders_quarantine").collect())
     assert reasons == ["order_date", "quantity"]
     assert [r["order_id"] for r in warehouse.read(spark, "orders").collect()] == [1]
+
+
+def test_short_rows_pad_and_long_rows_cut(spark, tmp_path):
+    # A made-up raw file with one short and one long row.
+    (tmp_path / "t.csv").write_text("a,b,c\n1,2,3\n4,5\n6,7,8,9\n")
+    rows = [tuple(r) for r in read_csv(spark, "file:" + str(tmp_path / "t.csv")).collect()]
+    assert rows == [("1", "2", "3"), ("4", "5", None), ("6", "7", "8")]
+
+
+def test_invalid_keys_are_logged_and_kept(spark, work, caplog):
+    import logging
+
+    layout = BronzeLayout(f"{work}/bronze", "shop")
+    warehouse = PathWarehouse(f"{work}/silver")
+    jobs.database_to_bronze(spark, _source(spark, f"{work}/db"), layout, DAY)
+    with caplog.at_level(logging.WARNING, logger="tillroll.plans.jobs"):
+        load = jobs.refresh_table(spark, specs.LOCATION_AREAS, layout, warehouse, DAY)
+    assert load.invalid_rows == 1 and load.rows_out == 2
+    assert any("location_areas" in m and "1 rows" in m for m in caplog.messages)
+    assert sorted(r["area_id"] for r in warehouse.read(spark, "location_areas").collect()) == [0, 1]

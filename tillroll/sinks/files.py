@@ -30,7 +30,8 @@ CSV_WRITE_OPTIONS = {
     "lineSep": "\n",
     "encoding": "UTF-8",
 }
-# Reader options matching the writer; values may span lines.
+# Reader options matching the writer; values may span lines. Rows with too
+# few fields are padded with NULL and rows with too many are cut.
 CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -40,7 +41,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "mode": "FAILFAST",
+    "mode": "PERMISSIVE",
 }
 
 

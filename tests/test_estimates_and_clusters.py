@@ -140,3 +140,12 @@ def test_lost_units_match_brute_force(spark, sf01):
         assert math.isclose(row["expected_units"], expected)
         assert row["sold_units"] == units[(product, day)]
         assert math.isclose(row["lost_units"], max(expected - units[(product, day)], 0.0))
+
+
+def test_long_chain_crosses_checkpoints(spark):
+    # A made-up chain of twelve ids, each sharing an address with the next,
+    # needs more rounds than the checkpoint interval.
+    edges = [(f"m{i}", 100 - i) for i in range(12)] + [(f"m{i}", 100 - i - 1) for i in range(11)]
+    df = spark.createDataFrame(edges, "email string, id int")
+    got = {r["id"]: r["component"] for r in clients.connected_components(df).collect()}
+    assert set(got) == set(range(89, 101)) and set(got.values()) == {89}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.plans import specs
 from tillroll.plans.sql import int_sql
 from tillroll.plans.tables import silver
+from tillroll.sinks.files import checkpoint_folder
 
 # Rounds between reliable checkpoints of the label table.
 CHECKPOINT_EVERY = 4
@@ -53,13 +54,13 @@ def connected_components(edges: DataFrame, node: str = "id", via: str = "email",
     ``CHECKPOINT_EVERY`` rounds the labels are saved with a reliable
     checkpoint, so a lost executor never replays more than a few rounds.
     """
-    spark = edges.sparkSession
+    can_checkpoint = checkpoint_folder(edges.sparkSession) is not None
     edges = edges.select(node, via).persist()
     labels = edges.groupBy(node).agg(F.col(node).alias("label")).persist()
     for round_no in range(1, max_rounds + 1):
         via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
         new_labels = edges.join(via_label, via).groupBy(node).agg(F.min("label").alias("label"))
-        if round_no % CHECKPOINT_EVERY == 0 and spark.sparkContext.getCheckpointDir():
+        if round_no % CHECKPOINT_EVERY == 0 and can_checkpoint:
             new_labels = new_labels.checkpoint(eager=True)
         else:
             new_labels = new_labels.persist()

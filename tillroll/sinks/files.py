@@ -119,3 +119,21 @@ def replace_path(spark: SparkSession, staged: str, final: str, aside_root: str)
         fs.mkdirs(aside)
         fs.rename(final, f"{aside}/{_name(final)}")
     fs.rename(staged, final)
+
+
+def checkpoint_folder(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    If the session names one but its context has none set yet, the context
+    is pointed at it, so reliable checkpoints land in the shared folder.
+    Returns None when neither names a folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir()
+    return None

@@ -217,3 +217,17 @@ def test_invalid_keys_are_logged_and_kept(spark, work, caplog):
     assert load.invalid_rows == 1 and load.rows_out == 2
     assert any("location_areas" in m and "1 rows" in m for m in caplog.messages)
     assert sorted(r["area_id"] for r in warehouse.read(spark, "location_areas").collect()) == [0, 1]
+
+
+def test_failed_warehouse_overwrite_keeps_previous_table(spark, work):
+    warehouse = PathWarehouse(f"{work}/silver")
+    warehouse.overwrite(spark, "products", spark.createDataFrame([(1, "tea")], "product_id int, name string"))
+    failing = spark.createDataFrame([(2, "x"), (3, "boom")], "product_id int, name string").select(
+        "product_id",
+        F.when(F.col("name") == "boom", F.raise_error(F.lit("write fails partway"))).otherwise(F.col("name")).alias("name"),
+    )
+    with pytest.raises(Exception):
+        warehouse.overwrite(spark, "products", failing.repartition(2))
+    assert [tuple(r) for r in warehouse.read(spark, "products").collect()] == [(1, "tea")]
+    warehouse.overwrite(spark, "products", spark.createDataFrame([(4, "jam")], "product_id int, name string"))
+    assert [tuple(r) for r in warehouse.read(spark, "products").collect()] == [(4, "jam")]

@@ -44,7 +44,12 @@ class PathWarehouse:
 
     def stage(self, spark: SparkSession, table: str, df: DataFrame) -> Staged:
         location = stage_path(self.root, check_identifier(table))
-        df.write.mode("errorifexists").parquet(location)
+        try:
+            df.write.mode("errorifexists").parquet(location)
+        except Exception:
+            # The partial staging folder belongs to this failed write only.
+            FileSystem(spark).delete_own(location)
+            raise
         return Staged(table, location)
 
     def publish(self, spark: SparkSession, staged: Staged) -> None:

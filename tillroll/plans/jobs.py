@@ -128,6 +128,7 @@ def api_to_bronze(spark: SparkSession, fetcher, layout: BronzeLayout, run_date:
         written = True
     else:
         log.info("no records to land for %s; the raw feed file is left as it was", run_date)
+    log.info("feed landing for %s: %d rows%s", run_date, rows, "" if written else " (nothing written)")
     if latest is not None and latest["latest_outcome"] == feed.ERROR:
         raise RuntimeError(f"the latest feed reply for {run_date} is an error")
     return FeedLanding(run_date, rows, written)
@@ -169,7 +170,12 @@ def feed_backfill_to_bronze(spark: SparkSession, replies: DataFrame, layout: Bro
     """
     final = feed.final_records(replies).persist()
     days = land_feed_files(spark, final, layout)
+    # One small row per date written: the backfill's report.
+    per_day = {r["request_date"]: r["rows"] for r in
+               final.groupBy("request_date").agg(F.count(F.lit(1)).alias("rows")).collect()}
     log.info("feed backfill wrote %d dated files", len(days))
+    for day in days:
+        log.info("feed file for %s: %d rows", day, per_day.get(day, 0))
     return final
 
 

@@ -117,3 +117,15 @@ def test_audit_is_one_aggregate(dirty):
     assert (row["rows_in"], row["invalid_rows"]) == (8, 3)
     assert dirty.where(ops.any_below_one(specs.ORDERS.audit_keys, typed=False)).count() == 3
     assert dirty.where(F.lit(True)).count() == 8
+
+
+def test_invalid_key_report_warns_per_table(spark, sf01, caplog):
+    import logging
+
+    from tillroll.plans.load import invalid_key_report
+
+    with caplog.at_level(logging.WARNING, logger="tillroll.plans.load"):
+        rows = {r["table_name"]: r["invalid_rows"] for r in invalid_key_report(spark, sf01).collect()}
+    assert len(rows) == 8
+    warned = {name for name, n in rows.items() if n}
+    assert warned and all(any(f"table {name} " in m for m in caplog.messages) for name in warned)

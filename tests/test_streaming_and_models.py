@@ -118,3 +118,18 @@ def test_feed_stream_restart_keeps_each_reply_once(spark, sf01, work):
     source = spark.readStream.schema(replies.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/landing/*")
     feed_stream.start_feed_to_bronze(source, layout, f"{work}/state", f"{work}/ck").awaitTermination()
     assert _rows(feed_stream.read_final_files(spark, f"{work}/state")) == _rows(feed.final_records(replies))
+
+
+def test_orders_stream_stops_on_unparseable_date(spark, work):
+    import pytest
+
+    # Made-up raw order lines, the second with an impossible date.
+    rows = [("1", "1", "1", "1", "1", "2021-06-01", "2021-06-01 10:00:00", None),
+            ("2", "1", "1", "1", "1", "2021-02-30", "2021-06-01 10:00:00", None)]
+    cols = ("order_id", "product_id", "client_id", "store_id", "quantity", "order_date", "created_at", "order_note")
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    df.write.parquet(f"{work}/landing")
+    source = spark.readStream.schema(df.schema).parquet(f"{work}/landing")
+    query = order_stream.start_orders_to_silver(source, f"{work}/silver", f"{work}/ck")
+    with pytest.raises(Exception, match="order_date"):
+        query.awaitTermination()

@@ -8,6 +8,7 @@ order lines. The reference SQL constants state the same results in DuckDB.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from tillroll.plans.sql import below_one_sql, date_sql, int_sql, text_sql
 from tillroll.plans.tables import feed_replies, raw, silver
 from tillroll.sources.database import ParquetExport
 
+log = logging.getLogger(__name__)
+
 
 def silver_orders(spark: SparkSession, root: str) -> DataFrame:
     """Distinct typed order lines; raises if any order date fails the rule."""
@@ -85,6 +88,19 @@ def invalid_key_count(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def invalid_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """``invalid_key_count`` evaluated, with a warning logged for each table that has invalid rows.
+
+    The counts are one small row per table, so they are gathered, logged and
+    returned as a frame; no row of any table is removed.
+    """
+    rows = invalid_key_count(spark, root).collect()
+    for r in rows:
+        if r["invalid_rows"]:
+            log.warning("table %s has %d rows with keys below 1", r["table_name"], r["invalid_rows"])
+    return spark.createDataFrame([tuple(r) for r in rows], "table_name string, invalid_rows bigint")
+
+
 def distinct_on_columns(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct typed order header (order, client, store, date)."""
     typed = ops.type_table(specs.ORDERS, raw(spark, root, specs.ORDERS))

@@ -194,3 +194,44 @@ def test_http_feed_authenticates_once_per_partition(spark):
         else:
             assert r["status"] == 200 and '"auth": "JWT token-1"' in r["body"]
     assert "made-up-secret" not in repr(feed_service)
+
+
+def test_conflicting_reruns_match_plain_decoding(spark, data_dir):
+    import json
+    from collections import Counter, defaultdict
+
+    from tillroll.plans.stock import feed_conflicting_reruns
+    from tillroll.plans.tables import feed_replies
+
+    def answer(status, body):
+        """A records reply's multiset of (product_id, date) texts, else None."""
+        if status not in (200, 404):
+            return None
+        try:
+            data = json.loads(body)
+        except ValueError:
+            return None
+        if not (isinstance(data, list) and data and all(
+                isinstance(x, dict) and set(x) <= {"product_id", "date"} for x in data)):
+            return None
+
+        def text(v):
+            return v if v is None or isinstance(v, str) else json.dumps(v)
+
+        return Counter((text(x.get("product_id")), text(x.get("date"))) for x in data)
+
+    folder = f"{data_dir}/sf0.1"
+    replies = sorted(feed_replies(spark, folder).collect(), key=lambda r: (r["fetched_at"], r["response_id"]))
+    per_day = defaultdict(list)
+    for r in replies:
+        a = answer(r["status"], r["body"])
+        if a is not None:
+            per_day[r["request_date"]].append(a)
+    expected = {}
+    for day, answers in per_day.items():
+        distinct = [a for i, a in enumerate(answers) if a not in answers[:i]]
+        if len(distinct) >= 2:
+            expected[day] = (len(answers), len(distinct), sum(answers[-1].values()))
+    got = {r["request_date"]: (r["record_replies"], r["answers"], r["final_records"])
+           for r in feed_conflicting_reruns(spark, folder).collect()}
+    assert got == expected and got

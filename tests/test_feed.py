@@ -235,3 +235,42 @@ def test_conflicting_reruns_match_plain_decoding(spark, data_dir):
     got = {r["request_date"]: (r["record_replies"], r["answers"], r["final_records"])
            for r in feed_conflicting_reruns(spark, folder).collect()}
     assert got == expected and got
+
+
+def test_payload_rows_and_outcomes_match_plain_decoding(spark, data_dir):
+    import json
+    from collections import Counter
+
+    from tillroll.plans.stock import api_payload_rows, feed_response_audit
+    from tillroll.plans.tables import feed_replies
+
+    def decide(status, body):
+        """The reply rules written directly in Python: (outcome, records as text)."""
+        if status not in (200, 404):
+            return "error", []
+        try:
+            data = json.loads(body)
+        except ValueError:
+            return "error", []
+        if isinstance(data, dict):
+            return ("empty", []) if data == {} or data.get("message") == feed.NO_ITEMS_MESSAGE else ("error", [])
+        if isinstance(data, list):
+            if not data:
+                return "empty", []
+            if all(isinstance(x, dict) and set(x) <= {"product_id", "date"} for x in data):
+                def text(v):
+                    return v if v is None or isinstance(v, str) else json.dumps(v)
+
+                return "records", [(text(x.get("product_id")), text(x.get("date"))) for x in data]
+        return "error", []
+
+    folder = f"{data_dir}/sf0.1"
+    want_rows, want_outcomes = Counter(), {}
+    for r in feed_replies(spark, folder).collect():
+        outcome, records = decide(r["status"], r["body"])
+        want_outcomes[r["response_id"]] = (outcome, len(records))
+        for i, (product, date) in enumerate(records, 1):
+            want_rows[(r["response_id"], i, product, date)] += 1
+    assert Counter(tuple(r) for r in api_payload_rows(spark, folder).collect()) == want_rows
+    got = {r["response_id"]: (r["outcome"], r["record_count"]) for r in feed_response_audit(spark, folder).collect()}
+    assert got == want_outcomes

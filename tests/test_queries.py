@@ -46,6 +46,8 @@ CASES = {
     "late_order_rows": (sales.late_order_rows, sales.LATE_ORDER_ROWS_SQL),
     "client_repeat_gaps": (sales.client_repeat_gaps, sales.CLIENT_REPEAT_GAPS_SQL),
     "late_lines_by_store": (sales.late_lines_by_store, sales.LATE_LINES_BY_STORE_SQL),
+    "store_type_daily_volume": (sales.store_type_daily_volume, sales.STORE_TYPE_DAILY_VOLUME_SQL),
+    "client_first_order_cohorts": (sales.client_first_order_cohorts, sales.CLIENT_FIRST_ORDER_COHORTS_SQL),
     "client_duplicate_records": (clients.client_duplicate_records, clients.CLIENT_DUPLICATE_RECORDS_SQL),
     "frequent_product_pairs": (baskets.frequent_product_pairs, baskets.FREQUENT_PRODUCT_PAIRS_SQL),
     "frequent_itemsets": (baskets.frequent_itemsets, baskets.FREQUENT_ITEMSETS_SQL),

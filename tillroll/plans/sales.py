@@ -112,6 +112,48 @@ def top_products_per_department(spark: SparkSession, root: str, k: int = 10) ->
     )
 
 
+def store_type_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per store type and day: lines and units, to compare the online shop with physical stores.
+
+    Lines are summed per (store, day) before the store lookup, so the join
+    sees one row per store and day; a store without a type, or an unknown
+    store, falls in the NULL type.
+    """
+    per_store_day = silver_orders(spark, root).groupBy("store_id", "order_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
+    )
+    typed = per_store_day.join(store_lookup(spark, root).select("store_id", "store_type_id"), "store_id", "left")
+    return typed.groupBy("store_type_id", "order_date").agg(
+        F.sum("lines").cast("bigint").alias("lines"), _units("units").alias("units")
+    )
+
+
+def client_first_order_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Clients grouped by the month of their first order, and how many order again each later month.
+
+    Returns (cohort_month, months_since_first, clients, cohort_size, share):
+    of the clients whose first order fell in ``cohort_month``, ``clients``
+    ordered in the month ``months_since_first`` months later (0 is the
+    first month itself, so its share is 1).
+    """
+    months = (
+        silver_orders(spark, root)
+        .where(F.col("client_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("client_id", F.trunc("order_date", "month").alias("month"))
+        .distinct()
+    )
+    first = months.groupBy("client_id").agg(F.min("month").alias("cohort_month"))
+    active = months.join(first, "client_id").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since_first"), "client_id"
+    )
+    counts = active.groupBy("cohort_month", "months_since_first").agg(F.count(F.lit(1)).alias("clients"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since_first", "clients", "cohort_size",
+        (F.col("clients") / F.col("cohort_size")).alias("share"),
+    )
+
+
 def client_order_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per client: distinct orders, lines, units, first and last order date."""
     lines = silver_orders(spark, root).where(F.col("client_id").isNotNull())
@@ -289,3 +331,18 @@ FROM (SELECT {int_sql('store_id')} AS store_id,
       FROM shop_orders
       WHERE regexp_full_match(created_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}'))
 WHERE lag_days IS NOT NULL GROUP BY store_id"""
+
+STORE_TYPE_DAILY_VOLUME_SQL = f"""
+SELECT s.store_type_id, l.order_date, COUNT(*) AS lines, COALESCE(SUM(l.quantity), 0) AS units
+FROM {_LINES} l LEFT JOIN {_STORES} s ON l.store_id = s.store_id
+GROUP BY s.store_type_id, l.order_date"""
+
+CLIENT_FIRST_ORDER_COHORTS_SQL = f"""
+WITH months AS (SELECT DISTINCT client_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM {_LINES}
+                WHERE client_id IS NOT NULL AND order_date IS NOT NULL),
+     firsts AS (SELECT client_id, MIN(month) AS cohort_month FROM months GROUP BY client_id),
+     sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, m.month) AS INTEGER) AS months_since_first,
+       COUNT(*) AS clients, s.cohort_size, COUNT(*) / s.cohort_size AS share
+FROM months m JOIN firsts f USING (client_id) JOIN sizes s USING (cohort_month)
+GROUP BY f.cohort_month, months_since_first, s.cohort_size"""

@@ -149,3 +149,33 @@ def test_long_chain_crosses_checkpoints(spark):
     df = spark.createDataFrame(edges, "email string, id int")
     got = {r["id"]: r["component"] for r in clients.connected_components(df).collect()}
     assert set(got) == set(range(89, 101)) and set(got.values()) == {89}
+
+
+def test_reorder_intervals_match_brute_force(spark, sf01):
+    import statistics
+
+    from tillroll.plans.sales import product_reorder_intervals
+
+    days = defaultdict(set)
+    for r in silver_orders(spark, sf01).collect():
+        if r["product_id"] is not None and r["client_id"] is not None and r["order_date"] is not None:
+            days[(r["product_id"], r["client_id"])].add(r["order_date"])
+    gaps, clients_of, reordering = defaultdict(list), defaultdict(set), defaultdict(set)
+    for (product, client), ds in days.items():
+        ds = sorted(ds)
+        clients_of[product].add(client)
+        for a, b in zip(ds, ds[1:]):
+            gaps[product].append((b - a).days)
+            reordering[product].add(client)
+    got = {r["product_id"]: r for r in product_reorder_intervals(spark, sf01).collect()}
+    assert set(got) == set(clients_of)
+    for product, row in got.items():
+        g = sorted(gaps[product])
+        assert (row["clients"], row["reordering_clients"], row["reorders"]) == (
+            len(clients_of[product]), len(reordering[product]), len(g))
+        if g:
+            assert math.isclose(row["mean_gap_days"], statistics.mean(g))
+            ranks = [i + 1 for i, x in enumerate(g) if x == row["median_gap_days"]]
+            assert ranks and min(abs(k - math.ceil(0.5 * len(g))) for k in ranks) <= max(1, math.ceil(0.01 * len(g)))
+        else:
+            assert row["median_gap_days"] is None and row["mean_gap_days"] is None

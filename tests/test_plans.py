@@ -29,6 +29,7 @@ PLANS = {
     "late_lines_by_store": sales.late_lines_by_store,
     "store_type_daily_volume": sales.store_type_daily_volume,
     "client_first_order_cohorts": sales.client_first_order_cohorts,
+    "product_reorder_intervals": sales.product_reorder_intervals,
     "out_of_stock_lost_units": stock.out_of_stock_lost_units,
     "feed_daily_coverage": stock.feed_daily_coverage,
     "client_duplicate_records": clients.client_duplicate_records,

@@ -154,6 +154,37 @@ def client_first_order_cohorts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Accuracy of the reorder-gap median sketch: rank error at most n / accuracy.
+GAP_MEDIAN_ACCURACY = 10_000
+
+
+def product_reorder_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: how often clients order it again and after how many days.
+
+    Gaps are the days between one client's consecutive order days of the
+    product. Returns (product_id, clients, reordering_clients, reorders,
+    median_gap_days, mean_gap_days). The median is a quantile sketch (rank
+    error at most one in ``GAP_MEDIAN_ACCURACY``), so a best-selling product
+    never gathers all its gaps in one task; the window runs over one
+    (product, client)'s distinct days, which the calendar bounds.
+    """
+    days = (
+        silver_orders(spark, root)
+        .where(F.col("product_id").isNotNull() & F.col("client_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("product_id", "client_id", "order_date")
+        .distinct()
+    )
+    previous = F.lag("order_date").over(Window.partitionBy("product_id", "client_id").orderBy("order_date"))
+    gaps = days.withColumn("gap", F.datediff("order_date", previous))
+    return gaps.groupBy("product_id").agg(
+        F.count_distinct("client_id").alias("clients"),
+        F.count_distinct(F.when(F.col("gap").isNotNull(), F.col("client_id"))).alias("reordering_clients"),
+        F.count("gap").alias("reorders"),
+        F.percentile_approx("gap", 0.5, GAP_MEDIAN_ACCURACY).alias("median_gap_days"),
+        F.avg("gap").alias("mean_gap_days"),
+    )
+
+
 def client_order_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per client: distinct orders, lines, units, first and last order date."""
     lines = silver_orders(spark, root).where(F.col("client_id").isNotNull())

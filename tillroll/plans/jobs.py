@@ -81,6 +81,7 @@ def database_to_bronze(
     run_date: dt.date,
     tables: tuple[TableSpec, ...] = specs.DATABASE_TABLES,
     num_partitions: int | None = None,
+    parallel: int = TABLES_AT_ONCE,
 ) -> DataFrame:
     """Snapshot each source table whole into ``<root>/<run_date>/<database>/<table>.csv``.
 
@@ -92,7 +93,7 @@ def database_to_bronze(
         df = source.table(spark, spec.source, num_partitions)
         return spec.source, layout.land_table(spark, df, run_date, spec.name)
 
-    counts = for_each_table("database_to_bronze", tables, snapshot, key=lambda spec: spec.source)
+    counts = for_each_table("database_to_bronze", tables, snapshot, key=lambda spec: spec.source, parallel=parallel)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -253,10 +254,12 @@ LOAD_SCHEMA = "table_name string, rows_in bigint, invalid_rows bigint, rows_out
 
 
 def bronze_to_silver(spark: SparkSession, layout: BronzeLayout, warehouse, run_date: dt.date,
-                     tables: tuple[TableSpec, ...] = specs.WAREHOUSE_TABLES) -> DataFrame:
+                     tables: tuple[TableSpec, ...] = specs.WAREHOUSE_TABLES,
+                     parallel: int = TABLES_AT_ONCE) -> DataFrame:
     """Refresh all warehouse tables from the day's raw layer; one summary row per table."""
     loads = for_each_table(
-        "bronze_to_silver", tables, lambda spec: refresh_table(spark, spec, layout, warehouse, run_date)
+        "bronze_to_silver", tables, lambda spec: refresh_table(spark, spec, layout, warehouse, run_date),
+        parallel=parallel,
     )
     return spark.createDataFrame([tuple(vars(t).values()) for t in loads], LOAD_SCHEMA)
 
@@ -265,7 +268,7 @@ def bronze_to_silver(spark: SparkSession, layout: BronzeLayout, warehouse, run_d
 
 
 def daily_refresh(spark: SparkSession, source, fetcher, layout: BronzeLayout, warehouse,
-                  run_date: dt.date) -> DataFrame:
+                  run_date: dt.date, parallel: int = TABLES_AT_ONCE) -> DataFrame:
     """Snapshot sources, land the feed, then refresh the warehouse, all for ``run_date``.
 
     Returns (table_name, bronze_rows, invalid_rows, silver_rows) per
@@ -274,6 +277,7 @@ def daily_refresh(spark: SparkSession, source, fetcher, layout: BronzeLayout, wa
     bronze_rows, failures = attempt_tables(
         "daily_refresh", specs.DATABASE_TABLES,
         lambda spec: layout.land_table(spark, source.table(spark, spec.source), run_date, spec.name),
+        parallel=parallel,
     )
     try:
         api_to_bronze(spark, fetcher, layout, run_date)
@@ -283,7 +287,8 @@ def daily_refresh(spark: SparkSession, source, fetcher, layout: BronzeLayout, wa
     # refreshed from whatever file the day has even if its landing failed.
     refreshable = tuple(s for s in specs.WAREHOUSE_TABLES if s.optional or s.name not in failures)
     loads, refresh_failures = attempt_tables(
-        "daily_refresh", refreshable, lambda spec: refresh_table(spark, spec, layout, warehouse, run_date)
+        "daily_refresh", refreshable, lambda spec: refresh_table(spark, spec, layout, warehouse, run_date),
+        parallel=parallel,
     )
     for name, exc in refresh_failures.items():
         failures.setdefault(name, exc)

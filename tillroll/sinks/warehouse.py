@@ -94,7 +94,9 @@ class JdbcWarehouse:
             if k not in ("driver",):
                 props.setProperty(k, v)
         if "driver" in self.properties:
-            jvm.java.lang.Class.forName(self.properties["driver"])
+            # Register the driver the way Spark's JDBC source does, so jars
+            # shipped with the job are found.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
             conn.setAutoCommit(False)

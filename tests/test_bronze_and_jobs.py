@@ -231,3 +231,19 @@ def test_failed_warehouse_overwrite_keeps_previous_table(spark, work):
     assert [tuple(r) for r in warehouse.read(spark, "products").collect()] == [(1, "tea")]
     warehouse.overwrite(spark, "products", spark.createDataFrame([(4, "jam")], "product_id int, name string"))
     assert [tuple(r) for r in warehouse.read(spark, "products").collect()] == [(4, "jam")]
+
+
+def test_jdbc_publish_swaps_by_renames(spark, monkeypatch):
+    from tillroll.sinks.warehouse import JdbcWarehouse, Staged
+
+    issued = []
+    monkeypatch.setattr(JdbcWarehouse, "_execute", lambda self, spark_, statements: issued.append(statements))
+    warehouse = JdbcWarehouse("jdbc:postgresql://warehouse.invalid/shop", {"user": "u"})
+    warehouse.publish(spark, Staged("orders", "orders__staging_1a2b3c4d"))
+    warehouse.discard(spark, Staged("orders", "orders__staging_5e6f7a8b"))
+    swap, drop = issued
+    assert swap[0].startswith("ALTER TABLE IF EXISTS orders RENAME TO orders__replaced_")
+    assert swap[1] == "ALTER TABLE orders__staging_1a2b3c4d RENAME TO orders"
+    assert drop == ["DROP TABLE IF EXISTS orders__staging_5e6f7a8b"]
+    with pytest.raises(ValueError):
+        warehouse.publish(spark, Staged("orders; drop table x", "orders__staging_1"))

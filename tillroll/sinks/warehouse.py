@@ -115,7 +115,7 @@ class JdbcWarehouse:
         previous = f"{table}__replaced_{uuid.uuid4().hex[:8]}"
         self._execute(spark, [
             f"ALTER TABLE IF EXISTS {table} RENAME TO {previous}",
-            f"ALTER TABLE {staged.location} RENAME TO {table}",
+            f"ALTER TABLE {check_identifier(staged.location)} RENAME TO {table}",
         ])
 
     def discard(self, spark: SparkSession, staged: Staged) -> None:

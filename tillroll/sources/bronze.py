@@ -112,13 +112,18 @@ class BronzeLayout:
     def feed_presence(self, spark: SparkSession, dates: DataFrame) -> DataFrame:
         """(run_date, present, row_count) for each date of ``dates`` (column ``run_date``).
 
-        Presence is a metadata lookup per date; all present files are then
-        read in one scan and counted per file, so an absent day costs no
-        job and reads as zero rows.
+        Presence comes from one listing of the root plus a lookup per day
+        folder found; all present files are then read in one scan and counted
+        per file, so an absent day costs no job and reads as zero rows.
         """
         fs = FileSystem(spark)
         days = [r["run_date"] for r in dates.select("run_date").distinct().collect()]
-        present = {d: self.feed_path(d) for d in days if fs.exists(self.feed_path(d))}
+        # One listing of the root finds the day folders; only those are probed.
+        folders = set(fs.list_names(self.root))
+        present = {
+            d: self.feed_path(d) for d in days
+            if d.isoformat() in folders and fs.exists(self.feed_path(d))
+        }
         counts = spark.createDataFrame([], "file_day date, row_count bigint")
         if present:
             day_of = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1))

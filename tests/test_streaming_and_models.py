@@ -93,10 +93,15 @@ def test_forecast_beats_baselines_on_held_out_week(spark, sf01):
     assert errors["model"] < errors["zero"] and errors["model"] <= errors["flat"]
 
 
-def test_risk_model_scores_are_probabilities(spark, sf01):
+def test_risk_model_scores_every_known_product(spark, sf01):
+    from tillroll.plans.tables import silver
+
     scores = models.out_of_stock_risk_model(spark, sf01).collect()
     assert scores and all(0.0 <= r["risk"] <= 1.0 for r in scores)
     assert len({r["product_id"] for r in scores}) == len(scores)
+    catalogue = {r["product_id"] for r in silver(spark, sf01, specs.PRODUCTS).collect() if r["product_id"] is not None}
+    assert catalogue <= {r["product_id"] for r in scores}
+    assert len({r["score_date"] for r in scores}) == 1
 
 
 def test_segments_cover_each_client_once(spark, sf01):
@@ -145,3 +150,22 @@ def test_daily_counts_with_a_lateness_bound(spark, sf01, work):
     from tillroll.functions.typing import parse_date
 
     assert got.agg(F.sum("lines")).first()[0] == orders.where(parse_date("order_date").isNotNull()).count()
+
+
+def test_risk_model_ranks_held_out_days(spark, data_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    folder = f"{data_dir}/sf0.1"
+    features = models.risk_features(
+        silver_orders(spark, folder), feed.listings(feed_replies(spark, folder))
+    ).persist()
+    last = features.agg(F.max("day")).first()[0]
+    cut = last - dt.timedelta(days=60)
+    fitted = models.fit_risk_model(features.where(F.col("day") < F.lit(cut)))
+    held_out = features.where((F.col("day") >= F.lit(cut)) & (F.col("day") < F.lit(last))).select(
+        "label", models.risk_score(fitted).alias("score")
+    )
+    assert held_out.where(F.col("label") == 1.0).count() > 100
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(held_out)
+    assert auc > 0.7
+    features.unpersist()

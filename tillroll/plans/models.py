@@ -32,11 +32,13 @@ def _day_number(c: str) -> F.Column:
     return F.datediff(F.col(c), F.lit("1970-01-01"))
 
 
-def risk_features(lines: DataFrame, listed: DataFrame) -> DataFrame:
+def risk_features(lines: DataFrame, listed: DataFrame, extra_keys: DataFrame | None = None) -> DataFrame:
     """Per active (product_id, day): recent order and listing activity and tomorrow's label.
 
     A row exists for every product and day with an order line or a listing,
-    and for the day before each listing, so every positive label has a row.
+    for the day before each listing (so every positive label has a row), and
+    for each (product_id, day) in ``extra_keys``, such as every product on
+    the day to score.
     """
     daily = (
         lines.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
@@ -45,7 +47,10 @@ def risk_features(lines: DataFrame, listed: DataFrame) -> DataFrame:
     )
     marks = listed.select("product_id", "day", F.lit(1).alias("listed_1d"))
     eves = listed.select("product_id", F.date_sub("day", 1).alias("day"))
-    keys = daily.select("product_id", "day").unionByName(marks.select("product_id", "day")).unionByName(eves).distinct()
+    keys = daily.select("product_id", "day").unionByName(marks.select("product_id", "day")).unionByName(eves)
+    if extra_keys is not None:
+        keys = keys.unionByName(extra_keys.select("product_id", "day"))
+    keys = keys.distinct()
     rows = (
         keys.join(daily, ["product_id", "day"], "left")
         .join(marks, ["product_id", "day"], "left")
@@ -94,16 +99,30 @@ def risk_score(fitted) -> F.Column:
 
 
 def out_of_stock_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    """Risk that each recently active product is listed out of stock on the day after the data ends.
+    """Risk that each product is listed out of stock on the day after the data ends.
 
     Trains on every active product-day before the last day (label: listed the
-    next day) and scores the last day's rows. Returns (product_id,
-    score_date, risk).
+    next day) and scores every known product (the catalogue and any product
+    ordered or listed) on the last day, its recent activity counted over the
+    windows before it. Returns (product_id, score_date, risk).
     """
     lines = silver_orders(spark, root)
     listed = feed.listings(feed_replies(spark, root))
-    features = risk_features(lines, listed).persist()
-    last_day = features.agg(F.max("day")).first()[0]
+    last_day = (
+        lines.select(F.col("order_date").alias("day"))
+        .unionByName(listed.select("day"))
+        .agg(F.max("day"))
+        .first()[0]
+    )
+    known = (
+        silver(spark, root, specs.PRODUCTS).select("product_id")
+        .unionByName(lines.select("product_id"))
+        .unionByName(listed.select("product_id"))
+        .where(F.col("product_id").isNotNull())
+        .distinct()
+    )
+    scoring_day = known.select("product_id", F.lit(last_day).alias("day"))
+    features = risk_features(lines, listed, scoring_day).persist()
     fitted = fit_risk_model(features.where(F.col("day") < F.lit(last_day)))
     return features.where(F.col("day") == F.lit(last_day)).select(
         "product_id",

@@ -169,3 +169,21 @@ def test_risk_model_ranks_held_out_days(spark, data_dir):
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(held_out)
     assert auc > 0.7
     features.unpersist()
+
+
+def test_segment_assignment_is_the_nearest_centre(spark, sf01):
+    import numpy as np
+
+    from tillroll.plans.tables import silver
+
+    features = models.client_features(silver_orders(spark, sf01), silver(spark, sf01, specs.CLIENTS))
+    logged = models.segment_inputs(features)
+    means, stds, centres = models.fit_segments(logged)
+    rows = logged.select(
+        "client_id", *[f"log_{c}" for c in models.SEGMENT_FEATURES],
+        models.nearest_segment(means, stds, centres).alias("segment"),
+    ).collect()
+    x = np.array([[r[f"log_{c}"] for c in models.SEGMENT_FEATURES] for r in rows])
+    scaled = np.where(np.array(stds) > 0, (x - np.array(means)) / np.where(np.array(stds) > 0, stds, 1.0), 0.0)
+    distances = ((scaled[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(axis=2)
+    assert [r["segment"] for r in rows] == list(distances.argmin(axis=1))

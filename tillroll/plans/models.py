@@ -203,32 +203,50 @@ def client_features(lines: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
-def client_segments(spark: SparkSession, root: str, k: int = SEGMENTS) -> DataFrame:
-    """Cluster clients into ``k`` segments with k-means over standardised log features.
-
-    The fitted centres (k small vectors) are turned into native expressions:
-    each client joins the segment whose centre is nearest in the
-    standardised space.
-    """
-    features = client_features(silver_orders(spark, root), silver(spark, root, specs.CLIENTS)).persist()
-    logged = features.select(
+def segment_inputs(features: DataFrame) -> DataFrame:
+    """Client features with their log-scaled copies, the space segments are found in."""
+    return features.select(
         "client_id", *SEGMENT_FEATURES,
         *[F.log1p(c).alias(f"log_{c}") for c in SEGMENT_FEATURES],
     )
+
+
+def fit_segments(logged: DataFrame, k: int = SEGMENTS):
+    """Standardise the log features and fit k-means; returns (means, stds, centres) as plain lists."""
     assembler = VectorAssembler(inputCols=[f"log_{c}" for c in SEGMENT_FEATURES], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
     kmeans = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment")
-    fitted = Pipeline(stages=[assembler, scaler, kmeans]).fit(logged)
-    _, scale, model = fitted.stages
-    means, stds = scale.mean.toArray(), scale.std.toArray()
+    _, scale, model = Pipeline(stages=[assembler, scaler, kmeans]).fit(logged).stages
+    return (
+        [float(x) for x in scale.mean.toArray()],
+        [float(x) for x in scale.std.toArray()],
+        [[float(x) for x in c] for c in model.clusterCenters()],
+    )
+
+
+def nearest_segment(means: list[float], stds: list[float], centres: list[list[float]]) -> F.Column:
+    """The index of the nearest centre in the standardised space, as a native expression.
+
+    Ties go to the lower index, as k-means assigns them.
+    """
     scaled = [
-        ((F.col(f"log_{c}") - F.lit(float(m))) / F.lit(float(sd))) if sd else F.lit(0.0)
+        ((F.col(f"log_{c}") - F.lit(m)) / F.lit(sd)) if sd else F.lit(0.0)
         for c, m, sd in zip(SEGMENT_FEATURES, means, stds)
     ]
     distances = [
-        sum(((x - F.lit(float(v))) ** 2 for x, v in zip(scaled, centre)), F.lit(0.0))
-        for centre in model.clusterCenters()
+        sum(((x - F.lit(v)) ** 2 for x, v in zip(scaled, centre)), F.lit(0.0)) for centre in centres
     ]
     nearest = F.least(*distances) if len(distances) > 1 else distances[0]
-    segment = F.coalesce(*[F.when(d == nearest, F.lit(i)) for i, d in enumerate(distances)])
-    return logged.select("client_id", segment.cast("int").alias("segment"), *SEGMENT_FEATURES)
+    return F.coalesce(*[F.when(d == nearest, F.lit(i)) for i, d in enumerate(distances)]).cast("int")
+
+
+def client_segments(spark: SparkSession, root: str, k: int = SEGMENTS) -> DataFrame:
+    """Cluster clients into ``k`` segments with k-means over standardised log features.
+
+    The fitted centres (k small vectors) become a native expression: each
+    client joins the segment whose centre is nearest.
+    """
+    features = client_features(silver_orders(spark, root), silver(spark, root, specs.CLIENTS)).persist()
+    logged = segment_inputs(features)
+    means, stds, centres = fit_segments(logged, k)
+    return logged.select("client_id", nearest_segment(means, stds, centres).alias("segment"), *SEGMENT_FEATURES)

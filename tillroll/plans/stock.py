@@ -157,11 +157,12 @@ def out_of_stock_lost_units(spark: SparkSession, root: str, window_days: int = L
     )
 
 
-def api_feed_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Replies the service gave for every date of the shop's trading year 2021-06-01..2022-05-31.
+def api_feed_scan(spark: SparkSession, root: str, first: dt.date = dt.date(2021, 6, 1),
+                  last: dt.date = dt.date(2022, 5, 31)) -> DataFrame:
+    """Replies the service gave for every date from ``first`` to ``last`` (by default the shop's trading year).
 
     The recorded reply log stands in for the live service, so the scan is a
     semi-join of the requested dates with the log.
     """
-    dates = request_dates(spark, dt.date(2021, 6, 1), dt.date(2022, 5, 31))
-    return RecordedFeed(feed_replies(spark, root)).fetch(dates)
+    dates = request_dates(spark, first, last)
+    return RecordedFeed(feed_replies(spark, root)).fetch(dates)
\ No newline at end of file

@@ -18,7 +18,6 @@ import datetime as dt
 import logging
 import posixpath
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,15 +151,12 @@ class BronzeLayout:
                         paths.append(f"{self.root.rstrip('/')}/{day}/{folder}/{name}")
         if not paths:
             return spark.createDataFrame([], "run_date date, table_name string, row_count bigint")
-        parts = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+/([^/]+)[.]csv/", 0)
-        day = F.regexp_extract(parts, r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
-        table = F.regexp_extract(parts, r"/([^/]+)[.]csv/$", 1)
-        # Files differ in columns; only the file path matters for counting.
-        counted = []
-        for path in paths:
-            df = read_csv(spark, path).select(F.to_date(day).alias("run_date"), table.alias("table_name"))
-            counted.append(df)
-        rows = reduce(DataFrame.unionByName, counted)
+        path = F.col("_metadata.file_path")
+        day = F.regexp_extract(path, r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+/[^/]+[.]csv(/|$)", 1)
+        table = F.regexp_extract(path, r"/[0-9]{4}-[0-9]{2}-[0-9]{2}/[^/]+/([^/]+)[.]csv(/|$)", 1)
+        # One scan over every file: each file's header line is skipped and
+        # its rows counted, whatever its columns.
+        rows = read_csv(spark, paths).select(F.to_date(day).alias("run_date"), table.alias("table_name"))
         return rows.groupBy("run_date", "table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
     # Writing

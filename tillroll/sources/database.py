@@ -51,8 +51,8 @@ class ParquetExport:
 
     def table(self, spark: SparkSession, name: str, num_partitions: int | None = None) -> DataFrame:
         df = as_text(spark.read.parquet(self.path(name)))
-        if num_partitions:
-            # Only the parallelism of later stages changes; rows do not.
+        if num_partitions and df.rdd.getNumPartitions() < num_partitions:
+            # Spread a scan with fewer splits than asked; rows do not change.
             df = df.repartition(num_partitions)
         return df
 

@@ -33,23 +33,6 @@ def key_set(dim: DataFrame, key: str, as_key: str | None = None) -> DataFrame:
     return dim.where(F.col(key).isNotNull()).select(F.col(key).alias(out_key)).distinct()
 
 
-def orphans(facts: DataFrame, column: str, dim: DataFrame, dim_key: str, reference: str) -> DataFrame:
-    """One row (reference, orphan_rows, orphan_ids) for a fact column checked against a key.
-
-    Facts are first counted per id, so the anti-join sees one row per id
-    whatever the number of fact rows; NULL ids are never orphans.
-    """
-    per_id = facts.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("id")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    missing = per_id.join(key_set(dim, dim_key, "id"), "id", "left_anti")
-    return missing.agg(
-        F.lit(reference).alias("reference"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count(F.lit(1)).alias("orphan_ids"),
-    )
-
-
 def orphans_by_reference(facts: DataFrame, references: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
     """(reference, orphan_rows, orphan_ids) for several fact columns in one pass over the facts.
 

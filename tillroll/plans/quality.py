@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.typing import date_rule_ok, is_null_text, lenient_int, unparseable_int
-from tillroll.operators.dimensions import orphans, orphans_by_reference
+from tillroll.operators.dimensions import orphans_by_reference
 from tillroll.operators.refine import any_below_one
 from tillroll.plans import specs
 from tillroll.plans.sql import below_one_sql, date_sql, int_sql
@@ -147,19 +147,23 @@ def orphan_order_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dimension_orphans(spark: SparkSession, root: str) -> DataFrame:
-    """Dimension rows pointing at areas, store types, aisles or departments that do not exist."""
-    products = silver(spark, root, specs.PRODUCTS)
-    clients = silver(spark, root, specs.CLIENTS)
-    stores = silver(spark, root, specs.STORES)
+    """Dimension rows pointing at areas, store types, aisles or departments that do not exist.
+
+    Each dimension table is read once for all of its references.
+    """
     areas = silver(spark, root, specs.LOCATION_AREAS)
     return reduce(DataFrame.unionByName, [
-        orphans(products, "aisle_id", silver(spark, root, specs.AISLES), "aisle_id", "products.aisle_id"),
-        orphans(products, "department_id", silver(spark, root, specs.DEPARTMENTS), "department_id",
-                "products.department_id"),
-        orphans(clients, "location_area_id", areas, "area_id", "clients.location_area_id"),
-        orphans(stores, "location_area_id", areas, "area_id", "stores.location_area_id"),
-        orphans(stores, "store_type_id", silver(spark, root, specs.STORE_TYPES), "store_type_id",
-                "stores.store_type_id"),
+        orphans_by_reference(silver(spark, root, specs.PRODUCTS), {
+            "products.aisle_id": ("aisle_id", silver(spark, root, specs.AISLES), "aisle_id"),
+            "products.department_id": ("department_id", silver(spark, root, specs.DEPARTMENTS), "department_id"),
+        }),
+        orphans_by_reference(silver(spark, root, specs.CLIENTS), {
+            "clients.location_area_id": ("location_area_id", areas, "area_id"),
+        }),
+        orphans_by_reference(silver(spark, root, specs.STORES), {
+            "stores.location_area_id": ("location_area_id", areas, "area_id"),
+            "stores.store_type_id": ("store_type_id", silver(spark, root, specs.STORE_TYPES), "store_type_id"),
+        }),
     ])
 
 

@@ -71,7 +71,8 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--feed-password-file")
 
     report = sub.add_parser("report", help="write one report")
-    report.add_argument("name", choices=sorted(reports()))
+    report.add_argument("name", choices=sorted(reports()), metavar="NAME",
+                        help="one of: " + ", ".join(sorted(reports())))
     report.add_argument("--export", required=True)
     report.add_argument("--out", required=True)
     report.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")

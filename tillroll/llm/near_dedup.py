@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import stored
@@ -154,10 +154,10 @@ def components(links: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, coordinates: int = COORDINATES, matches: int = MATCHES,
                     overlap: int = OVERLAP) -> DataFrame:
-    """``doc_id, tie, n_shingles, component_id`` for every document (``doc_id, text``), linked ones in one component.
+    """``doc_id, tie, n_shingles, component_id, component_tie`` for every document (``doc_id, text``).
 
-    ``component_id`` is the smallest id in the component; ``tie`` is a hash of the text that tells apart documents with
-    one id, which are not linked for that. Words end at ASCII white space and count in lower case. A null or empty text
+    Linked documents are in one component, and ``component_id`` is its smallest id. ``tie`` is a hash of the text that
+    tells apart documents with one id, which are not linked for that; ``component_tie`` is that of the smallest id. Words end at ASCII white space and count in lower case. A null or empty text
     has no shingles and is alone.
     """
     sketches = stored(sketch(docs, size, coordinates))
@@ -185,11 +185,24 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, coordinates: int = COO
     more = _confirmed(rest, stored(_sets(docs, nodes, rest, size)), overlap)
 
     found = components(links.union(more))
-    joined = nodes.select("node", F.col("doc_id").alias("id")).join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = joined.groupBy("component").agg(F.min("id").alias("component_id"))
-    member = joined.join(least, "component").select("node", "component_id")
+    joined = nodes.select("node", F.struct("doc_id", "tie").alias("doc")).join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = joined.groupBy("component").agg(F.min("doc").alias("least"))
+    member = joined.join(least, "component").select("node", F.col("least.doc_id").alias("component_id"), F.col("least.tie").alias("component_tie"))
     return sketches.join(member, "node", "left").select(
-        "doc_id", "tie", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "tie", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("component_tie", "tie").alias("component_tie"))
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents with the smallest id of their component, one row of each component; all columns stay.
+
+    Documents without words are all kept, but repeated rows of one only once.
+    """
+    own = (F.col("doc_id").eqNullSafe(F.col("component_id"))) & (F.col("tie") == F.col("component_tie"))
+    kept = near_duplicates(docs).where(own).select(F.col("doc_id").alias("_id"), F.col("tie").alias("_tie")).distinct()
+    joined = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.hash("text") == F.col("_tie")))
+    copy = F.row_number().over(Window.partitionBy("_id", "_tie").orderBy("_id"))
+    return joined.withColumn("_copy", copy).where("_copy = 1").select(docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,10 +7,13 @@ most coordinates. Every document is posted under each of its (coordinate,
 value) pairs. Pairs that agree in enough coordinates meet under one of a
 document's rarest postings, so the most frequent ones are never merged.
 
-Under a posting, documents are first compared with one of them only, which
-joins the copies of a text at once. Then only documents that are still apart
-are compared with each other. Every link is confirmed on the full sets.
-Documents with equal sets are one throughout.
+Under a posting, documents are first compared with one of them, its leader.
+Those that agree with it are described by the few shingles in which they differ
+from it, and that is enough to compare them with each other exactly: a task
+takes all such documents of one leader, or two blocks of them, and returns what
+hangs together, not the pairs. Only documents unlike their leader are then
+compared pair by pair, on their full sets. Documents with equal sets are one
+throughout.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ COORDINATES = 32
 MATCHES = 13
 #: Least overlap of linked documents, in percent of the union.
 OVERLAP = 75
+#: Documents of one leader that are compared with as many others in a task.
+BLOCK = 1024
 #: Rows of a few numbers that may be sent to every executor; larger tables are joined by shuffling.
 SENT_ROWS = 2_000_000
 
@@ -100,22 +105,77 @@ def _sized(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SENT_ROWS else df
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, overlap: int) -> DataFrame:
-    """The pairs whose full sets overlap enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, overlap: int) -> DataFrame:
+    """Each pair (``a, b``) with the sizes of its full sets, the hashes that only one has, and whether it is linked."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            n_a, n_b, differing = [], [], []
             for a, b in zip(batch.column("set_a"), batch.column("set_b")):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = np.concatenate([a, b])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= overlap * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                n_a.append(len(a))
+                n_b.append(len(b))
+                differing.append(np.setxor1d(a, b, assume_unique=True))
+            apart, both = np.array([len(x) for x in differing], np.int64), np.array(n_a, np.int64) + np.array(n_b, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
+                 pa.array([x.tobytes() for x in differing], pa.binary()), pa.array(100 * (both - apart) >= overlap * (both + apart))],
+                ["a", "b", "n_a", "n_b", "differing", "linked"])
 
     side = lambda name: sets.select(F.col("node").alias(name), F.col("set").alias(f"set_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(
+        compare, "a long, b long, n_a long, n_b long, differing binary, linked boolean")
+
+
+def connected(sizes: np.ndarray, differing: list[np.ndarray], overlap: int) -> np.ndarray:
+    """For sets given by how they differ from one other set, the first one that each is connected with.
+
+    What two of them don't share is what only one of the two differences has.
+    """
+    m = len(sizes)
+    own = np.repeat(np.arange(m), [len(x) for x in differing])
+    _, column, count = np.unique(np.concatenate(differing), return_inverse=True, return_counts=True)
+    common = np.zeros((m, m), np.float32)
+    several = count[column] > 1
+    own, column = own[several], (np.cumsum(count > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    own, column = own[order], column[order]
+    for k in range(0, int(column.max(initial=-1)) + 1, 1024):
+        a, b = np.searchsorted(column, [k, k + 1024])
+        has = np.zeros((m, 1024), np.float32)
+        has[own[a:b], column[a:b] - k] = 1
+        common += has @ has.T
+    n = np.array([len(x) for x in differing], np.float32)
+    apart, both = n[:, None] + n - 2 * common, (sizes[:, None] + sizes).astype(np.float32)
+    linked = 100 * (both - apart) >= overlap * (both + apart)
+    label = np.arange(m)
+    while True:
+        new = np.minimum(label, np.where(linked, label, m).min(axis=1))
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
+def _around_leaders(stars: DataFrame, overlap: int) -> DataFrame:
+    """Links (``a, b``) that connect all documents around one leader that are connected there."""
+    members = stars.select(F.col("a").alias("leader"), F.col("b").alias("node"), F.col("n_b").alias("n"), "differing")
+    leaders = stars.groupBy(F.col("a").alias("leader")).agg(F.count("*").alias("m"), F.first("n_a").alias("n")).where("m > 1")
+    every = members.union(leaders.select("leader", F.col("leader").alias("node"), "n", F.lit(b"").alias("differing")))
+    blocks = F.ceil((F.col("m") + 1) / BLOCK).cast("int")
+    every = every.join(leaders.select("leader", blocks.alias("blocks")), "leader").withColumn("own", F.pmod(F.hash("node"), F.col("blocks")))
+    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("own")))
+    every = every.withColumn("other", F.explode(other)).select(
+        "leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "n", "differing")
+
+    def connect(table: pa.Table) -> pa.Table:
+        node = table.column("node").to_numpy()
+        differing = [np.frombuffer(x, np.uint64) for x in table.column("differing").to_pylist()]
+        label = connected(table.column("n").to_numpy(), differing, overlap)
+        at = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": node[label[at]], "b": node[at]})
+
+    return every.groupBy("leader", "low", "high").applyInArrow(connect, "a long, b long").union(stars.where("linked").select("a", "b"))
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
@@ -131,7 +191,7 @@ def _sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int) -> Dat
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), pa.array([h[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], ["node", "set"])
 
-    return texts.mapInArrow(run, "node long, set binary").dropDuplicates(["node"])
+    return texts.mapInArrow(run, "node long, set binary")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -165,24 +225,33 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, coordinates: int = COO
         F.min(F.struct("doc_id", "tie")).alias("doc"), F.first("posts").alias("posts")).select("node", "doc.doc_id", "doc.tie", "posts"))
 
     posts = nodes.select("node", F.explode("posts").alias("key"))
-    lists = posts.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1")
-    shared = posts.join(lists, "key").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "key", "leader"))).alias("shared"))
+    lists = posts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = posts.join(lists, "key").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("shared"))
     # Postings of a single document come first in order of frequency; they use up their part of the prefix.
     prefix = F.size("shared") - (matches - 1)
-    postings = stored(shared.where(prefix > 0).select("node", F.explode(F.slice("shared", F.lit(1), prefix)).alias("p")).select("node", "p.key", "p.leader"))
-
-    stars = postings.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    stars = stored(_agreeing(stars, nodes, matches))
-    links = stored(_confirmed(stars, stored(_sets(docs, nodes, stars, size)), overlap))
-
-    label = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label"))
-    labelled = postings.join(label, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
-    apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    labelled = stored(labelled.join(apart.select("key"), "key"))
-    other = labelled.select("key", F.col("node").alias("b"), F.col("label").alias("other"))
-    rest = labelled.withColumnRenamed("node", "a").join(other, "key").where("a < b and label <> other").select("a", "b").distinct()
-    rest = stored(_agreeing(rest, nodes, matches).join(stars, ["a", "b"], "left_anti"))
-    more = _confirmed(rest, stored(_sets(docs, nodes, rest, size)), overlap)
+    company = F.aggregate("shared", F.lit(0).cast("long"), lambda total, x: total + x.n)
+    postings = stored(shared.where(prefix > 0).select(
+        "node", company.alias("company"), F.explode(F.slice("shared", F.lit(1), prefix)).alias("p")).select("node", "company", "p.key"))
+    # The document that shares most with others is the least changed of its copies and the best to compare them with.
+    leaders = postings.groupBy("key").agg(F.max(F.struct("company", "node")).alias("leader"))
+    postings = stored(postings.join(leaders, "key").select("key", "node", F.col("leader.node").alias("leader")))
+
+    pairs = postings.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = stored(_agreeing(pairs, nodes, matches))
+    stars = stored(_compared(pairs, stored(_sets(docs, nodes, pairs, size)), overlap))
+    links = stored(_around_leaders(stars, overlap))
+
+    near = pairs.select(F.col("a").alias("leader"), F.col("b").alias("node"), F.lit(True).alias("near"))
+    # Each pair is looked at under the first of the postings that both are kept under.
+    described = postings.groupBy("node").agg(F.collect_list("key").alias("keys")).join(nodes.select("node", "posts"), "node")
+    places = stored(postings.join(near, ["leader", "node"], "left").join(described, "node").select(
+        "key", "node", "keys", "posts", F.coalesce("near", F.col("node") == F.col("leader")).alias("near")))
+    far = places.where("not near").select("key", F.col("node").alias("far"), F.col("keys").alias("far_keys"), F.col("posts").alias("far_posts"))
+    rest = far.join(places, "key").where(
+        (F.col("far") != F.col("node")) & (F.size(F.array_intersect("posts", "far_posts")) >= matches)
+        & (F.array_min(F.array_intersect("keys", "far_keys")) == F.col("key")))
+    rest = stored(rest.select(F.least("far", "node").alias("a"), F.greatest("far", "node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    more = _compared(rest, stored(_sets(docs, nodes, rest, size)), overlap).where("linked").select("a", "b")
 
     found = components(links.union(more))
     joined = nodes.select("node", F.struct("doc_id", "tie").alias("doc")).join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))

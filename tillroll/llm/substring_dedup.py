@@ -30,7 +30,7 @@ from tillroll.llm.words import NOT_SPACE, Words, mix, slices, split_words, with_
 WINDOW = 13
 ANCHOR = 5
 #: Windows that a task gathers before it sends them on.
-GATHERED = 3_000_000
+GATHERED = 1_000_000
 
 _NO_ID = np.iinfo(np.int64).max
 _RUN = np.dtype([("start", np.int32), ("n", np.int32)])
@@ -38,7 +38,10 @@ _SENT = "block int, payload binary, doc_id long, tie int, runs binary"
 
 
 def anchors(words: Words, at: np.ndarray, window: int, anchor: int) -> np.ndarray:
-    """For the windows that start at the given words, the smallest hash of a run of ``anchor`` words in each."""
+    """For the windows that start at the given words, the run of ``anchor`` words in each that has the smallest hash.
+
+    It is given by another hash, since the smallest ones would crowd into the first blocks.
+    """
     n = len(words.hash) - anchor + 1
     h = words.hash[:n].copy()
     for k in range(1, anchor):
@@ -47,7 +50,7 @@ def anchors(words: Words, at: np.ndarray, window: int, anchor: int) -> np.ndarra
     while width < wanted:
         step = min(width, wanted - width)
         low, width = np.minimum(low[:-step], low[step:]), width + step
-    return low[at]
+    return mix(low[at])
 
 
 def runs_of(at: np.ndarray, *same: np.ndarray) -> np.ndarray:
@@ -116,7 +119,7 @@ def _unpack(payload: bytes) -> tuple[np.ndarray, ...]:
     count, start, n = take(np.int32, docs), take(np.int32, runs), take(np.int32 if payload[0] else np.uint8, runs).astype(np.int64)
     h = np.zeros((windows, 8), np.uint8)
     h[:, :5] = take(np.uint8, 5 * windows).reshape(-1, 5)
-    at = np.repeat(start - (np.cumsum(n) - n), n) + np.arange(windows)
+    at = (np.repeat(start - (np.cumsum(n) - n), n) + np.arange(windows)).astype(np.int32)
     key = mix(np.repeat(anchor, n) * np.uint64(0x9E3779B97F4A7C15) + h.view(np.uint64).ravel())
     return np.repeat(np.repeat(np.arange(docs), count), n), at, key, doc_id, tie
 
@@ -130,6 +133,7 @@ def shared_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
 
     def send(parts: list[tuple[np.ndarray, ...]], doc_id: list[np.ndarray], tie: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         doc, at, own, h = (np.concatenate(x) for x in zip(*parts))
+        parts.clear()
         ids, ties = np.concatenate(doc_id), np.concatenate(tie)
         known = earlier(h, ids[doc])
         if known.any():
@@ -151,7 +155,7 @@ def shared_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
             at, h = words.windows(window)
             if len(at):
                 doc = words.text_of_word()[at]
-                parts.append((doc + known, at - words.first[doc], anchors(words, at, window, anchor), h))
+                parts.append(((doc + known).astype(np.int32), (at - words.first[doc]).astype(np.int32), anchors(words, at, window, anchor), h))
                 doc_id.append(pc.fill_null(batch.column("doc_id"), _NO_ID).to_numpy())
                 tie.append(batch.column("tie").to_numpy())
                 gathered, known = gathered + len(at), known + batch.num_rows
@@ -170,7 +174,7 @@ def shared_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
             for payload in batch.column("payload"):
                 if payload.is_valid:
                     doc, *rest, doc_id, tie = _unpack(payload.as_buffer())
-                    found.append((doc + known, *rest, doc_id, tie))
+                    found.append(((doc + known).astype(np.int32), *rest, doc_id, tie))
                     known += len(doc_id)
         if found:
             doc, at, key, doc_id, tie = (np.concatenate(x) for x in zip(*found))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many UTF-8 bytes, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 #: Bytes of words that end at ASCII white space.

@@ -23,11 +23,11 @@ LEAST_QUALITY = 0.5
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that read as junk or as abusive, by line models fitted on the labels."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    out = docs
-    for good in (F.col("quality"), 1 - F.col("toxic")):
-        chain = line_quality.fit(docs, labels.select("doc_id", good.cast("int").alias("good")))
-        out = line_quality.score(out, chain).where(F.col("quality") >= LEAST_QUALITY)
-    return out.select(docs.columns)
+    good, harmless = (
+        line_quality.fit(docs, labels.select("doc_id", label.cast("int").alias("good")))
+        for label in (F.col("quality"), 1 - F.col("toxic")))
+    scored = line_quality.score(docs, good_score=good, harmless_score=harmless)
+    return scored.where(f"good_score >= {LEAST_QUALITY} and harmless_score >= {LEAST_QUALITY}").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import schema_with, stored
+from tillroll.llm.frames import bound_batches, schema_with, stored
 from tillroll.llm.words import LETTERS_DIGITS, Words, lists, mix, slices, split_words, with_columns
 
 WINDOW = 10
@@ -171,6 +171,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shin
             yield pa.RecordBatch.from_arrays(
                 [batch.column("item_id"), pa.array(own, pa.binary()), pa.array(words.counts)], ["item_id", "words", "n"])
 
+    bound_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string"), "text").mapInArrow(
         item_words, "item_id string, words binary, n long").where("n > 0")
     total = items.agg(F.sum("n")).first()[0] or 0

@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Texts in an Arrow batch.
+BATCH_ROWS = 500
+
 
 def schema_with(df: DataFrame, added: str) -> T.StructType:
     """The DataFrame's schema with the columns of the DDL text at its end, in place of any of the same names."""
@@ -14,6 +17,17 @@ def schema_with(df: DataFrame, added: str) -> T.StructType:
     return T.StructType([f for f in df.schema if f.name not in new.names] + new.fields)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lets Spark hand texts to Python in batches of a few megabytes.
+
+    Its own limit is a number of rows, which long texts turn into hundreds of megabytes outside the executors' heap.
+    The session's setting changes only if it is larger.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A new folder's path below ``spark.checkpoint.dir``, which every executor reaches."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import schema_with, shared_folder, stored
+from tillroll.llm.frames import bound_batches, schema_with, shared_folder, stored
 from tillroll.llm.words import NOT_SPACE, Words, mix, slices, split_words, with_columns
 
 #: Words that a task gathers before it sends their counts on.
@@ -264,6 +264,7 @@ class Model:
 def train(docs: DataFrame) -> Model:
     """Counts the texts of documents and stores the model's tables in the shared folder."""
     spark = docs.sparkSession
+    bound_batches(spark)
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     to_block = lambda df: df.repartitionById(blocks, F.col("block"))
     counted = stored(to_block(docs.select("text").mapInArrow(_count(blocks), _SENT)).mapInArrow(_merge_pairs(blocks), _SENT))
@@ -301,6 +302,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     added to each. Words end at ASCII white space and count in lower case. A null or empty text has just an end. Other
     columns stay; ones named like the four are replaced.
     """
+    bound_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

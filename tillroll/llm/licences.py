@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import schema_with
+from tillroll.llm.frames import bound_batches, schema_with
 from tillroll.llm.words import LETTERS_DIGITS, slices, with_columns
 
 #: Short notices, as lower-case words with one space between them, and the licence each names.
@@ -78,6 +78,7 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, chars_per_e
     Texts count as lower-case words of letters, digits and characters beyond ASCII. A null or empty text has none.
     Other columns stay; ones named like the two are replaced.
     """
+    bound_batches(docs.sparkSession)
     wanted = [(n.encode(), n, licence, len(n) // chars_per_edit) for n, licence in notices.items()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

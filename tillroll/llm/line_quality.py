@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import schema_with
+from tillroll.llm.frames import bound_batches, schema_with
 from tillroll.llm.words import NOT_SPACE, Words, slices, split_words, with_columns
 
 #: Labelled documents that the model is fitted on, at most, chosen by a hash of their ids.
@@ -192,28 +192,33 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain | Non
     return fit_chain(first, np.concatenate(parts).astype(np.float64), np.concatenate(marks), lexicon)
 
 
-def score(docs: DataFrame, chain: Chain | None) -> DataFrame:
-    """Adds ``quality``, between 0 and 1, to documents: the mean probability of their lines, weighted by length.
+def score(docs: DataFrame, **chains: Chain | None) -> DataFrame:
+    """Adds a column for each chain to documents, between 0 and 1: the mean probability of good lines, weighted by length.
 
-    A text without words has the quality of a line without features, as the model's bias has it; without a model every
-    quality is 0.5. Other columns stay; one named ``quality`` is replaced.
+    A text without words scores as a line without features does, as the model's bias has it; without a model every
+    score is 0.5. Other columns stay; ones named like the chains are replaced.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(chain)
+    bound_batches(docs.sparkSession)
+    sent = docs.sparkSession.sparkContext.broadcast(chains)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
         for batch in slices(batches):
-            out = np.full(batch.num_rows, 0.5)
-            if model:
-                lines, _ = read_lines(batch.column("text"), model.lexicon)
-                out[:] = _sigmoid(np.array(model.bias))
-                full = np.flatnonzero(np.diff(lines.first))
-                if len(full):
-                    total = lambda x: np.add.reduceat(x, lines.first[full])
-                    out[full] = np.clip(total(model.good(lines) * lines.length) / total(lines.length), 0, 1)
-            yield with_columns(batch, {"quality": pa.array(out)})
+            texts = batch.column("text")
+            yield with_columns(batch, {name: pa.array(_text_scores(texts, chain)) for name, chain in sent.value.items()})
 
-    return docs.mapInArrow(run, schema_with(docs, "quality double"))
+    return docs.mapInArrow(run, schema_with(docs, ", ".join(f"{name} double" for name in chains)))
+
+
+def _text_scores(texts: pa.Array, chain: Chain | None) -> np.ndarray:
+    if chain is None:
+        return np.full(len(texts), 0.5)
+    lines, _ = read_lines(texts, chain.lexicon)
+    out = np.full(len(texts), _sigmoid(np.array(chain.bias)))
+    full = np.flatnonzero(np.diff(lines.first))
+    if len(full):
+        total = lambda x: np.add.reduceat(x, lines.first[full])
+        out[full] = np.clip(total(chain.good(lines) * lines.length) / total(lines.length), 0, 1)
+    return out
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -222,5 +227,5 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out)
     chain = fit(docs, labels.select("doc_id", F.col("quality").alias("good")))
-    return score(docs, chain).select(
+    return score(docs, quality=chain).select(
         "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.5).cast("int").alias("predicted"))

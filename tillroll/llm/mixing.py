@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillroll.llm.frames import stored
+from tillroll.llm.frames import bound_batches, stored
 from tillroll.llm.words import slices
 
 BLOCK_WORDS = 1024
@@ -172,6 +172,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int
 
 def with_text(pieces: DataFrame, docs: DataFrame) -> DataFrame:
     """The pieces of a mix with their words, one space between them, as ``text``."""
+    bound_batches(docs.sparkSession)
     own = [c for c in pieces.columns if c not in ("doc_id", "tie", "offset")]
     places = pieces.groupBy("doc_id", "tie").agg(F.collect_list(F.struct(*own)).alias("places"))
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("doc_id", "text").alias("text_tie"), "text").dropDuplicates(["id", "text_tie"])

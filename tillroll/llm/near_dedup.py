@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import stored
+from tillroll.llm.frames import bound_batches, stored
 from tillroll.llm.words import NOT_SPACE, Words, mix, slices, split_words
 
 SHINGLE = 5
@@ -220,6 +220,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, coordinates: int = COO
     tells apart documents with one id, which are not linked for that; ``component_tie`` is that of the smallest id. Words end at ASCII white space and count in lower case. A null or empty text
     has no shingles and is alone.
     """
+    bound_batches(docs.sparkSession)
     sketches = stored(sketch(docs, size, coordinates))
     nodes = stored(sketches.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct("doc_id", "tie")).alias("doc"), F.first("posts").alias("posts")).select("node", "doc.doc_id", "doc.tie", "posts"))

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import schema_with
+from tillroll.llm.frames import bound_batches, schema_with
 from tillroll.llm.words import NOT_SPACE, Words, mix, slices, split_words, with_columns
 
 WINDOW = 13
@@ -34,7 +34,8 @@ GATHERED = 1_000_000
 
 _NO_ID = np.iinfo(np.int64).max
 _RUN = np.dtype([("start", np.int32), ("n", np.int32)])
-_SENT = "block int, payload binary, doc_id long, tie int, runs binary"
+#: Windows to be matched have a payload; windows already settled have the other three.
+_SENT = "block int, payload binary, doc_id array<long>, tie array<int>, runs array<binary>"
 
 
 def anchors(words: Words, at: np.ndarray, window: int, anchor: int) -> np.ndarray:
@@ -75,8 +76,8 @@ def earlier(key: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
     return out
 
 
-def _runs_by_document(doc: np.ndarray, at: np.ndarray, doc_id: np.ndarray, tie: np.ndarray) -> pa.RecordBatch:
-    """One row for each document with the runs of its windows; documents are numbers into ``doc_id`` and ``tie``."""
+def _runs_by_document(doc: np.ndarray, at: np.ndarray, doc_id: np.ndarray, tie: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """The runs of each document's windows, in a row for each block of documents; ``doc`` numbers ``doc_id`` and ``tie``."""
     order = np.lexsort((at, doc))
     doc, at = doc[order], at[order]
     begins = runs_of(at, doc)
@@ -84,13 +85,17 @@ def _runs_by_document(doc: np.ndarray, at: np.ndarray, doc_id: np.ndarray, tie:
     runs["start"], runs["n"] = at[begins], np.diff(np.append(begins, len(at)))
     own, first = np.unique(doc[begins], return_index=True)
     cuts = np.append(first, len(runs))
-    n = len(own)
+    block = (mix(doc_id[own].view(np.uint64)) % np.uint64(blocks)).astype(np.int32)
+    order = np.argsort(block, kind="stable")
+    own, places = own[order], [runs[cuts[k] : cuts[k + 1]].tobytes() for k in order]
+    every, starts = np.unique(block[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(own)), pa.int32())
+    columns = (pa.array(doc_id[own]), pa.array(tie[own]), pa.array(places, pa.binary()))
     return pa.RecordBatch.from_arrays(
-        [pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(doc_id[own]), pa.array(tie[own]),
-         pa.array([runs[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], schema=_ARROW)
+        [pa.array(every), pa.nulls(len(every), pa.binary()), *(pa.ListArray.from_arrays(offsets, c) for c in columns)], schema=_ARROW)
 
 
-_ARROW = pa.schema([("block", pa.int32()), ("payload", pa.binary()), ("doc_id", pa.int64()), ("tie", pa.int32()), ("runs", pa.binary())])
+_ARROW = pa.schema([("block", pa.int32()), ("payload", pa.binary()), ("doc_id", pa.list_(pa.int64())), ("tie", pa.list_(pa.int32())), ("runs", pa.list_(pa.binary()))])
 
 
 def _pack(doc: np.ndarray, at: np.ndarray, anchor: np.ndarray, h: np.ndarray, doc_id: np.ndarray, tie: np.ndarray) -> bytes:
@@ -127,8 +132,9 @@ def _unpack(payload: bytes) -> tuple[np.ndarray, ...]:
 def shared_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """``doc_id, tie, runs``: for each document the windows that stand in one with a smaller id too.
 
-    ``tie`` is a hash of the text, for documents that share an id; ``runs`` is a list of packed (start, n) pairs.
+    ``tie`` is a hash of the text, for documents that share an id; ``runs`` has packed (start, n) pairs.
     """
+    bound_batches(docs.sparkSession)
     blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(parts: list[tuple[np.ndarray, ...]], doc_id: list[np.ndarray], tie: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +143,7 @@ def shared_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
         ids, ties = np.concatenate(doc_id), np.concatenate(tie)
         known = earlier(h, ids[doc])
         if known.any():
-            yield _runs_by_document(doc[known], at[known], ids, ties)
+            yield _runs_by_document(doc[known], at[known], ids, ties, blocks)
         doc, at, own, h = doc[~known], at[~known], own[~known], h[~known]
         block = ((own >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int16 if blocks < 1 << 15 else np.int32)
         order = np.argsort(block, kind="stable")
@@ -146,7 +152,7 @@ def shared_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
             one = order[cuts[k] : cuts[k + 1]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k], pa.int32()), pa.array([_pack(doc[one], at[one], own[one], h[one], ids, ties)], pa.binary()),
-                 pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.binary())], schema=_ARROW)
+                 *(pa.nulls(1, f.type) for f in list(_ARROW)[2:])], schema=_ARROW)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, doc_id, tie, gathered, known = [], [], [], 0, 0
@@ -181,12 +187,21 @@ def shared_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
             found.clear()
             shared = earlier(key, doc_id[doc])
             if shared.any():
-                yield _runs_by_document(doc[shared], at[shared], doc_id, tie)
+                yield _runs_by_document(doc[shared], at[shared], doc_id, tie, blocks)
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple[int, int], list[bytes]] = {}
+        for batch in batches:
+            for doc_id, tie, runs in zip(*(batch.column(c).flatten().to_pylist() for c in ("doc_id", "tie", "runs"))):
+                found.setdefault((doc_id, tie), []).append(runs)
+        ids, ties = ([key[k] for key in found] for k in (0, 1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(ties, pa.int32()), pa.array([b"".join(x) for x in found.values()], pa.binary())],
+            ["doc_id", "tie", "runs"])
+
+    to_block = lambda df: df.repartitionById(blocks, F.col("block"))
     sent = docs.select(F.col("doc_id").cast("long"), "text", F.hash("text").alias("tie")).mapInArrow(windows, _SENT)
-    to = F.coalesce("block", F.pmod(F.hash("doc_id"), F.lit(blocks)))
-    matched = sent.repartitionById(blocks, to).mapInArrow(match, _SENT)
-    return matched.groupBy("doc_id", "tie").agg(F.collect_list("runs").alias("runs"))
+    return to_block(to_block(sent).mapInArrow(match, _SENT)).mapInArrow(gather, "doc_id long, tie int, runs binary")
 
 
 def remove_shared(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
@@ -207,7 +222,7 @@ def remove_shared(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -
                 if not packed:
                     continue
                 a, b = words.first[k], words.first[k + 1]
-                runs = np.frombuffer(b"".join(packed), _RUN)
+                runs = np.frombuffer(packed, _RUN)
                 change = np.zeros(b - a + 1, np.int64)
                 np.add.at(change, runs["start"], 1)
                 np.add.at(change, runs["start"] + runs["n"] + window - 1, -1)

@@ -31,7 +31,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import schema_with
+from tillroll.llm.frames import bound_batches, schema_with
 from tillroll.llm.words import slices, with_columns
 
 #: Characters of a text that are split into words at once.
@@ -197,6 +197,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     No text, or an empty one, has no tokens. Other columns stay; ones named like the two are replaced.
     """
+    bound_batches(docs.sparkSession)
     docs.sparkSession.sparkContext.addFile(vocabulary)
     name = os.path.basename(vocabulary)
 

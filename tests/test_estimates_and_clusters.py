@@ -133,10 +133,15 @@ def test_lost_units_match_brute_force(spark, sf01):
         units[(r["product_id"], r["order_date"])] += r["quantity"] or 0
     got = {(r["product_id"], r["day"]): r for r in out_of_stock_lost_units(spark, sf01).collect()}
     assert set(got) == set(listed)
+    first = min(d for _, d in units)
     for product, day in listed:
         window = [day - dt.timedelta(days=k) for k in range(1, LOST_UNITS_WINDOW_DAYS + 1)]
-        expected = sum(units[(product, d)] for d in window) / LOST_UNITS_WINDOW_DAYS
+        window = [d for d in window if d >= first]
         row = got[(product, day)]
+        if not window:
+            assert row["expected_units"] is None and row["lost_units"] is None
+            continue
+        expected = sum(units.get((product, d), 0) for d in window) / len(window)
         assert math.isclose(row["expected_units"], expected)
         assert row["sold_units"] == units[(product, day)]
         assert math.isclose(row["lost_units"], max(expected - units[(product, day)], 0.0))

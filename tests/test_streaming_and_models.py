@@ -140,18 +140,6 @@ def test_orders_stream_stops_on_unparseable_date(spark, work):
         query.awaitTermination()
 
 
-def test_daily_counts_with_a_lateness_bound(spark, sf01, work):
-    orders = raw(spark, sf01, specs.ORDERS)
-    _split_files(orders, f"{work}/landing", "created_at", 3)
-    source = spark.readStream.schema(orders.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/landing")
-    order_stream.start_daily_counts(source, f"{work}/counts", f"{work}/ck", max_lateness="400 days").awaitTermination()
-    got = order_stream.read_daily_counts(spark, f"{work}/counts")
-    # The bound exceeds every lag in the data, so nothing is dropped.
-    from tillroll.functions.typing import parse_date
-
-    assert got.agg(F.sum("lines")).first()[0] == orders.where(parse_date("order_date").isNotNull()).count()
-
-
 def test_risk_model_ranks_held_out_days(spark, data_dir):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 

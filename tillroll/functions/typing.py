@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 # return, form feed and vertical tab.
 _EDGE_SPACE = " \t\n\r\f\x0b"
 # Whole text of a number the int rule accepts, after stripping.
-_INT_TEXT = r"^[+-]?([0-9]+|[0-9]*\.[0-9]*)$"
+_INT_TEXT = r"^[+-]?([0-9]+|[0-9]*\.[0-9]*)\z"
 # Whole text the date rule accepts before the calendar check.
 _DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 

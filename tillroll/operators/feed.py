@@ -34,8 +34,18 @@ RECORD_KEYS = ("product_id", "date")
 RECORDS, EMPTY, ERROR = "records", "empty", "error"
 
 
+def whole_json(body: Column) -> Column:
+    """The body as a variant if all of it is one JSON value, else NULL.
+
+    Spark's parser stops after the first value. As an element of a list with
+    another one after it, a value with text behind it is no longer valid.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.size(items) == 2, F.try_parse_json(body))
+
+
 def _decoded(body: Column) -> dict[str, Column]:
-    value = F.try_parse_json(body)
+    value = whole_json(body)
     shape = F.schema_of_variant(value)
     as_list = F.from_json(body, "array<map<string,string>>")
     allowed = F.array(*[F.lit(k) for k in RECORD_KEYS])
@@ -108,7 +118,7 @@ def array_object_values(replies: DataFrame, key: str) -> DataFrame:
     """
     as_list = F.from_json(F.col("body"), "array<map<string,string>>")
     all_objects = F.forall(as_list, lambda m: m.isNotNull())
-    bodies = replies.select("response_id", as_list.alias("elements")).where(
+    bodies = replies.where(whole_json(F.col("body")).isNotNull()).select("response_id", as_list.alias("elements")).where(
         F.col("elements").isNotNull() & F.coalesce(all_objects, F.lit(False))
     )
     return bodies.select("response_id", F.explode("elements").alias("m")).select(

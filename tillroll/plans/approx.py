@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.typing import lenient_int
+from tillroll.plans import specs
 from tillroll.plans.sales import product_lookup
-from tillroll.plans.tables import silver_orders
+from tillroll.plans.tables import raw, silver_orders
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -22,8 +24,12 @@ HEAVY_SHARE = 0.01
 
 
 def approx_distinct_clients_per_store(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct clients per store (NULL store its own group)."""
-    return silver_orders(spark, root).groupBy("store_id").agg(
+    """Estimated distinct clients per store (NULL store its own group).
+
+    Repeated lines don't change a distinct count, so the raw lines go straight into the sketches.
+    """
+    return raw(spark, root, specs.ORDERS).select(
+        lenient_int("store_id").alias("store_id"), lenient_int("client_id").alias("client_id")).groupBy("store_id").agg(
         F.approx_count_distinct("client_id", DISTINCT_RSD).alias("clients_est")
     )
 

@@ -11,6 +11,8 @@ lineage is cut with a reliable checkpoint every few rounds.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,21 +47,23 @@ def client_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
     return low.join(high, "email").where(F.col("id_low") < F.col("id_high"))
 
 
-def connected_components(edges: DataFrame, node: str = "id", via: str = "email",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "id", via: str = "email") -> DataFrame:
     """(node, component) with component the smallest node linked through shared ``via`` values.
 
-    Each round is two grouped minimums and two joins over the edge list; it
-    stops when no label changes (at most the graph's diameter). Every
+    Each round takes the smallest label among linked nodes and then that
+    label's own label, so a chain needs about the logarithm of its length in
+    rounds. It stops when no label changes. Every
     ``CHECKPOINT_EVERY`` rounds the labels are saved with a reliable
     checkpoint, so a lost executor never replays more than a few rounds.
     """
     can_checkpoint = checkpoint_folder(edges.sparkSession) is not None
     edges = edges.select(node, via).persist()
     labels = edges.groupBy(node).agg(F.col(node).alias("label")).persist()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
-        new_labels = edges.join(via_label, via).groupBy(node).agg(F.min("label").alias("label"))
+        nearest = edges.join(via_label, via).groupBy(node).agg(F.min("label").alias("near"))
+        jump = labels.select(F.col(node).alias("near"), F.col("label").alias("next"))
+        new_labels = nearest.join(jump, "near").select(node, F.least("near", "next").alias("label"))
         if round_no % CHECKPOINT_EVERY == 0 and can_checkpoint:
             new_labels = new_labels.checkpoint(eager=True)
         else:

@@ -131,33 +131,34 @@ def out_of_stock_risk_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def demand_forecast(lines: DataFrame, as_of: dt.date, horizon: int = 7, weeks: int = 8,
+def demand_forecast(lines: DataFrame, as_of: dt.date, horizon: int = 7, half_life: float = 28.0,
                     weekday_weight: float = 0.5) -> DataFrame:
-    """Per product and day after ``as_of``: expected units.
-
-    Over the ``weeks`` weeks up to ``as_of`` (days without lines count as
-    zero), the forecast for a day blends the product's mean units on that
-    weekday with its mean daily units, ``weekday_weight`` on the weekday
-    part: the weekday profile alone rests on only ``weeks`` days and is
-    noisy, the blend shrinks it toward the steadier overall level.
+    """Per product ordered up to ``as_of`` and day after it: expected units.
+
+    Means are over the whole history (days without lines count as zero), a day
+    counting half as much as one ``half_life`` days later. The forecast for a
+    day blends the product's mean units on that weekday with its mean daily
+    units, ``weekday_weight`` on the weekday part: the weekday profile alone
+    rests on few days and is noisy, the blend shrinks it toward the steadier
+    overall level.
     """
-    start = as_of - dt.timedelta(days=7 * weeks - 1)
-    recent = lines.where(
-        F.col("product_id").isNotNull()
-        & (F.col("order_date") >= F.lit(start))
-        & (F.col("order_date") <= F.lit(as_of))
-    )
-    units = F.coalesce(F.sum("quantity"), F.lit(0))
-    by_weekday = recent.groupBy("product_id", F.dayofweek("order_date").alias("weekday")).agg(
-        (units / F.lit(float(weeks))).alias("weekday_mean")
-    )
-    overall = recent.groupBy("product_id").agg((units / F.lit(7.0 * weeks)).alias("daily_mean"))
+    past = lines.where(F.col("product_id").isNotNull() & (F.col("order_date") <= F.lit(as_of)))
+    first = past.agg(F.min("order_date")).first()[0] or as_of
+    total = dict.fromkeys(range(1, 8), 0.0)  # weight of all days so far, by day of the week from Sunday
+    for age in range((as_of - first).days + 1):
+        total[(as_of - dt.timedelta(days=age)).isoweekday() % 7 + 1] += 0.5 ** (age / half_life)
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(as_of), "order_date") / half_life)
+    units = F.coalesce(F.sum(F.col("quantity") * weight), F.lit(0.0))
+    weights = F.create_map(*[F.lit(x) for day, w in total.items() for x in (day, max(w, 1e-9))])
+    by_weekday = past.groupBy("product_id", F.dayofweek("order_date").alias("weekday")).agg(units.alias("units")).select(
+        "product_id", "weekday", (F.col("units") / weights[F.col("weekday")]).alias("weekday_mean"))
+    overall = past.groupBy("product_id").agg((units / F.lit(sum(total.values()))).alias("daily_mean"))
     days = lines.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(as_of + dt.timedelta(days=1)), F.lit(as_of + dt.timedelta(days=horizon)))).alias(
             "forecast_date"
         )
     ).withColumn("weekday", F.dayofweek("forecast_date"))
-    # Every product with recent lines gets all seven weekdays, so a weekday
+    # Every product with lines gets all seven weekdays, so a weekday
     # it never sold on still gets the overall part of the blend.
     expanded = overall.withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
     blended = expanded.join(by_weekday, ["product_id", "weekday"], "left").select(

@@ -128,7 +128,8 @@ def out_of_stock_lost_units(spark: SparkSession, root: str, window_days: int = L
     """Per product and listed day: expected units, units sold and the shortfall.
 
     Expected units are the product's mean daily units over the ``window_days``
-    days before the listed day (days without lines count as zero). Each
+    days before the listed day (days without lines count as zero, days before
+    the first order of all don't count; NULL without any day). Each
     listing is expanded into its window's days and joined to the product's
     daily units on (product, day), a bounded expansion rather than a range
     join. Returns (product_id, day, expected_units, sold_units, lost_units).
@@ -144,16 +145,19 @@ def out_of_stock_lost_units(spark: SparkSession, root: str, window_days: int = L
         "product_id", "day",
         F.explode(F.sequence(F.date_sub("day", window_days), F.date_sub("day", 1))).alias("d"),
     )
+    start = daily.agg(F.min("d")).first()[0]
+    known_days = F.least(F.lit(window_days), F.datediff("day", F.lit(start).cast("date")))
     history = window.join(daily, ["product_id", "d"], "left").groupBy("product_id", "day").agg(
-        (F.coalesce(F.sum("units"), F.lit(0)) / F.lit(float(window_days))).alias("expected_units")
-    )
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units")
+    ).select("product_id", "day", F.when(known_days > 0, F.col("units") / known_days).alias("expected_units"))
     sold = daily.select("product_id", F.col("d").alias("day"), F.col("units").alias("sold_units"))
     return history.join(sold, ["product_id", "day"], "left").select(
         "product_id",
         "day",
         "expected_units",
         F.coalesce("sold_units", F.lit(0)).cast("bigint").alias("sold_units"),
-        F.greatest(F.col("expected_units") - F.coalesce("sold_units", F.lit(0)), F.lit(0.0)).alias("lost_units"),
+        F.when(F.col("expected_units").isNotNull(), F.greatest(
+            F.col("expected_units") - F.coalesce("sold_units", F.lit(0)), F.lit(0.0))).alias("lost_units"),
     )
 
 

@@ -110,7 +110,7 @@ def stage_path(root: str, name: str) -> str:
 
 
 def replace_path(spark: SparkSession, staged: str, final: str, aside_root: str) -> None:
-    """Publish a completed staged write at ``final``, moving any old content aside."""
+    """Publish a completed staged write at ``final``, moving any old content aside, or back if that fails."""
     fs = FileSystem(spark)
     fs.mkdirs(_parent(final))
     if fs.exists(final):
@@ -118,7 +118,13 @@ def replace_path(spark: SparkSession, staged: str, final: str, aside_root: str)
         aside = f"{aside_root.rstrip('/')}/_replaced/{stamp}-{uuid.uuid4().hex[:8]}"
         fs.mkdirs(aside)
         fs.rename(final, f"{aside}/{_name(final)}")
-    fs.rename(staged, final)
+        try:
+            fs.rename(staged, final)
+        except Exception:
+            fs.rename(f"{aside}/{_name(final)}", final)
+            raise
+    else:
+        fs.rename(staged, final)
 
 
 def checkpoint_folder(spark: SparkSession) -> str | None:

@@ -132,7 +132,7 @@ class BronzeLayout:
             counts, F.col("run_date") == F.col("file_day"), "left"
         ).select(
             "run_date",
-            F.col("file_day").isNotNull().alias("present"),
+            F.col("run_date").isin(list(present)).alias("present"),
             F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         )
 
@@ -157,7 +157,13 @@ class BronzeLayout:
         # One scan over every file: each file's header line is skipped and
         # its rows counted, whatever its columns.
         rows = read_csv(spark, paths).select(F.to_date(day).alias("run_date"), table.alias("table_name"))
-        return rows.groupBy("run_date", "table_name").agg(F.count(F.lit(1)).alias("row_count"))
+        counts = rows.groupBy("run_date", "table_name").agg(F.count(F.lit(1)).alias("row_count"))
+        # A file with just a header has no rows to count but is present.
+        names = [p.removeprefix(f"{self.root.rstrip('/')}/").split("/") for p in paths]
+        present = spark.createDataFrame(
+            [(dt.date.fromisoformat(day), name.removesuffix(".csv")) for day, _, name in names], "run_date date, table_name string"
+        ).distinct()
+        return present.join(counts, ["run_date", "table_name"], "left").withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("bigint"))
 
     # Writing
 

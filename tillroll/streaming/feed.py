@@ -30,12 +30,16 @@ from tillroll.sinks.files import FileSystem
 from tillroll.sources.bronze import BronzeLayout
 
 BATCH = "batch_id"
+DECISIONS = (
+    "request_date date, fetched_at timestamp, response_id bigint, "
+    f"records array<struct<product_id:string,date:string>>, {BATCH} bigint"
+)
 
 
 def _current_winners(spark: SparkSession, decisions: str, batch_id: int) -> DataFrame | None:
     if not FileSystem(spark).exists(decisions):
         return None
-    earlier = spark.read.parquet(decisions).where(F.col(BATCH) < batch_id)
+    earlier = spark.read.schema(DECISIONS).parquet(decisions).where(F.col(BATCH) < batch_id)
     return earlier.groupBy("request_date").agg(
         F.max_by(F.struct("fetched_at", "response_id", "records"), F.struct("fetched_at", "response_id")).alias("w")
     ).select("request_date", "w.fetched_at", "w.response_id", "w.records")

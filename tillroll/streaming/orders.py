@@ -83,27 +83,18 @@ def read_orders_silver(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_daily_counts(raw_stream: DataFrame, sink: str, checkpoint: str,
-                       trigger_available_now: bool = True, max_lateness: str | None = None) -> StreamingQuery:
+                       trigger_available_now: bool = True) -> StreamingQuery:
     """Running per-day raw line counts and units, updated when late lines arrive.
 
     A stateful streaming aggregation keyed by order date emits each day's
-    new totals when lines for it arrive (update mode). By default no line is
-    dropped for lateness: the state holds one small row per calendar day, so
-    it stays small for years. ``max_lateness`` (for example ``"70 days"``)
-    adds an event-time watermark on the order date that lets Spark drop the
-    state of days older than that; lines arriving later than it are then
-    not counted.
+    new totals when lines for it arrive (update mode). No line is dropped for
+    lateness: the state holds one small row per calendar day, so it stays
+    small for years.
     """
     typed = raw_stream.select(
         parse_date("order_date").alias("order_date"), lenient_int("quantity").alias("quantity")
     ).where(F.col("order_date").isNotNull())
-    keys = [F.col("order_date")]
-    if max_lateness:
-        typed = typed.withColumn("event_time", F.col("order_date").cast("timestamp")).withWatermark(
-            "event_time", max_lateness
-        )
-        keys = [F.col("order_date"), F.col("event_time")]
-    totals = typed.groupBy(*keys).agg(
+    totals = typed.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units")
     ).select("order_date", "lines", "units")
 

@@ -10,6 +10,8 @@ order id followed by a grouped count with map-side combining.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,26 +36,63 @@ def frequent_singles(items: DataFrame, min_orders: int) -> DataFrame:
     )
 
 
+def set_aside(items: DataFrame, min_orders: int) -> tuple[DataFrame, DataFrame]:
+    """The items of all but the largest baskets, and per product the largest baskets that hold it.
+
+    A set of products gains one order from a basket at most. With ``min_orders - 1``
+    baskets set aside, every frequent set therefore stands in one of the others too:
+    pairs and triples are made in those alone, and the largest baskets, however many
+    products they hold, only add to the counts of sets found there.
+    """
+    largest = items.groupBy("order_id").count().orderBy(F.desc("count"), "order_id").limit(min_orders - 1)
+    largest = largest.select("order_id")
+    holders = items.join(largest, "order_id", "left_semi").groupBy("product_id").agg(
+        F.collect_list("order_id").alias("baskets"))
+    return items.join(largest, "order_id", "left_anti"), holders
+
+
 def _pairs(items: DataFrame) -> DataFrame:
     a = items.select("order_id", F.col("product_id").alias("a"))
     b = items.select("order_id", F.col("product_id").alias("b"))
     return a.join(b, "order_id").where(F.col("a") < F.col("b"))
 
 
-def frequent_pairs(items: DataFrame, min_orders: int) -> tuple[DataFrame, DataFrame]:
-    """(frequent pairs (a, b, orders), basket pairs restricted to frequent items)."""
-    singles = frequent_singles(items, min_orders).select("product_id")
-    kept = items.join(singles, "product_id", "left_semi")
+def _frequent(sets: DataFrame, members: list[str], holders: DataFrame, min_orders: int) -> DataFrame:
+    """Sets (one row for each basket they were found in) with ``orders``, the largest baskets included."""
+    counted = sets.groupBy(*members).agg(F.count(F.lit(1)).alias("orders"))
+    shared = None
+    for member in members:
+        held = holders.select(F.col("product_id").alias(member), F.col("baskets").alias("held"))
+        held_here = F.coalesce("held", F.array().cast("array<int>"))
+        counted = counted.join(held, member, "left").withColumn(
+            "shared", held_here if shared is None else F.array_intersect("shared", held_here)).drop("held")
+        shared = "shared"
+        # What the largest baskets can still add shrinks with every member.
+        counted = counted.where(F.col("orders") + F.size("shared") >= min_orders)
+    return counted.select(*members, (F.col("orders") + F.size("shared")).alias("orders"))
+
+
+def frequent_sets(items: DataFrame, min_orders: int, max_size: int) -> list[DataFrame]:
+    """Frequent products (a), pairs (a, b) and triples (a, b, c) with ``orders``, up to ``max_size``."""
+    singles = frequent_singles(items, min_orders)
+    out = [singles.withColumnRenamed("product_id", "a")]
+    if max_size == 1:
+        return out
+    kept, holders = set_aside(items.join(singles, "product_id", "left_semi"), min_orders)
     basket_pairs = _pairs(kept)
-    counted = basket_pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders")).where(
-        F.col("orders") >= min_orders
-    )
-    return counted, basket_pairs
+    out.append(_frequent(basket_pairs, ["a", "b"], holders, min_orders))
+    if max_size == 2:
+        return out
+    frequent = out[1].select("a", "b")
+    closed = basket_pairs.join(frequent, ["a", "b"], "left_semi")
+    triples = closed.join(closed.select("order_id", "a", F.col("b").alias("c")), ["order_id", "a"]).where("b < c")
+    triples = triples.join(frequent.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"], "left_semi")
+    return [*out, _frequent(triples, ["a", "b", "c"], holders, min_orders)]
 
 
 def frequent_product_pairs(spark: SparkSession, root: str, min_orders: int = DEFAULT_MIN_ORDERS) -> DataFrame:
     """Pairs product_a < product_b bought together in at least ``min_orders`` orders."""
-    pairs, _ = frequent_pairs(basket_items(silver_orders(spark, root)), min_orders)
+    pairs = frequent_sets(basket_items(silver_orders(spark, root)), min_orders, 2)[1]
     return pairs.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), "orders")
 
 
@@ -61,40 +100,15 @@ def frequent_itemsets(spark: SparkSession, root: str, min_orders: int = DEFAULT_
                       max_size: int = 3) -> DataFrame:
     """Sets of 1 to ``max_size`` (at most 3) products in at least ``min_orders`` baskets.
 
-    Each level's frequent sets are small and kept in memory for the next
-    level: pairs are counted only among frequent products, and triples only
-    in baskets where all three of their pairs are frequent.
+    Pairs are counted only among frequent products, and triples only in
+    baskets where all three of their pairs are frequent.
     """
     if not 1 <= max_size <= 3:
         raise ValueError("max_size must be 1, 2 or 3")
-    items = basket_items(silver_orders(spark, root)).persist()
-    singles = frequent_singles(items, min_orders).persist()
-    out = singles.select(F.array("product_id").alias("items"), F.lit(1).alias("size"), "orders")
-    if max_size >= 2:
-        kept = items.join(singles.select("product_id"), "product_id", "left_semi").persist()
-        basket_pairs = _pairs(kept).persist()
-        pairs = (
-            basket_pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
-            .where(F.col("orders") >= min_orders)
-            .persist()
-        )
-        out = out.unionByName(pairs.select(F.array("a", "b").alias("items"), F.lit(2).alias("size"), "orders"))
-        if max_size >= 3:
-            frequent = pairs.select("a", "b")
-            in_frequent = basket_pairs.join(frequent, ["a", "b"], "left_semi")
-            first = in_frequent.select("order_id", "a", "b")
-            second = in_frequent.select("order_id", "a", F.col("b").alias("c"))
-            triples = first.join(second, ["order_id", "a"]).where(F.col("b") < F.col("c"))
-            closed = triples.join(
-                frequent.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"], "left_semi"
-            )
-            counted = closed.groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("orders")).where(
-                F.col("orders") >= min_orders
-            )
-            out = out.unionByName(
-                counted.select(F.array("a", "b", "c").alias("items"), F.lit(3).alias("size"), "orders")
-            )
-    return out.select("items", F.col("size").cast("int").alias("size"), F.col("orders").cast("bigint").alias("orders"))
+    levels = frequent_sets(basket_items(silver_orders(spark, root)), min_orders, max_size)
+    return reduce(DataFrame.unionByName, [
+        sets.select(F.array(*"abc"[:size]).alias("items"), F.lit(size).alias("size"), F.col("orders").cast("bigint").alias("orders"))
+        for size, sets in enumerate(levels, 1)])
 
 
 _ITEMS = f"""(SELECT DISTINCT order_id, product_id FROM (SELECT DISTINCT {int_sql('order_id')} AS order_id,

@@ -140,23 +140,30 @@ def test_orders_stream_stops_on_unparseable_date(spark, work):
         query.awaitTermination()
 
 
-def test_risk_model_ranks_held_out_days(spark, data_dir):
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
+def test_risk_scores_match_the_true_rate_on_held_out_days(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
-    features = models.risk_features(
-        silver_orders(spark, folder), feed.listings(feed_replies(spark, folder))
-    ).persist()
-    last = features.agg(F.max("day")).first()[0]
+    lines, listed = silver_orders(spark, folder), feed.listings(feed_replies(spark, folder))
+    known = models.known_products(spark, folder)
+    first, last = lines.agg(F.min("order_date"), F.max("order_date")).first()
     cut = last - dt.timedelta(days=60)
-    fitted = models.fit_risk_model(features.where(F.col("day") < F.lit(cut)))
-    held_out = features.where((F.col("day") >= F.lit(cut)) & (F.col("day") < F.lit(last))).select(
-        "label", models.risk_score(fitted).alias("score")
-    )
-    assert held_out.where(F.col("label") == 1.0).count() > 100
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(held_out)
-    assert auc > 0.7
-    features.unpersist()
+    past = models.product_days(known, first, cut - dt.timedelta(days=1), 300_000)
+    fitted = models.fit_risk_model(models.risk_features(lines, listed, past))
+    # Every known product on every later day, whatever happened on it.
+    held_out = models.risk_features(lines, listed, models.product_days(known, cut, last - dt.timedelta(days=1)))
+    n, rate, mean = held_out.agg(F.count("*"), F.avg("label"), F.avg(models.risk_score(fitted))).first()
+    assert n == known.count() * 60
+    assert 0 < rate and 0.5 * rate < mean < 2 * rate
+
+
+def test_risk_features_of_quiet_and_busy_days(spark):
+    day = dt.date(2022, 1, 10)
+    lines = spark.createDataFrame([(1, day, 3), (1, day, None), (1, day - dt.timedelta(days=6), 2), (1, day - dt.timedelta(days=7), 9)],
+                                  "product_id int, order_date date, quantity int")
+    listed = spark.createDataFrame([(1, day + dt.timedelta(days=1)), (1, day - dt.timedelta(days=27))], "product_id int, day date")
+    keys = spark.createDataFrame([(1, day), (2, day)], "product_id int, day date")
+    rows = {r["product_id"]: tuple(r)[2:] for r in models.risk_features(lines, listed, keys).collect()}
+    # lines and units of a day and a week, listings of a day, a week and four weeks, the label
+    assert rows == {1: (2, 3, 3, 5, 0, 0, 1, 1), 2: (0,) * 8}
 
 
 def test_segment_assignment_is_the_nearest_centre(spark, sf01):

@@ -2,7 +2,7 @@
 
 Features come from grouped aggregates and per-product (or per-client)
 windows over daily rows, so their cost grows with the number of active
-(product, day) pairs, never with products times days. Models are Spark ML
+(product, day) pairs and a bounded number of training rows. Models are Spark ML
 estimators, which train over the partitioned feature table.
 """
 
@@ -23,6 +23,8 @@ from tillroll.plans import specs
 from tillroll.plans.tables import feed_replies, silver, silver_orders
 
 RISK_FEATURES = ("lines_1d", "units_1d", "lines_7d", "units_7d", "listed_1d", "listed_7d", "listed_28d")
+# Product-days that the risk model is fitted on, about, at most.
+TRAINING_ROWS = 1_000_000
 SEGMENT_FEATURES = ("orders", "basket_size", "recency_days", "store_count", "top_store_share")
 SEGMENTS = 4
 SEED = 7
@@ -32,46 +34,39 @@ def _day_number(c: str) -> F.Column:
     return F.datediff(F.col(c), F.lit("1970-01-01"))
 
 
-def risk_features(lines: DataFrame, listed: DataFrame, extra_keys: DataFrame | None = None) -> DataFrame:
-    """Per active (product_id, day): recent order and listing activity and tomorrow's label.
+def risk_features(lines: DataFrame, listed: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each (product_id, day) of ``keys``: recent order and listing activity and tomorrow's label.
 
-    A row exists for every product and day with an order line or a listing,
-    for the day before each listing (so every positive label has a row), and
-    for each (product_id, day) in ``extra_keys``, such as every product on
-    the day to score.
+    Days without any activity count as zeros, so ``keys`` may hold any day.
     """
-    daily = (
-        lines.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
-        .groupBy("product_id", F.col("order_date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("lines_1d"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units_1d"))
-    )
-    marks = listed.select("product_id", "day", F.lit(1).alias("listed_1d"))
-    eves = listed.select("product_id", F.date_sub("day", 1).alias("day"))
-    keys = daily.select("product_id", "day").unionByName(marks.select("product_id", "day")).unionByName(eves)
-    if extra_keys is not None:
-        keys = keys.unionByName(extra_keys.select("product_id", "day"))
-    keys = keys.distinct()
-    rows = (
-        keys.join(daily, ["product_id", "day"], "left")
-        .join(marks, ["product_id", "day"], "left")
-        .fillna(0, ["lines_1d", "units_1d", "listed_1d"])
-        .withColumn("n", _day_number("day"))
-    )
+    none = F.lit(0).cast("bigint")
+    ordered = lines.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "product_id", F.col("order_date").alias("day"), F.lit(1).alias("line"), F.coalesce("quantity", none).alias("units"),
+        none.alias("listed"), none.alias("wanted"))
+    marks = listed.select("product_id", "day", none.alias("line"), none.alias("units"), F.lit(1).alias("listed"), none.alias("wanted"))
+    asked = keys.select("product_id", "day", none.alias("line"), none.alias("units"), none.alias("listed"), F.lit(1).alias("wanted"))
+    daily = ordered.unionByName(marks).unionByName(asked).groupBy("product_id", "day").agg(
+        F.sum("line").alias("lines_1d"), F.sum("units").alias("units_1d"), F.max("listed").alias("listed_1d"),
+        F.max("wanted").alias("wanted")).withColumn("n", _day_number("day"))
     w = Window.partitionBy("product_id").orderBy("n")
+    sums = {f"{c}_{n}d": F.sum(f"{c}_1d").over(w.rangeBetween(1 - n, 0))
+            for c, n in (("lines", 7), ("units", 7), ("listed", 7), ("listed", 28))}
+    label = F.coalesce(F.max("listed_1d").over(w.rangeBetween(1, 1)), F.lit(0))
+    return daily.withColumns(sums | {"label": label}).where("wanted = 1").select(
+        "product_id", "day", *[F.col(c).cast("double").alias(c) for c in (*RISK_FEATURES, "label")])
 
-    def past(days: int):
-        return w.rangeBetween(-(days - 1), 0)
 
-    tomorrow = marks.select("product_id", F.date_sub("day", 1).alias("day"), F.lit(1.0).alias("label"))
-    return (
-        rows.withColumn("lines_7d", F.sum("lines_1d").over(past(7)))
-        .withColumn("units_7d", F.sum("units_1d").over(past(7)))
-        .withColumn("listed_7d", F.sum("listed_1d").over(past(7)))
-        .withColumn("listed_28d", F.sum("listed_1d").over(past(28)))
-        .join(tomorrow, ["product_id", "day"], "left")
-        .fillna(0.0, ["label"])
-        .select("product_id", "day", *[F.col(c).cast("double").alias(c) for c in RISK_FEATURES], "label")
-    )
+def product_days(products: DataFrame, first: dt.date, last: dt.date, most: int | None = None) -> DataFrame:
+    """Every product on every day from ``first`` to ``last``, or about ``most`` of these rows, chosen by a hash.
+
+    The choice knows nothing of what happened on a day.
+    """
+    days = F.sequence(F.lit(first), F.lit(last))
+    out = products.select("product_id", F.explode(days).alias("day"))
+    rows = products.count() * ((last - first).days + 1) if most else 0
+    if most and rows > most:
+        out = out.where(F.pmod(F.xxhash64("product_id", "day"), F.lit(1 << 40)) < int(most / rows * (1 << 40)))
+    return out
 
 
 def fit_risk_model(features: DataFrame):
@@ -101,34 +96,39 @@ def risk_score(fitted) -> F.Column:
 def out_of_stock_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Risk that each product is listed out of stock on the day after the data ends.
 
-    Trains on every active product-day before the last day (label: listed the
-    next day) and scores every known product (the catalogue and any product
-    ordered or listed) on the last day, its recent activity counted over the
-    windows before it. Returns (product_id, score_date, risk).
+    Trains on product-days before the last day, with or without activity
+    (label: listed the next day): all of them, or ``TRAINING_ROWS`` chosen by a
+    hash. Scores every known product (the catalogue and any product ordered or
+    listed) on the last day. Returns (product_id, score_date, risk).
     """
     lines = silver_orders(spark, root)
     listed = feed.listings(feed_replies(spark, root))
-    last_day = (
+    first_day, last_day = (
         lines.select(F.col("order_date").alias("day"))
         .unionByName(listed.select("day"))
-        .agg(F.max("day"))
-        .first()[0]
+        .agg(F.min("day"), F.max("day"))
+        .first()
     )
-    known = (
+    known = known_products(spark, root)
+    past = product_days(known, first_day, last_day - dt.timedelta(days=1), TRAINING_ROWS)
+    training = risk_features(lines, listed, past).persist()
+    fitted = fit_risk_model(training)
+    training.unpersist()
+    recent = F.date_sub(F.lit(last_day), 28)
+    features = risk_features(
+        lines.where(F.col("order_date") > recent), listed.where(F.col("day") > recent), product_days(known, last_day, last_day))
+    return features.select("product_id", F.date_add("day", 1).alias("score_date"), risk_score(fitted).alias("risk"))
+
+
+def known_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the catalogue's products and of any product ordered or listed."""
+    return (
         silver(spark, root, specs.PRODUCTS).select("product_id")
-        .unionByName(lines.select("product_id"))
-        .unionByName(listed.select("product_id"))
+        .unionByName(silver_orders(spark, root).select("product_id"))
+        .unionByName(feed.listings(feed_replies(spark, root)).select("product_id"))
         .where(F.col("product_id").isNotNull())
         .distinct()
     )
-    scoring_day = known.select("product_id", F.lit(last_day).alias("day"))
-    features = risk_features(lines, listed, scoring_day).persist()
-    fitted = fit_risk_model(features.where(F.col("day") < F.lit(last_day)))
-    return features.where(F.col("day") == F.lit(last_day)).select(
-        "product_id",
-        F.date_add("day", 1).alias("score_date"),
-        risk_score(fitted).alias("risk"),
-    )
 
 
 def demand_forecast(lines: DataFrame, as_of: dt.date, horizon: int = 7, half_life: float = 28.0,

@@ -67,6 +67,34 @@ def test_itemset_laws(spark, sf01):
                 assert sub in sets and sets[sub] >= n
 
 
+def test_sets_in_baskets_of_very_different_size_match_brute_force(spark):
+    import random
+    from itertools import combinations
+
+    draw = random.Random(5)
+    # Two baskets of thousands of products, each of which many small baskets hold too.
+    large = [set(range(3000)), set(range(1000, 4000))]
+    small = [range(p, p + 4) for p in range(0, 4000, 2)] + [draw.sample(range(990, 1010), 4) for _ in range(60)]
+    items = spark.createDataFrame(
+        [(o, p) for o, ps in enumerate([*large, *small]) for p in ps], "order_id int, product_id int")
+    for least in (3, 6):
+        for size, level in enumerate(baskets.frequent_sets(items, least, 3), 1):
+            # A set that no small basket holds has two orders at most.
+            counts = Counter(s for ps in small for s in combinations(sorted(ps), size))
+            counts = {s: n + sum(set(s) <= ps for ps in large) for s, n in counts.items()}
+            assert {tuple(r)[:size]: r["orders"] for r in level.collect()} == {s: n for s, n in counts.items() if n >= least}
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf01):
+    name = "spark.sql.files.maxPartitionBytes"
+    before, seen = spark.conf.get(name), []
+    for size in ("128m", "64k"):
+        spark.conf.set(name, size)
+        seen.append(sorted(map(tuple, sampled_invalid_rate(spark, sf01).collect())))
+    spark.conf.set(name, before)
+    assert seen[0] == seen[1]
+
+
 def test_distinct_client_estimates_within_bounds(spark, sf01):
     exact = {r["store_id"]: r["n"] for r in silver_orders(spark, sf01).groupBy("store_id").agg(
         F.count_distinct("client_id").alias("n")).collect()}

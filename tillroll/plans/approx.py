@@ -1,14 +1,14 @@
 """Approximate reports: sketches where an exact answer would need a heavy shuffle.
 
 ``approx_count_distinct`` keeps one HyperLogLog++ sketch per group instead
-of shuffling every (group, value) pair; ``percentile_approx`` keeps one
-quantile summary per group. Both merge map-side, so their shuffle carries
-one small sketch per group and partition.
+of shuffling every (group, value) pair; sketches merge map-side, so the shuffle
+carries one small sketch per group and partition. Quantities take few values,
+so their quantiles come from counts per value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.typing import lenient_int
@@ -18,8 +18,6 @@ from tillroll.plans.tables import raw, silver_orders
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile summary: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
 
 
@@ -35,17 +33,23 @@ def approx_distinct_clients_per_store(spark: SparkSession, root: str) -> DataFra
 
 
 def approx_quantity_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate p50, p90 and p99 of quantity per line in each department."""
-    lines = silver_orders(spark, root).where(F.col("quantity").isNotNull()).select("product_id", "quantity")
+    """The p50, p90 and p99 of quantity per line in each department.
+
+    Lines are counted per product and quantity before the departments join, so
+    a product sold often is no hot key. A quantile is the smallest quantity
+    that its share of the lines does not exceed.
+    """
+    lines = silver_orders(spark, root).where(F.col("quantity").isNotNull())
+    counts = lines.groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("lines"))
     departments = product_lookup(spark, root).select("product_id", "department_id")
-    joined = lines.join(departments, "product_id", "left")
-    q = F.percentile_approx("quantity", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return joined.groupBy("department_id").agg(q.alias("q")).select(
-        "department_id",
-        F.col("q")[0].cast("int").alias("p50"),
-        F.col("q")[1].cast("int").alias("p90"),
-        F.col("q")[2].cast("int").alias("p99"),
-    )
+    counts = counts.join(departments, "product_id", "left").groupBy("department_id", "quantity").agg(
+        F.sum("lines").alias("lines"))
+    department = Window.partitionBy("department_id")
+    ranked = counts.select(
+        "department_id", "quantity", F.sum("lines").over(department).alias("total"),
+        F.sum("lines").over(department.orderBy("quantity")).alias("up_to"))
+    return ranked.groupBy("department_id").agg(*[
+        F.min(F.when(F.col("up_to") * 100 >= F.col("total") * p, F.col("quantity"))).alias(f"p{p}") for p in (50, 90, 99)])
 
 
 def approx_heavy_products(spark: SparkSession, root: str, share: float = HEAVY_SHARE) -> DataFrame:

@@ -173,12 +173,14 @@ SAMPLED_TABLES = (specs.ORDERS, specs.CLIENTS, specs.PRODUCTS, specs.STORES)
 def sampled_invalid_rate(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Share of rows with invalid keys per table, estimated from a Bernoulli sample.
 
-    Each row enters the sample independently with probability ``fraction``;
-    the same seed over the same input gives the same sample.
+    Each row enters the sample with probability ``fraction``, by a hash of the
+    seed and its place in its file, so the same seed gives the same sample
+    however the files are split into tasks.
     """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     parts = []
     for spec in SAMPLED_TABLES:
-        sample = raw(spark, root, spec).sample(withReplacement=False, fraction=fraction, seed=seed)
+        sample = raw(spark, root, spec).where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
         parts.append(sample.agg(
             F.lit(spec.name).alias("table_name"),
             F.count(F.lit(1)).alias("sampled_rows"),

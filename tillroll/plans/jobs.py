@@ -196,10 +196,11 @@ def refresh_table(spark: SparkSession, spec: TableSpec, layout: BronzeLayout, wa
     """Refresh one warehouse table from the day's raw snapshot.
 
     A single pass over the raw file stages the refined table while two
-    observations count rows in, invalid keys and dates failing the rule
-    (before deduplication) and rows out (after it). Only if no date failed
-    is the staged table published; otherwise it is discarded and the old
-    table stays.
+    observations count rows in, invalid keys and dates failing the rule, and
+    rows out. Where rows are deduplicated, each distinct row carries its
+    counts through the shuffle and they are added up behind it, so a map
+    stage that runs again is not counted twice. Only if no date failed is the
+    staged table published; otherwise it is discarded and the old table stays.
     """
     if spec.optional:
         raw, present = layout.read_feed(spark, run_date)
@@ -209,8 +210,13 @@ def refresh_table(spark: SparkSession, spec: TableSpec, layout: BronzeLayout, wa
         raw = layout.read_snapshot(spark, spec.name, run_date)
     audit_obs = Observation(f"audit_{spec.name}")
     out_obs = Observation(f"out_{spec.name}")
-    typed = type_table(spec, raw, date_mode="null").observe(audit_obs, *typed_audit_columns(spec))
-    refined = distinct_on(typed, spec.distinct_on) if spec.distinct_on else typed
+    refined, audit = type_table(spec, raw, date_mode="null"), typed_audit_columns(spec)
+    if spec.distinct_on:
+        refined = refined.groupBy(*spec.distinct_on).agg(*audit)
+        audit = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in refined.columns[len(spec.distinct_on):]]
+    refined = refined.observe(audit_obs, *audit)
+    if spec.distinct_on:
+        refined = refined.select(*spec.distinct_on)
     staged = warehouse.stage(spark, spec.name, refined.observe(out_obs, F.count(F.lit(1)).alias("rows_out")))
     metrics = audit_obs.get
     bad_dates = int(metrics["bad_dates"])
@@ -268,15 +274,19 @@ def bronze_to_silver(spark: SparkSession, layout: BronzeLayout, warehouse, run_d
 
 
 def daily_refresh(spark: SparkSession, source, fetcher, layout: BronzeLayout, warehouse,
-                  run_date: dt.date, parallel: int = TABLES_AT_ONCE) -> DataFrame:
+                  run_date: dt.date, parallel: int = TABLES_AT_ONCE, num_partitions: int | None = None,
+                  tables: tuple[TableSpec, ...] = specs.DATABASE_TABLES) -> DataFrame:
     """Snapshot sources, land the feed, then refresh the warehouse, all for ``run_date``.
 
+    ``num_partitions`` splits the reads of the source tables. ``tables`` are the
+    specs of the source tables; where the database names them otherwise, pass
+    specs with another ``source``.
     Returns (table_name, bronze_rows, invalid_rows, silver_rows) per
     warehouse table; raises at the end naming every failed table.
     """
     bronze_rows, failures = attempt_tables(
-        "daily_refresh", specs.DATABASE_TABLES,
-        lambda spec: layout.land_table(spark, source.table(spark, spec.source), run_date, spec.name),
+        "daily_refresh", tables,
+        lambda spec: layout.land_table(spark, source.table(spark, spec.source, num_partitions), run_date, spec.name),
         parallel=parallel,
     )
     try:

@@ -1,12 +1,18 @@
-"""The command line runs reports and the daily refresh with the caller's session."""
+"""The command line runs reports and the daily jobs with the caller's session."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
-from tillroll.cli import main, reports
-from tillroll.plans import sales
-from tillroll.sinks.warehouse import PathWarehouse
+import pytest
+
+from tillroll.cli import arguments, main, reports, source_of, source_tables, warehouse_of
+from tillroll.plans import jobs, sales, specs
+from tillroll.sinks.warehouse import JdbcWarehouse, PathWarehouse
+from tillroll.sources.bronze import BronzeLayout
+from tillroll.sources.database import JdbcDatabase, ParquetExport
+from tillroll.sources.feed_api import RecordedFeed
 
 
 def test_report_writes_the_plan(spark, sf01, work):
@@ -27,3 +33,48 @@ def test_daily_refresh_from_the_command_line(spark, data_dir, work):
     warehouse = PathWarehouse(f"{work}/silver")
     assert warehouse.read(spark, "orders").count() > 0
     assert warehouse.read(spark, "out_of_stock").count() == 0
+
+
+def test_one_table_through_single_jobs(spark, data_dir, work):
+    day = ["--run-date", "2022-06-01", "--bronze", f"{work}/bronze"]
+    assert main(["database-to-bronze", *day, "--export", f"{data_dir}/sf0.001", "--table", "aisles"]) == 0
+    assert main(["bronze-to-silver", *day, "--warehouse", f"{work}/silver", "--table", "aisles"]) == 0
+    warehouse = PathWarehouse(f"{work}/silver")
+    assert warehouse.read(spark, "aisles").count() == spark.read.parquet(f"{data_dir}/sf0.001/aisles.parquet").count()
+    assert not warehouse.exists(spark, "orders")
+
+
+def test_database_options(tmp_path):
+    # A password made up for the test.
+    (tmp_path / "password").write_text("not-a-secret\n")
+    args = arguments().parse_args([
+        "daily-refresh", "--run-date", "2022-06-01", "--bronze", "/bronze", "--feed-log", "/log",
+        "--jdbc-url", "jdbc:postgresql://db/shop", "--jdbc-user", "etl", "--jdbc-password-file", str(tmp_path / "password"),
+        "--partitions", "64", "--split", "orders_2022:order_id:1:900", "--source-table", "orders=orders_2022",
+        "--warehouse", "jdbc:postgresql://dwh/shop", "--warehouse-user", "etl"])
+    login = {"user": "etl", "password": "not-a-secret"}
+    assert source_of(args) == JdbcDatabase("jdbc:postgresql://db/shop", login, partition_columns={"orders_2022": ("order_id", 1, 900)})
+    assert warehouse_of(args) == JdbcWarehouse("jdbc:postgresql://dwh/shop", {"user": "etl"})
+    assert args.partitions == 64
+    assert [t.source for t in source_tables(args)][:2] == ["orders_2022", "shop_clients"]
+    args.source_table = [("order", "orders_2022")]
+    with pytest.raises(SystemExit):
+        source_tables(args)
+
+
+class AskedSource(ParquetExport):
+    """Parquet exports that note how each table was asked for."""
+
+    asked: dict[str, int | None] = {}
+
+    def table(self, spark, name, num_partitions=None):
+        self.asked[name] = num_partitions
+        return super().table(spark, name)
+
+
+def test_every_source_table_is_read_in_parallel(spark, data_dir, work):
+    export = f"{data_dir}/sf0.001"
+    feed = RecordedFeed(spark.read.parquet(f"{export}/feed_responses.parquet"))
+    jobs.daily_refresh(spark, AskedSource(export), feed, BronzeLayout(f"{work}/bronze", "shop"),
+                       PathWarehouse(f"{work}/silver"), dt.date(2022, 6, 1), num_partitions=12)
+    assert AskedSource.asked == {spec.source: 12 for spec in specs.DATABASE_TABLES}

@@ -50,12 +50,13 @@ def type_table(spec: TableSpec, raw: DataFrame, date_mode: str = "strict") -> Da
     if date_mode not in ("strict", "null"):
         raise ValueError("date_mode must be 'strict' or 'null'")
     exprs: dict[str, Column] = {}
+    kinds = dict(raw.dtypes)
     for name in raw.columns:
         if name in spec.int_columns:
             exprs[name] = lenient_int(name)
         elif name in spec.date_columns:
             exprs[name] = strict_date(name, name) if date_mode == "strict" else parse_date(name)
-        else:
+        elif kinds[name] == "string":
             exprs[name] = F.nullif(F.col(name), F.lit(""))
     missing = set(spec.int_columns) | set(spec.date_columns)
     missing -= set(raw.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.typing import date_rule_ok, is_null_text, lenient_int, unparseable_int
 from tillroll.operators.dimensions import orphans_by_reference
-from tillroll.operators.refine import any_below_one
+from tillroll.operators.refine import any_below_one, type_table
 from tillroll.plans import specs
 from tillroll.plans.sql import below_one_sql, date_sql, int_sql
 from tillroll.plans.tables import raw, silver, silver_orders
@@ -99,28 +99,22 @@ def unparseable_key_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantined
 
 
-def _one_row(metrics: dict[str, DataFrame]) -> DataFrame:
-    """Fold several one-value frames into one row without a cross join."""
-    parts = [df.select(F.lit(name).alias("metric"), F.col("value").cast("bigint").alias("value"))
-             for name, df in metrics.items()]
-    stacked = reduce(DataFrame.unionByName, parts)
-    return stacked.agg(*[F.max(F.when(F.col("metric") == name, F.col("value"))).alias(name) for name in metrics])
-
-
 def order_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
-    """How much of the raw order table repeats exactly, after typing, or by line key."""
+    """How much of the raw order table repeats exactly, after typing, or by line key.
+
+    The table is read once: distinct raw rows, typed lines and line keys are
+    each counted from the ones before, which carry their counts along.
+    """
     orders_raw = raw(spark, root, specs.ORDERS)
-    exact = orders_raw.groupBy(*orders_raw.columns).agg(F.count(F.lit(1)).alias("n"))
-    exact_stats = exact.agg(F.sum("n").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_raw_rows"))
-    keys = silver_orders(spark, root).groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    key_stats = keys.agg(F.sum("n").alias("typed"), F.count(F.lit(1)).alias("line_keys"))
-    wide = _one_row({
-        "raw_rows": exact_stats.select(F.col("raw_rows").alias("value")),
-        "distinct_raw_rows": exact_stats.select(F.col("distinct_raw_rows").alias("value")),
-        "distinct_typed_lines": key_stats.select(F.col("typed").alias("value")),
-        "distinct_line_keys": key_stats.select(F.col("line_keys").alias("value")),
-    })
-    return wide.select(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in wide.columns])
+    exact = orders_raw.groupBy(*orders_raw.columns).agg(F.count(F.lit(1)).alias("raw_rows"))
+    lines = type_table(specs.ORDERS, exact).groupBy(*specs.ORDERS.distinct_on).agg(
+        F.sum("raw_rows").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_raw_rows"))
+    keys = lines.groupBy("order_id", "product_id").agg(
+        F.sum("raw_rows").alias("raw_rows"), F.sum("distinct_raw_rows").alias("distinct_raw_rows"),
+        F.count(F.lit(1)).alias("distinct_typed_lines"))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+    return keys.agg(total("raw_rows"), total("distinct_raw_rows"), total("distinct_typed_lines"),
+                    F.count(F.lit(1)).alias("distinct_line_keys"))
 
 
 def conflicting_order_lines(spark: SparkSession, root: str) -> DataFrame:

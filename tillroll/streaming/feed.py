@@ -9,7 +9,8 @@ replaced (staged, then swapped) and their product listings rewritten.
 Two Parquet tables carry the stream's state besides Spark's checkpoint:
 
 ``decisions``  one row per (batch, request_date) that changed, with the
-               winning reply's stamp and records; partitioned by batch id.
+               winning reply's stamp and records; partitioned by request date
+               and batch id, so a batch reads only its own days.
 ``listings``   one row per (day, typed product) listed in the day's
                current file; partitioned by day and replaced day by day.
 
@@ -36,11 +37,15 @@ DECISIONS = (
 )
 
 
-def _current_winners(spark: SparkSession, decisions: str, batch_id: int) -> DataFrame | None:
+def _decided(spark: SparkSession, decisions: str) -> DataFrame | None:
     if not FileSystem(spark).exists(decisions):
         return None
-    earlier = spark.read.schema(DECISIONS).parquet(decisions).where(F.col(BATCH) < batch_id)
-    return earlier.groupBy("request_date").agg(
+    return spark.read.schema(DECISIONS).parquet(decisions)
+
+
+def _winners(replies: DataFrame) -> DataFrame:
+    """The latest records reply of every request date."""
+    return replies.groupBy("request_date").agg(
         F.max_by(F.struct("fetched_at", "response_id", "records"), F.struct("fetched_at", "response_id")).alias("w")
     ).select("request_date", "w.fetched_at", "w.response_id", "w.records")
 
@@ -53,19 +58,16 @@ def start_feed_to_bronze(reply_stream: DataFrame, layout: BronzeLayout, state_ro
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decided = feed.with_outcome(batch).where(F.col("outcome") == feed.RECORDS)
-        candidates = decided.groupBy("request_date").agg(
-            F.max_by(F.struct("fetched_at", "response_id", "records"), F.struct("fetched_at", "response_id")).alias("w")
-        ).select("request_date", "w.fetched_at", "w.response_id", "w.records")
-        current = _current_winners(spark, decisions, batch_id)
-        if current is not None:
-            old = current.select(
-                "request_date", F.col("fetched_at").alias("old_at"), F.col("response_id").alias("old_id")
-            )
+        candidates = _winners(feed.with_outcome(batch).where(F.col("outcome") == feed.RECORDS))
+        earlier = _decided(spark, decisions)
+        if earlier is not None:
+            # Only the stamps of the batch's own days are read, not their records.
+            days = [r[0] for r in batch.select("request_date").distinct().collect()]
+            old = earlier.where(F.col("request_date").isin(days) & (F.col(BATCH) < batch_id)).groupBy("request_date").agg(
+                F.max(F.struct("fetched_at", "response_id")).alias("old"))
             candidates = candidates.join(old, "request_date", "left").where(
-                F.col("old_at").isNull()
-                | (F.struct("fetched_at", "response_id") > F.struct("old_at", "old_id"))
-            ).drop("old_at", "old_id")
+                F.col("old").isNull() | (F.struct("fetched_at", "response_id") > F.col("old"))
+            ).drop("old")
         changed = candidates.persist()
         rows = changed.select("request_date", F.posexplode("records").alias("pos", "r")).select(
             "request_date",
@@ -92,7 +94,7 @@ def start_feed_to_bronze(reply_stream: DataFrame, layout: BronzeLayout, state_ro
             changed.withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy("request_date", BATCH)
             .parquet(decisions)
         )
         changed.unpersist()
@@ -105,11 +107,10 @@ def start_feed_to_bronze(reply_stream: DataFrame, layout: BronzeLayout, state_ro
 
 def read_final_files(spark: SparkSession, state_root: str) -> DataFrame:
     """(request_date, position, product_id, date) of every date's current file."""
-    decisions = f"{state_root.rstrip('/')}/decisions"
-    if not FileSystem(spark).exists(decisions):
+    decided = _decided(spark, f"{state_root.rstrip('/')}/decisions")
+    if decided is None:
         return spark.createDataFrame([], "request_date date, position int, product_id string, date string")
-    current = _current_winners(spark, decisions, 1 << 62)
-    return current.select("request_date", F.posexplode("records").alias("pos", "r")).select(
+    return _winners(decided).select("request_date", F.posexplode("records").alias("pos", "r")).select(
         "request_date",
         (F.col("pos") + 1).cast("int").alias("position"),
         F.col("r.product_id").alias("product_id"),

@@ -221,6 +221,15 @@ def test_language_model_is_a_distribution(docs, nothing):
     assert language_model.score(docs, language_model.train(nothing)).where("isnan(score)").isEmpty()
 
 
+def test_a_pair_seen_once_scores_above_one_never_seen(spark):
+    # Texts made up for the test; the four second words are equally common.
+    seen = ["red apple", "red pear", "green plum", "green grape"]
+    model = language_model.train(spark.createDataFrame([(t,) for t in seen], "text string"))
+    scored = language_model.score(spark.createDataFrame([(t,) for t in ["red apple", "red plum"]], "text string"), model)
+    score = {r.text: r.score for r in scored.collect()}
+    assert score["red apple"] > score["red plum"] + 0.1
+
+
 def test_quality_model_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))

@@ -3,11 +3,9 @@
 The model is an interpolated bigram model with modified Kneser-Ney discounts.
 Tasks count their own texts' words and pairs of words, sorted by hash; the
 counts go to blocks by hash and are merged there. Each block ends as one file
-of sorted hashes and their counts in the shared folder. Scoring tasks map these
-files into memory, so what they hold does not grow with the model.
-
-Pairs that occur once count towards all discounts and totals but are not
-stored; their weight goes to the second words' own probabilities.
+of sorted hashes and their counts in the shared folder, for words and for pairs.
+Scoring tasks map these files into memory, so what they hold does not grow with
+the model.
 """
 
 from __future__ import annotations
@@ -59,6 +57,12 @@ def block_of(h: np.ndarray, blocks: int) -> np.ndarray:
     return ((h >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
 
 
+def pair_block(before: np.ndarray, token: np.ndarray, blocks: int) -> np.ndarray:
+    """The pairs of one first word go to several blocks, the more the more blocks there are."""
+    spread = (token >> np.uint64(40)).astype(np.int64) % -(-blocks // 32)
+    return (block_of(before, blocks) + 32 * spread) % blocks
+
+
 def summed(key: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys, ascending, and the sums of their counts."""
     if len(key) == 0:
@@ -106,9 +110,7 @@ def _count(blocks: int):
         first = np.flatnonzero(new)
         n = np.diff(np.append(first, len(token))).astype(np.uint32)
         token, before = token[first], before[first]
-        # The pairs of one first word go to several blocks, the more the more blocks there are.
-        spread = (token >> np.uint64(40)).astype(np.int64) % -(-blocks // 32)
-        block = (block_of(before, blocks) + 32 * spread) % blocks
+        block = pair_block(before, token, blocks)
         order = np.argsort(block, kind="stable")
         cuts = np.searchsorted(block[order], np.arange(blocks + 1))
         for k in np.flatnonzero(np.diff(cuts)):
@@ -132,7 +134,7 @@ def _count(blocks: int):
 
 
 def _merge_pairs(blocks: int):
-    """Merges a block's words and pairs: pairs to store, their totals, and what each word of them adds to its own row."""
+    """Merges a block's words and pairs: the table of its pairs, their totals, and what each word of them adds to its own row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, words, before, token, count = 0, [], [], [], []
@@ -162,24 +164,21 @@ def _merge_pairs(blocks: int):
         for k in np.flatnonzero(np.diff(cuts)):
             yield _row(k, "first", _five(word[cuts[k] : cuts[k + 1]]), np.stack(own)[:, cuts[k] : cuts[k + 1]].astype(np.uint32).tobytes())
         yield from _send_words("second", *summed(token, np.ones(len(token), np.int64)), blocks, _five)
-        often = count > 1
-        yield from _send_words("often", *summed(pair_hash(before[often], token[often]), count[often]), blocks, np.ndarray.tobytes)
+        yield _row(block, "pair_table", b"".join(x.astype(kind).tobytes() for x, (_, kind) in zip(summed(pair_hash(before, token), count), PAIR)))
 
     return run
 
 
 def _merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The final tables of a block of hashes, with totals."""
-    block, got = 0, {"words": [], "first": [], "second": [], "often": []}
+    """The final table of a block of words, with totals."""
+    block, got = 0, {"words": [], "first": [], "second": []}
     for batch in batches:
         for row in range(batch.num_rows):
             kind, block = batch.column("kind")[row].as_py(), batch.column("block")[row].as_py()
             a, b = batch.column("a")[row].as_py(), np.frombuffer(batch.column("b")[row].as_py(), np.uint32)
-            hashes = np.frombuffer(a, np.uint64) if kind in ("words", "often") else _from_five(a)
+            hashes = np.frombuffer(a, np.uint64) if kind == "words" else _from_five(a)
             got[kind].append((hashes, b.astype(np.int64).reshape(-1, len(hashes))))
     merged = {k: summed(np.concatenate([x for x, _ in v]), *np.concatenate([y for _, y in v], axis=1)) for k, v in got.items() if v}
-    if "often" in merged:
-        yield _row(block, "pair_table", b"".join(x.astype(kind).tobytes() for x, (_, kind) in zip(merged["often"], PAIR)))
     # The beginning of a text has pairs of its own but is no word; it takes part as a word of count 0.
     word, count = merged.get("words", (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
     if "first" in merged and ((merged["first"][0] >> _CUT) == BEGIN >> _CUT).any():
@@ -232,31 +231,33 @@ class Model:
             self.opened[name, block] = tuple(out)
         return self.opened[name, block]
 
-    def look_up(self, name: str, keys: np.ndarray) -> np.ndarray:
-        """The other columns of each key, zeros if it has no row."""
-        distinct, inverse = np.unique(keys, return_inverse=True)
+    def look_up(self, name: str, keys: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """The other columns of each key in its block's table, zeros if it has no row."""
+        distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
         out = np.zeros((len(WORD if name == "word_table" else PAIR) - 1, len(distinct)), np.uint32)
-        cuts = np.searchsorted(block_of(distinct, self.blocks), np.arange(self.blocks + 1))
+        order = np.argsort(block[first], kind="stable")
+        cuts = np.searchsorted(block[first][order], np.arange(self.blocks + 1))
         for k in np.flatnonzero(np.diff(cuts)):
-            wanted = distinct[cuts[k] : cuts[k + 1]]
+            own = order[cuts[k] : cuts[k + 1]]
+            wanted = distinct[own]
             if table := self.table(name, k):
                 at = np.minimum(np.searchsorted(table[0], wanted), len(table[0]) - 1)
                 known = np.flatnonzero(table[0][at] == wanted)
                 for column, values in zip(out, table[1:]):
-                    column[cuts[k] + known] = values[at[known]]
+                    column[own[known]] = values[at[known]]
         return out[:, inverse]
 
     def probability(self, token: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count in the corpus, and its probability after the one before it."""
-        every = self.look_up("word_table", np.concatenate([token, before, [END]])).astype(np.float64)
+        every = np.concatenate([token, before, [END]])
+        every = self.look_up("word_table", every, block_of(every, self.blocks)).astype(np.float64)
         count, follows = every[:2, : len(token)]
         total, _, once, twice, more = every[:, len(token) : -1]
         total = np.where(before == BEGIN, every[0, -1], total)
-        pair = self.look_up("pair_table", pair_hash(before, token))[0]
+        pair = self.look_up("pair_table", pair_hash(before, token), pair_block(before, token, self.blocks))[0]
         own = np.maximum(follows - self.word_discounts[np.minimum(follows, 3).astype(int)], 0) / max(self.pairs, 1)
         own += self.spare / (self.distinct + 1)  # the one more is for words never seen
-        # A pair that occurred once is not stored, so all its weight is left to its second word.
-        left = once + self.pair_discounts[2] * twice + self.pair_discounts[3] * more
+        left = self.pair_discounts[1] * once + self.pair_discounts[2] * twice + self.pair_discounts[3] * more
         kept = np.maximum(pair - self.pair_discounts[np.minimum(pair, 3)], 0)
         return count, np.where(total > 0, (kept + left * own) / np.maximum(total, 1), own)
 
@@ -268,16 +269,16 @@ def train(docs: DataFrame) -> Model:
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     to_block = lambda df: df.repartitionById(blocks, F.col("block"))
     counted = stored(to_block(docs.select("text").mapInArrow(_count(blocks), _SENT)).mapInArrow(_merge_pairs(blocks), _SENT))
-    tables = stored(to_block(counted.where("kind <> 'totals'")).mapInArrow(_merge_words, _SENT))
+    tables = stored(to_block(counted.where("kind not in ('totals', 'pair_table')")).mapInArrow(_merge_words, _SENT))
     totals = counted.where("kind = 'totals'").union(tables.where("kind = 'word_totals'")).select("kind", "a", "b").collect()
     total = lambda kind, column, n: sum((np.frombuffer(r[column], np.int64) for r in totals if r["kind"] == kind), np.zeros(n, np.int64))
     files: dict[str, dict[int, str]] = {"word_table": {}, "pair_table": {}}
-    for name, paths in files.items():
+    for (name, paths), rows in zip(files.items(), (tables, counted)):
         folder = shared_folder(spark)
         # One row is one file; the text writer puts its bytes there as they are, and a line feed after them.
-        to_block(tables.where(F.col("kind") == name).select("block", "a")).select(F.col("a").cast("string")).write.text(folder)
+        rows.where(F.col("kind") == name).select("block", F.col("a").cast("string")).write.partitionBy("block").text(folder)
         for (path,) in spark.read.format("binaryFile").load(folder).where("length > 0").select("path").collect():
-            paths[int(os.path.basename(path).split("-")[1])] = _reachable(spark, path)
+            paths[int(os.path.basename(os.path.dirname(path)).split("=")[1])] = _reachable(spark, path)
     (words, distinct), (pairs,) = total("word_totals", "b", 2), total("totals", "b", 1)
     with_count = total("word_totals", "a", 4)
     off = discounts(with_count)

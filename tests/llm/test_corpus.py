@@ -177,6 +177,16 @@ def test_rules_count_as_defined(docs, nothing):
     assert line_rules.clean_lines(row).first().clean_text.startswith("A calm sentence")
 
 
+def test_lines_end_like_sentences(spark):
+    # Texts made up for the test.
+    fragments = "\n".join(f"plain item{k} without end{k}" for k in range(8))
+    sentences = [f"Sentence number {k} has some calm and plain words{end}" for k, end in enumerate([".", "!", "?”", ".) ", "。", "…\r"])]
+    headed = "\n".join(f"Heading {k}\n{line}" for k, line in enumerate(sentences))
+    rows = spark.createDataFrame([(1, fragments), (2, headed)], "doc_id long, text string")
+    got = {r.doc_id: (r.kept, r.clean_text) for r in line_rules.clean_lines(rows).collect()}
+    assert got == {1: (False, ""), 2: (True, "\n".join(sentences))}
+
+
 def test_notices_are_found_with_edits(spark, nothing):
     rows = [(1, "Under the MIT License, under the MIT-license"), (2, "licensed undr the mit licence here"), (3, "apache license, version 2.0"),
             (4, "under the isc license"), (5, None), (6, ""), (7, "xcc by nc"), (8, "CC BY-NC cc by nc")]

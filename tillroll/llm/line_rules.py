@@ -24,6 +24,8 @@ MOST_SYMBOLS = 0.1
 LEAST_CAPITALS = 20
 
 WORD = r"[^ \t-\r]+"
+#: The end of a sentence at a line's end, closing quotes and brackets included.
+SENTENCE_END = r"[.!?…。！？｡؟۔।][\"'”’»“)\]」』）]*\s*$"
 SYMBOLS = r"[#*$%&|<>]"
 #: Separators that menus put between links; a line with three or more is navigation.
 NAVIGATION = r"\s[|»›·•>]\s"
@@ -62,9 +64,12 @@ def repeated_words(words: Column, size: int = REPEAT_WINDOW) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line reads as text: neither symbols, navigation, boilerplate nor capitals throughout."""
+    """Whether a line reads as text: it ends like a sentence and is neither symbols, navigation, boilerplate nor capitals throughout.
+
+    Headings and list entries without a mark at their end fail too.
+    """
     chars = F.length(F.regexp_replace(line, r"\s+", ""))
-    return ~(
+    return line.rlike(SENTENCE_END) & ~(
         (F.regexp_count(line, F.lit(SYMBOLS)) > MOST_SYMBOLS * chars) | (F.regexp_count(line, F.lit(NAVIGATION)) >= 3)
         | line.rlike(BOILERPLATE) | ((chars >= LEAST_CAPITALS) & (line == F.upper(line)) & (line != F.lower(line))))
 

@@ -269,3 +269,14 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert len(lone) > 1 and sum(r.n_turns for r in lone) == 200
     assert chat.perspectives(turns.limit(0)).count() == 0
     assert isinstance(chat.perspectives(turns).schema["masks"].dataType, T.ArrayType)
+
+
+def test_silent_speakers_get_every_part(spark):
+    # Chat turns made up for the test.
+    rows = [(1, k, "cyd" if k == 66 else "ann", f"text {k}") for k in range(70)]
+    got = chat.perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    for speaker in ("ann", "cyd"):
+        own = sorted((r for r in got if r.speaker == speaker), key=lambda r: r.part)
+        assert [r.n_turns for r in own] == [64, 6]
+        assert re.findall(r"text \d+", "".join(r.text for r in own)) == [text for *_, text in rows]
+        assert [r.text[m.start : m.end] for r in own for m in r.masks] == [text for _, _, role, text in rows if role == speaker]

@@ -5,7 +5,8 @@ that speaker as the assistant and all others as users under their names; the
 masks mark the assistant's words, which alone are learned from.
 
 Long dialogues are written in parts of a fixed number of turns, so none has to
-fit into one row or task.
+fit into one row or task. Every speaker gets all parts, also those in which that
+speaker is silent.
 """
 
 from __future__ import annotations
@@ -46,34 +47,38 @@ def render(turns: list[dict], speaker: str) -> tuple[str, list[dict[str, int]]]:
 def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """``conv_id, part, strand, speaker, n_turns, text, masks`` from turns (``conv_id, turn, role, text``).
 
-    A row for each speaker of each part. Turns come in the order of their numbers, equal ones by role and text; a
+    A row for each part and each speaker of the whole conversation. Turns come in the order of their numbers, equal ones by role and text; a
     repeated turn counts once. Parts are ranges of turn numbers. If more turns share a number than a part has, as in
-    rows without a conversation's id, they are dealt to strands by a hash of their text. Null texts are empty, turns
-    without a role have an unnamed speaker, and a part of only such turns gives no row.
+    rows without a conversation's id, they are dealt to strands by a hash of their text. Rows without an id are no one
+    conversation, so their parts have only their own speakers. Null texts are empty, turns without a role have an unnamed
+    speaker, and a conversation of only such turns gives no row.
     """
     turns = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text").distinct()
     crowded = turns.groupBy("conv_id", "turn").count().where(F.col("count") > part_turns).select(
         F.col("conv_id").alias("c"), F.col("turn").alias("t"), F.ceil(F.col("count") / part_turns).alias("strands"))
     turns = turns.join(crowded, F.col("conv_id").eqNullSafe(F.col("c")) & F.col("turn").eqNullSafe(F.col("t")), "left")
-    parts = turns.groupBy(
+    turns = turns.select(
         "conv_id", F.expr(f"turn div {part_turns}").alias("part"),
-        F.coalesce(F.pmod(F.xxhash64("role", "text"), F.col("strands")), F.lit(0)).cast("long").alias("strand"),
-    ).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+        F.coalesce(F.pmod(F.xxhash64("role", "text"), F.col("strands")), F.lit(0)).cast("long").alias("strand"), "turn", "role", "text")
+    parts = turns.groupBy("conv_id", "part", "strand").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    without_id = lambda name: F.when(F.col("conv_id").isNull(), F.col(name))
+    speakers = turns.where("role is not null").select(
+        F.col("conv_id").alias("c"), without_id("part").alias("p"), without_id("strand").alias("s"), F.col("role").alias("speaker")).distinct()
+    sides = parts.join(
+        speakers, F.col("conv_id").eqNullSafe(F.col("c")) & without_id("part").eqNullSafe(F.col("p")) & without_id("strand").eqNullSafe(F.col("s")),
+    ).select("conv_id", "part", "strand", "speaker", "turns")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                turns, rows = row.pop("turns"), []
-                for speaker in sorted({t["role"] for t in turns} - {None}):
-                    text, masks = render(turns, speaker)
-                    rows.append({**row, "speaker": speaker, "n_turns": len(turns), "text": text, "masks": masks})
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows, schema=arrow)
+                turns = row.pop("turns")
+                text, masks = render(turns, row["speaker"])
+                yield pa.RecordBatch.from_pylist([{**row, "n_turns": len(turns), "text": text, "masks": masks}], schema=arrow)
 
     added = T.StructType.fromDDL("speaker string, n_turns long, text string, masks array<struct<start:long,end:long>>")
     schema = T.StructType(parts.schema.fields[:3] + added.fields)
     arrow = to_arrow_schema(schema)
-    return parts.mapInArrow(run, schema)
+    return sides.mapInArrow(run, schema)
 
 
 def chat_examples(spark: SparkSession, sf_dir: str) -> DataFrame:

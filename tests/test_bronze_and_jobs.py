@@ -233,17 +233,69 @@ def test_failed_warehouse_overwrite_keeps_previous_table(spark, work):
     assert [tuple(r) for r in warehouse.read(spark, "products").collect()] == [(4, "jam")]
 
 
-def test_jdbc_publish_swaps_by_renames(spark, monkeypatch):
-    from tillroll.sinks.warehouse import JdbcWarehouse, Staged
+@pytest.fixture()
+def jdbc(monkeypatch):
+    """A warehouse that notes its statements; ``columns`` are those of its made-up tables."""
+    from tillroll.sinks.warehouse import JdbcWarehouse
 
-    issued = []
+    issued, columns = [], {}
     monkeypatch.setattr(JdbcWarehouse, "_execute", lambda self, spark_, statements: issued.append(statements))
-    warehouse = JdbcWarehouse("jdbc:postgresql://warehouse.invalid/shop", {"user": "u"})
+    monkeypatch.setattr(JdbcWarehouse, "_columns", lambda self, spark_, table: columns.get(table, {}))
+    return JdbcWarehouse("jdbc:postgresql://warehouse.invalid/shop", {"user": "u"}), issued, columns
+
+
+def test_jdbc_publish_refills_the_same_table(spark, jdbc):
+    from tillroll.sinks.warehouse import Staged
+
+    warehouse, issued, columns = jdbc
+    columns |= {"orders": {"order_id": "int4", "order_date": "date"}, "orders__staging_1a2b3c4d": {"order_date": "date", "order_id": "int4"}}
+    warehouse.publish(spark, Staged("orders", "orders__staging_1a2b3c4d"))
+    assert issued == [[
+        "TRUNCATE TABLE orders",
+        'INSERT INTO orders ("order_date", "order_id") SELECT "order_date", "order_id" FROM orders__staging_1a2b3c4d',
+        "DROP TABLE orders__staging_1a2b3c4d",
+    ]]
+
+
+def test_jdbc_publish_of_new_tables_and_columns_renames(spark, jdbc):
+    from tillroll.sinks.warehouse import Staged
+
+    warehouse, issued, columns = jdbc
+    columns["orders__staging_1a2b3c4d"] = {"order_id": "int4"}
+    warehouse.publish(spark, Staged("orders", "orders__staging_1a2b3c4d"))
+    columns["orders"] = {"order_id": "text"}
     warehouse.publish(spark, Staged("orders", "orders__staging_1a2b3c4d"))
     warehouse.discard(spark, Staged("orders", "orders__staging_5e6f7a8b"))
-    swap, drop = issued
-    assert swap[0].startswith("ALTER TABLE IF EXISTS orders RENAME TO orders__replaced_")
-    assert swap[1] == "ALTER TABLE orders__staging_1a2b3c4d RENAME TO orders"
+    first, swap, drop = issued
+    assert first == ["ALTER TABLE orders__staging_1a2b3c4d RENAME TO orders"]
+    assert swap[0].startswith("ALTER TABLE orders RENAME TO orders__replaced_")
+    assert swap[1:] == first
     assert drop == ["DROP TABLE IF EXISTS orders__staging_5e6f7a8b"]
     with pytest.raises(ValueError):
         warehouse.publish(spark, Staged("orders; drop table x", "orders__staging_1"))
+
+
+def test_jdbc_staging_that_fails_leaves_no_table(spark, jdbc):
+    warehouse, issued, _ = jdbc
+    with pytest.raises(Exception, match="(?i)driver"):  # no driver for the made-up address is installed
+        warehouse.stage(spark, "orders", spark.range(3))
+    assert len(issued) == 1 and issued[0][0].startswith("DROP TABLE IF EXISTS orders__staging_")
+
+
+def test_key_ranges_have_about_as_many_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tillroll.sources.database import range_ends_query, range_predicates
+
+    # Keys made up for the test: dense at the low end, thin and far apart at the high end, some missing.
+    keys = spark.range(20_000).select(
+        F.when(F.col("id") % 500 == 0, None).otherwise(F.floor(F.pow(F.col("id") / 1000, 6))).alias("order_id"))
+    keys.createOrReplaceTempView("keyed_orders")
+    ends = [r[0] for r in spark.sql(range_ends_query("keyed_orders", "order_id", 16)).collect()]
+    clauses = range_predicates("order_id", ends)
+    sizes = [keys.where(clause).count() for clause in clauses]
+    assert sum(sizes) == 20_000
+    assert max(sizes) <= 2 * 20_000 / len(sizes) and len(sizes) >= 12
+    names = range_predicates("name", ["it's", "a", "b"])
+    assert names == ["name <= 'a' OR name IS NULL", "name > 'a' AND name <= 'b'", "name > 'b'"]
+    assert range_predicates("order_id", []) == range_predicates("order_id", [7]) == ["1 = 1"]

@@ -56,6 +56,10 @@ def test_database_options(tmp_path):
     assert source_of(args) == JdbcDatabase("jdbc:postgresql://db/shop", login, partition_columns={"orders_2022": ("order_id", 1, 900)})
     assert warehouse_of(args) == JdbcWarehouse("jdbc:postgresql://dwh/shop", {"user": "etl"})
     assert args.partitions == 64
+    args.split = [("orders_2022", "order_id")]
+    assert source_of(args).partition_columns == {"orders_2022": "order_id"}
+    assert arguments().parse_args(["database-to-bronze", "--run-date", "2022-06-01", "--bronze", "/b", "--jdbc-url", "jdbc:x",
+                                   "--split", "shop_orders:order_id"]).split == [("shop_orders", "order_id")]
     assert [t.source for t in source_tables(args)][:2] == ["orders_2022", "shop_clients"]
     args.source_table = [("order", "orders_2022")]
     with pytest.raises(SystemExit):

@@ -194,6 +194,13 @@ def test_http_feed_authenticates_once_per_partition(spark):
         else:
             assert r["status"] == 200 and '"auth": "JWT token-1"' in r["body"]
     assert "made-up-secret" not in repr(feed_service)
+    # The same replies through the format alone, a partition for each date; no plan shows the login.
+    source = spark.read.format("out_of_stock_feed").option("dates", "2021-06-02,2021-06-13,2021-06-20").load()
+    reply = {r["request_date"]: (r["status"], r["body"]) for r in replies}
+    assert {r["request_date"]: (r["status"], r["body"]) for r in source.collect()} == {dt.date(2021, 6, d): reply[dt.date(2021, 6, d)] for d in (2, 13, 20)}
+    assert source.rdd.getNumPartitions() == 3
+    assert "made-up-secret" not in source._jdf.queryExecution().toString()
+    assert spark.read.format("out_of_stock_feed").load().count() == 0
 
 
 def test_conflicting_reruns_match_plain_decoding(spark, data_dir):

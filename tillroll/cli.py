@@ -4,7 +4,7 @@
         --bronze hdfs:///shop/bronze --warehouse hdfs:///shop/silver --feed-log /data/feed.parquet
     python -m tillroll database-to-bronze --run-date 2022-06-01 --bronze hdfs:///shop/bronze --table orders \\
         --jdbc-url jdbc:postgresql://db/shop --jdbc-user etl --jdbc-password-file /run/secrets/db \\
-        --partitions 64 --split shop_orders:order_id:1:50000000
+        --partitions 64 --split shop_orders:order_id
     python -m tillroll feed-to-bronze --run-date 2022-06-01 --bronze hdfs:///shop/bronze --feed-log /data/feed.parquet
     python -m tillroll bronze-to-silver --run-date 2022-06-01 --bronze hdfs:///shop/bronze --table orders \\
         --warehouse jdbc:postgresql://dwh/shop --warehouse-user etl --warehouse-password-file /run/secrets/dwh
@@ -98,8 +98,11 @@ def _renamed(text: str) -> tuple[str, str]:
     return table, source
 
 
-def _range(text: str) -> tuple[str, tuple[str, int, int]]:
-    table, column, low, high = text.split(":")
+def _range(text: str) -> tuple[str, str | tuple[str, int, int]]:
+    table, column, *bounds = text.split(":")
+    if not bounds:
+        return table, column
+    low, high = bounds
     return table, (column, int(low), int(high))
 
 
@@ -112,8 +115,9 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--jdbc-driver", help="driver class, if the URL does not tell")
     parser.add_argument("--jdbc-schema", default="public")
     parser.add_argument("--partitions", type=int, help="parallel reads of a source table")
-    parser.add_argument("--split", type=_range, action="append", default=[], metavar="SOURCE:COLUMN:LOW:HIGH",
-                        help="numeric column, with its range, that splits a database table's read; repeatable")
+    parser.add_argument("--split", type=_range, action="append", default=[], metavar="SOURCE:COLUMN[:LOW:HIGH]",
+                        help="key column that splits a database table's read, into ranges of about as many rows each, "
+                             "or of equal width between two bounds; repeatable")
     parser.add_argument("--source-table", type=_renamed, action="append", default=[], metavar="TABLE=SOURCE",
                         help="the database's own name for a table, such as orders=orders_2022; repeatable")
 

@@ -10,13 +10,17 @@ holds a mix of two loads.
     aside and renames the staged one into place.
 ``JdbcWarehouse``
     tables in a relational warehouse; the content is written to a staging
-    table over JDBC in parallel, then swapped in with one transaction of
-    renames run on the driver's JDBC connection.
+    table over JDBC in parallel, then moved into the table in one
+    transaction. The table stays the same object, so its views, grants and
+    indexes go on working.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sinks.files import FileSystem, replace_path, stage_path
 from tillroll.sources.database import check_identifier
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Staged:
@@ -82,12 +88,20 @@ class JdbcWarehouse:
     num_partitions: int = 8
 
     def stage(self, spark: SparkSession, table: str, df: DataFrame) -> Staged:
-        staging = f"{check_identifier(table)}__staging_{uuid.uuid4().hex[:8]}"
+        staged = Staged(table, f"{check_identifier(table)}__staging_{uuid.uuid4().hex[:8]}")
         props = dict(self.properties, batchsize=str(self.batchsize), numPartitions=str(self.num_partitions))
-        df.write.jdbc(self.url, staging, mode="errorifexists", properties=props)
-        return Staged(table, staging)
+        try:
+            df.write.jdbc(self.url, staged.location, mode="errorifexists", properties=props)
+        except Exception:
+            try:
+                self.discard(spark, staged)
+            except Exception as exc:  # the failed write is what the caller must see
+                log.warning("staging table %s could not be dropped: %s", staged.location, exc)
+            raise
+        return staged
 
-    def _execute(self, spark: SparkSession, statements: list[str]) -> None:
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator:
         jvm = spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
@@ -99,24 +113,57 @@ class JdbcWarehouse:
             jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
-            conn.setAutoCommit(False)
-            stmt = conn.createStatement()
-            for sql in statements:
-                stmt.execute(sql)
-            conn.commit()
-        except Exception:
-            conn.rollback()
-            raise
+            yield conn
         finally:
             conn.close()
 
+    def _execute(self, spark: SparkSession, statements: list[str]) -> None:
+        """Run the statements in one transaction."""
+        with self._connection(spark) as conn:
+            try:
+                conn.setAutoCommit(False)
+                stmt = conn.createStatement()
+                for sql in statements:
+                    stmt.execute(sql)
+                conn.commit()
+            except Exception:
+                conn.rollback()
+                raise
+
+    def _columns(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """Names and types of a table's columns; none if there is no such table."""
+        with self._connection(spark) as conn:
+            meta = conn.getMetaData()
+            if meta.storesLowerCaseIdentifiers():
+                table = table.lower()
+            elif meta.storesUpperCaseIdentifiers():
+                table = table.upper()
+            pattern = table.replace("_", f"{meta.getSearchStringEscape()}_")
+            found, columns = meta.getColumns(conn.getCatalog(), conn.getSchema(), pattern, None), {}
+            while found.next():
+                columns[found.getString("COLUMN_NAME")] = found.getString("TYPE_NAME")
+            return columns
+
     def publish(self, spark: SparkSession, staged: Staged) -> None:
-        table = check_identifier(staged.table)
-        previous = f"{table}__replaced_{uuid.uuid4().hex[:8]}"
-        self._execute(spark, [
-            f"ALTER TABLE IF EXISTS {table} RENAME TO {previous}",
-            f"ALTER TABLE {check_identifier(staged.location)} RENAME TO {table}",
-        ])
+        """Make the staged rows the table's only rows, for all readers at once.
+
+        An existing table is emptied and refilled, which keeps everything that depends on it. If its columns differ from
+        the staged ones, the old table is renamed instead and the staged one takes its name; what depended on the old
+        table then has to be made anew.
+        """
+        table, staging = check_identifier(staged.table), check_identifier(staged.location)
+        old, new = self._columns(spark, table), self._columns(spark, staging)
+        if old and old == new:
+            names = ", ".join(f'"{c}"' for c in new)
+            self._execute(spark, [
+                f"TRUNCATE TABLE {table}", f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}", f"DROP TABLE {staging}"])
+            return
+        swap = [f"ALTER TABLE {staging} RENAME TO {table}"]
+        if old:
+            previous = f"{table}__replaced_{uuid.uuid4().hex[:8]}"
+            log.warning("table %s has other columns now; the old one, with its views and grants, is %s", table, previous)
+            swap.insert(0, f"ALTER TABLE {table} RENAME TO {previous}")
+        self._execute(spark, swap)
 
     def discard(self, spark: SparkSession, staged: Staged) -> None:
         # The staging table was created by this load, so it is dropped.

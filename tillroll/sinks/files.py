@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,24 +110,46 @@ def stage_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}/{name}"
 
 
+def move_aside(spark: SparkSession, path: str, aside_root: str) -> str:
+    """Move what is at a path into ``_replaced`` below a root; returns where it is then."""
+    fs = FileSystem(spark)
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    aside = f"{aside_root.rstrip('/')}/_replaced/{stamp}-{uuid.uuid4().hex[:8]}"
+    fs.mkdirs(aside)
+    fs.rename(path, f"{aside}/{_name(path)}")
+    return f"{aside}/{_name(path)}"
+
+
 def replace_path(spark: SparkSession, staged: str, final: str, aside_root: str) -> None:
     """Publish a completed staged write at ``final``, moving any old content aside, or back if that fails."""
     fs = FileSystem(spark)
     fs.mkdirs(_parent(final))
     if fs.exists(final):
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        aside = f"{aside_root.rstrip('/')}/_replaced/{stamp}-{uuid.uuid4().hex[:8]}"
-        fs.mkdirs(aside)
-        fs.rename(final, f"{aside}/{_name(final)}")
+        aside = move_aside(spark, final, aside_root)
         try:
             fs.rename(staged, final)
         except Exception:
-            fs.rename(f"{aside}/{_name(final)}", final)
+            fs.rename(aside, final)
             raise
     else:
         fs.rename(staged, final)
 
 
+def write_parts(df: DataFrame, path: str, column: str, parts: Iterable = ()) -> list[str]:
+    """Write a frame into a new folder with a folder for each value of a column; returns their names.
+
+    ``parts`` are values that get a folder even without rows, so that a reader finds the columns there.
+    """
+    spark = df.sparkSession
+    # Rows of one part are spread over tasks, each of which writes a file of its own.
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    fs = FileSystem(spark)
+    for part in parts:
+        if not fs.exists(f"{path}/{column}={part}"):
+            spark.createDataFrame([], df.drop(column).schema).coalesce(1).write.parquet(f"{path}/{column}={part}")
+    return [name for name in fs.list_names(path) if name.startswith(f"{column}=")]
+
+
 def checkpoint_folder(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

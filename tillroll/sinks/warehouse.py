@@ -22,14 +22,24 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.sinks.files import FileSystem, replace_path, stage_path
+from tillroll.sinks.files import FileSystem, replace_path, stage_path, write_parts
 from tillroll.sources.database import check_identifier
 
 log = logging.getLogger(__name__)
 
+#: Column that names the parts of a Parquet table in which changes are applied; readers don't see it.
+PART = "stored_part"
+
+
+def same_row(a: DataFrame, b: DataFrame, columns: list[str]) -> Column:
+    """Whether the columns of two DataFrames are equal, NULL equal to NULL."""
+    return reduce(lambda x, y: x & y, (a[c].eqNullSafe(b[c]) for c in columns))
+
 
 @dataclass
 class Staged:
@@ -68,7 +78,32 @@ class PathWarehouse:
         return FileSystem(spark).exists(self.path(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table))
+        return spark.read.parquet(self.path(table)).drop(PART)
+
+    def apply(self, spark: SparkSession, table: str, changes: str, part: Column) -> None:
+        """Remove and add the rows that the table ``changes`` lists (``change`` of 'removed' or 'added', then the columns).
+
+        ``part`` gives each row's part of the table, a whole number. Only parts with changes are written again, each
+        swapped in when all are complete. A table that has no parts yet is laid out in them first. If a run stops between
+        two swaps, comparing the table with its source again gives the changes that are left.
+        """
+        listed = self.read(spark, changes).withColumn(PART, part)
+        columns = [c for c in listed.columns if c not in ("change", PART)]
+        touched = [row[0] for row in listed.select(PART).distinct().collect()]
+        stored = spark.read.parquet(self.path(table)) if self.exists(spark, table) else None
+        whole = stored is None or PART not in stored.columns
+        if stored is None:
+            stored = listed.limit(0)
+        old = stored.withColumn(PART, part) if whole else stored.where(F.col(PART).isin(touched))
+        removed = listed.where("change = 'removed'")
+        left = old.join(removed, same_row(old, removed, columns), "left_anti").select(*columns, PART)
+        staged = stage_path(self.root, table)
+        names = write_parts(left.unionByName(listed.where("change = 'added'").select(*columns, PART)), staged, PART, () if whole else touched)
+        if whole:
+            replace_path(spark, staged, self.path(table), self.root)
+            return
+        for name in names:
+            replace_path(spark, f"{staged}/{name}", f"{self.path(table)}/{name}", self.root)
 
     def overwrite(self, spark: SparkSession, table: str, df: DataFrame) -> None:
         self.publish(spark, self.stage(spark, table, df))
@@ -169,6 +204,22 @@ class JdbcWarehouse:
         # The staging table was created by this load, so it is dropped.
         self._execute(spark, [f"DROP TABLE IF EXISTS {check_identifier(staged.location)}"])
 
+    def exists(self, spark: SparkSession, table: str) -> bool:
+        return bool(self._columns(spark, check_identifier(table)))
+
+    def apply(self, spark: SparkSession, table: str, changes: str, part: Column | None = None) -> None:
+        """Remove and add the rows that the table ``changes`` lists, in one transaction; ``part`` isn't needed here."""
+        table, changes = check_identifier(table), check_identifier(changes)
+        columns = [f'"{c}"' for c in self._columns(spark, changes) if c != "change"]
+        if not self.exists(spark, table):
+            self._execute(spark, [f"CREATE TABLE {table} AS SELECT {', '.join(columns)} FROM {changes} WHERE change = 'added'"])
+            return
+        same = " AND ".join(f"{changes}.{c} IS NOT DISTINCT FROM {table}.{c}" for c in columns)
+        self._execute(spark, [
+            f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {changes} WHERE change = 'removed' AND {same})",
+            f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(columns)} FROM {changes} WHERE change = 'added'",
+        ])
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(self.url, check_identifier(table), properties=self.properties)
 

@@ -147,7 +147,7 @@ def fit_chain(first: np.ndarray, features: np.ndarray, good: np.ndarray, lexicon
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain | None:
-    """A chain fitted on documents whose ids ``labels`` (``doc_id, good`` of 0 and 1) has; None without both labels.
+    """A chain fitted on documents whose ids ``labels`` (``doc_id, good`` of 0 and 1) has; None without lines of both labels.
 
     At most ``sample`` documents are used, those whose ids have the smallest hashes.
     """
@@ -188,6 +188,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain | Non
         for k in range(0, len(every), SEQUENCE):
             parts.append(every[k : k + SEQUENCE])
             marks.append(np.full(len(parts[-1]), float(good)))
+    if len({mark for part in marks for mark in part[:1]}) < 2:
+        return None
     first = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
     return fit_chain(first, np.concatenate(parts).astype(np.float64), np.concatenate(marks), lexicon)
 

@@ -67,7 +67,7 @@ def test_a_bad_date_changes_nothing(spark, orders):
     warehouse, load, _ = orders
     good = ("1", "1", "1", "1", "1", "2022-05-01")
     load(DAYS[0], [good])
-    with pytest.raises(ValueError, match="1 rows fail the date rule"):
+    with pytest.raises(ValueError, match="1 lines fail the date rule"):
         load(DAYS[1], [good, ("2", "1", "1", "1", "1", "2022-02-30")])
     assert warehouse.read(spark, "orders").count() == 1
 

@@ -110,6 +110,8 @@ def out_of_stock_risk_model(spark: SparkSession, root: str) -> DataFrame:
         .first()
     )
     known = known_products(spark, root)
+    if last_day is None:
+        return known.select("product_id", F.lit(None).cast("date").alias("score_date"), F.lit(0.0).alias("risk")).where("false")
     past = product_days(known, first_day, last_day - dt.timedelta(days=1), TRAINING_ROWS)
     training = risk_features(lines, listed, past).persist()
     fitted = fit_risk_model(training)
@@ -176,7 +178,7 @@ def product_demand_forecast(spark: SparkSession, root: str, horizon: int = 7) ->
     """Daily units per product for the ``horizon`` days after the last order date."""
     lines = silver_orders(spark, root)
     as_of = lines.agg(F.max("order_date")).first()[0]
-    return demand_forecast(lines, as_of, horizon)
+    return demand_forecast(lines, as_of or dt.date(1970, 1, 1), horizon)
 
 
 def client_features(lines: DataFrame, clients: DataFrame) -> DataFrame:
@@ -248,6 +250,8 @@ def client_segments(spark: SparkSession, root: str, k: int = SEGMENTS) -> DataFr
     client joins the segment whose centre is nearest.
     """
     features = client_features(silver_orders(spark, root), silver(spark, root, specs.CLIENTS)).persist()
+    if features.isEmpty():
+        return features.select("client_id", F.lit(0).alias("segment"), *SEGMENT_FEATURES)
     logged = segment_inputs(features)
     means, stds, centres = fit_segments(logged, k)
     return logged.select("client_id", nearest_segment(means, stds, centres).alias("segment"), *SEGMENT_FEATURES)

@@ -212,9 +212,11 @@ def area_store_rollup(spark: SparkSession, root: str) -> DataFrame:
         _units("units").alias("units"),
         (F.grouping("area_id") + F.grouping("store_type_id") + F.grouping("store_id")).alias("g"),
     )
-    return rolled.select(
-        (F.lit(3) - F.col("g")).cast("int").alias("level"), "area_id", "store_type_id", "store_id", "lines", "units"
-    )
+    keys = ["level", "area_id", "store_type_id", "store_id"]
+    levels = rolled.select((F.lit(3) - F.col("g")).cast("int").alias("level"), *keys[1:], "lines", "units")
+    # A total of nothing, which adds a grand total where there are no lines.
+    nothing = spark.createDataFrame([(0, None, None, None, 0, 0)], levels.schema)
+    return levels.unionByName(nothing).groupBy(*keys).agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
 
 
 # A created_at text naming a real time.

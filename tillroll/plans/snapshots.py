@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.refine import type_table, typed_audit_columns
+from tillroll.operators.refine import type_table
 from tillroll.plans.specs import TableSpec
 from tillroll.sinks.files import FileSystem, move_aside, replace_path, stage_path, write_parts
 from tillroll.sources.bronze import BronzeLayout
@@ -46,15 +46,16 @@ def refresh_by_changes(spark: SparkSession, spec: TableSpec, layout: BronzeLayou
     so that a day's changes fall into few parts. A date that fails the date rule raises before anything is published. A
     run that was stopped can be repeated: it applies what is left. A second run finds no changes.
     """
-    observed = Observation(f"changes_{spec.name}")
-    typed = type_table(spec, layout.read_snapshot(spark, spec.name, run_date), date_mode="null").observe(observed, *typed_audit_columns(spec))
-    new = typed.select(*spec.distinct_on)
+    new = type_table(spec, layout.read_snapshot(spark, spec.name, run_date), date_mode="null").select(*spec.distinct_on)
     old = warehouse.read(spark, spec.name).select(new.columns) if warehouse.exists(spark, spec.name) else new.where("false")
     name = f"{spec.name}_changes"
-    staged = warehouse.stage(spark, name, row_changes(old, new))
+    # The stored table has no NULL dates, so every line whose date fails the rule is among those added.
+    failing = F.count_if(F.greatest(*(F.col(c).isNull() for c in spec.date_columns), F.lit(False), F.lit(False)))
+    observed = Observation(f"changes_{spec.name}")
+    staged = warehouse.stage(spark, name, row_changes(old, new).observe(observed, failing.alias("bad_dates")))
     if bad_dates := observed.get["bad_dates"]:
         warehouse.discard(spark, staged)
-        raise ValueError(f"table {spec.name}: {bad_dates} rows fail the date rule; the warehouse table was not changed")
+        raise ValueError(f"table {spec.name}: {bad_dates} lines fail the date rule; the warehouse table was not changed")
     warehouse.publish(spark, staged)
     warehouse.apply(spark, spec.name, name, part)
     return warehouse.read(spark, name)

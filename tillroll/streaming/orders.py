@@ -78,8 +78,16 @@ def start_orders_to_silver(raw_stream: DataFrame, sink: str, checkpoint: str,
     return writer.start()
 
 
+def _stored(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    if not FileSystem(spark).exists(sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink)
+
+
 def read_orders_silver(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*specs.ORDERS.distinct_on)
+    """The stored lines; none if no line has come yet."""
+    kinds = {c: "date" if c in specs.ORDERS.date_columns else "int" for c in specs.ORDERS.distinct_on}
+    return _stored(spark, sink, ", ".join(f"{c} {kind}" for c, kind in kinds.items()))
 
 
 def start_daily_counts(raw_stream: DataFrame, sink: str, checkpoint: str,
@@ -111,7 +119,7 @@ def start_daily_counts(raw_stream: DataFrame, sink: str, checkpoint: str,
 
 def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The latest totals of every day."""
-    changes = spark.read.parquet(sink)
+    changes = _stored(spark, sink, f"order_date date, lines bigint, units bigint, {BATCH} bigint")
     latest = changes.groupBy("order_date").agg(
         F.max_by(F.struct("lines", "units"), F.col(BATCH)).alias("t")
     )

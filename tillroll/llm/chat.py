@@ -3,10 +3,6 @@
 A dialogue teaches every role in it. For each speaker it is written once with
 that speaker as the assistant and all others as users under their names; the
 masks mark the assistant's words, which alone are learned from.
-
-Long dialogues are written in parts of a fixed number of turns, so none has to
-fit into one row or task. Every speaker gets all parts, also those in which that
-speaker is silent.
 """
 
 from __future__ import annotations
@@ -19,8 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-#: Turns of a part.
-PART_TURNS = 64
 #: Name of speakers without one; they are never the assistant.
 UNNAMED = "unnamed"
 
@@ -44,41 +38,39 @@ def render(turns: list[dict], speaker: str) -> tuple[str, list[dict[str, int]]]:
     return "".join(out), masks
 
 
-def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """``conv_id, part, strand, speaker, n_turns, text, masks`` from turns (``conv_id, turn, role, text``).
+def perspectives(turns: DataFrame, part_turns: int | None = None) -> DataFrame:
+    """``conv_id, part, speaker, n_turns, text, masks`` from turns (``conv_id, turn, role, text``).
+
+    A row for each speaker with the whole dialogue, as part 0. With ``part_turns``, dialogues are written in parts of so
+    many turns, for learners with a short memory; every speaker gets every part, also one in which it is silent.
 
-    A row for each part and each speaker of the whole conversation. Turns come in the order of their numbers, equal ones by role and text; a
-    repeated turn counts once. Parts are ranges of turn numbers. If more turns share a number than a part has, as in
-    rows without a conversation's id, they are dealt to strands by a hash of their text. Rows without an id are no one
-    conversation, so their parts have only their own speakers. Null texts are empty, turns without a role have an unnamed
-    speaker, and a conversation of only such turns gives no row.
+    Turns come in the order of their numbers, equal ones by role and text; a repeated turn counts once. A turn without a
+    conversation's id is a dialogue of its own. Null texts are empty, turns without a role have an unnamed speaker, and a
+    conversation of only such turns gives no row. Other columns are dropped.
     """
-    turns = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text").distinct()
-    crowded = turns.groupBy("conv_id", "turn").count().where(F.col("count") > part_turns).select(
-        F.col("conv_id").alias("c"), F.col("turn").alias("t"), F.ceil(F.col("count") / part_turns).alias("strands"))
-    turns = turns.join(crowded, F.col("conv_id").eqNullSafe(F.col("c")) & F.col("turn").eqNullSafe(F.col("t")), "left")
-    turns = turns.select(
-        "conv_id", F.expr(f"turn div {part_turns}").alias("part"),
-        F.coalesce(F.pmod(F.xxhash64("role", "text"), F.col("strands")), F.lit(0)).cast("long").alias("strand"), "turn", "role", "text")
-    parts = turns.groupBy("conv_id", "part", "strand").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    without_id = lambda name: F.when(F.col("conv_id").isNull(), F.col(name))
-    speakers = turns.where("role is not null").select(
-        F.col("conv_id").alias("c"), without_id("part").alias("p"), without_id("strand").alias("s"), F.col("role").alias("speaker")).distinct()
-    sides = parts.join(
-        speakers, F.col("conv_id").eqNullSafe(F.col("c")) & without_id("part").eqNullSafe(F.col("p")) & without_id("strand").eqNullSafe(F.col("s")),
-    ).select("conv_id", "part", "strand", "speaker", "turns")
+    turn = F.struct(F.col("turn").cast("long").alias("turn"), "role", "text")
+    whole = turns.select("conv_id", turn.alias("turn")).groupBy("conv_id", F.when(F.col("conv_id").isNull(), F.col("turn")).alias("lone")).agg(
+        F.array_sort(F.collect_set("turn")).alias("turns"))
+    speakers = F.array_sort(F.array_compact(F.array_distinct(F.transform("turns", lambda x: x.role))))
+    parts = F.array("turns")
+    if part_turns:
+        last = F.expr(f"(size(turns) - 1) div {int(part_turns)}")
+        parts = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda k: F.slice("turns", (k * part_turns + 1).cast("int"), part_turns))
+    each = whole.select("conv_id", speakers.alias("speakers"), F.posexplode(parts).alias("part", "turns"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                turns = row.pop("turns")
-                text, masks = render(turns, row["speaker"])
-                yield pa.RecordBatch.from_pylist([{**row, "n_turns": len(turns), "text": text, "masks": masks}], schema=arrow)
-
-    added = T.StructType.fromDDL("speaker string, n_turns long, text string, masks array<struct<start:long,end:long>>")
-    schema = T.StructType(parts.schema.fields[:3] + added.fields)
+            for at in range(batch.num_rows):
+                (row,) = batch.slice(at, 1).to_pylist()
+                for speaker in row["speakers"]:
+                    text, masks = render(row["turns"], speaker)
+                    done = {"conv_id": row["conv_id"], "part": row["part"], "speaker": speaker, "n_turns": len(row["turns"]), "text": text, "masks": masks}
+                    yield pa.RecordBatch.from_pylist([done], schema=arrow)
+
+    added = T.StructType.fromDDL("part long, speaker string, n_turns long, text string, masks array<struct<start:long,end:long>>")
+    schema = T.StructType([turns.schema["conv_id"], *added.fields])
     arrow = to_arrow_schema(schema)
-    return sides.mapInArrow(run, schema)
+    return each.where("size(speakers) > 0").mapInArrow(run, schema)
 
 
 def chat_examples(spark: SparkSession, sf_dir: str) -> DataFrame:

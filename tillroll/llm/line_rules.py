@@ -30,6 +30,8 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Separators that menus put between links; a line with three or more is navigation.
 NAVIGATION = r"\s[|»›·•>]\s"
 #: Phrases of cookie notices, link lists and page footers.
+#: A line fails if they make up at least MOST_BOILERPLATE of its characters, not if it only mentions one.
+MOST_BOILERPLATE = 0.15
 BOILERPLATE = (
     r"(?i)\b(cookie policy|accept (all )?cookies|privacy policy|terms of (use|service)|all rights reserved|"
     r"sign up for our newsletter|click here|read more|share on (facebook|twitter)|lorem ipsum|javascript)\b"
@@ -64,14 +66,15 @@ def repeated_words(words: Column, size: int = REPEAT_WINDOW) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line reads as text: it ends like a sentence and is neither symbols, navigation, boilerplate nor capitals throughout.
+    """Whether a line reads as text: it ends like a sentence and is neither symbols, navigation, mostly boilerplate nor capitals throughout.
 
     Headings and list entries without a mark at their end fail too.
     """
     chars = F.length(F.regexp_replace(line, r"\s+", ""))
+    furniture = F.length(line) - F.length(F.regexp_replace(line, BOILERPLATE, ""))
     return line.rlike(SENTENCE_END) & ~(
         (F.regexp_count(line, F.lit(SYMBOLS)) > MOST_SYMBOLS * chars) | (F.regexp_count(line, F.lit(NAVIGATION)) >= 3)
-        | line.rlike(BOILERPLATE) | ((chars >= LEAST_CAPITALS) & (line == F.upper(line)) & (line != F.lower(line))))
+        | ((furniture > 0) & (furniture >= MOST_BOILERPLATE * F.length(line))) | ((chars >= LEAST_CAPITALS) & (line == F.upper(line)) & (line != F.lower(line))))
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ bound checks the whole notice.
 
 from __future__ import annotations
 
+from bisect import bisect, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -67,9 +69,12 @@ def find_notice(words: bytes, notice: bytes, edits: int) -> list[tuple[int, int,
     exact = {s for s, _, _ in found}
     for s in sorted(starts - exact) if edits else ():
         match = pattern.search(words, max(0, s - edits - 1), s + len(notice) + edits + 1)
-        if match and all(match.end() <= a or match.start() >= b for a, b, _ in found):
-            found.append((match.start(), match.end(), sum(match.fuzzy_counts)))
-    return sorted(found)
+        if match:
+            place = (match.start(), match.end(), sum(match.fuzzy_counts))
+            k = bisect(found, place)
+            if (k == 0 or found[k - 1][1] <= place[0]) and (k == len(found) or place[1] <= found[k][0]):
+                insort(found, place)
+    return found
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
@@ -88,10 +93,11 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, chars_per_e
                 split = (text or "").encode().translate(_LOWER_WORDS).split()
                 words = b" %s " % b" ".join(split)
                 counts.append(len(split))
+                found = [(name, licence, place) for notice, name, licence, most in wanted for place in find_notice(words, notice, most)]
+                spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 0x20) if found else None
                 rows.append([
-                    {"notice": name, "licence": licence, "first_word": words.count(b" ", 0, a) - 1,
-                     "n_words": words.count(b" ", a, b) + 1, "edits": edits}
-                    for notice, name, licence, most in wanted for a, b, edits in find_notice(words, notice, most)])
+                    {"notice": name, "licence": licence, "first_word": int(first) - 1, "n_words": int(until - first) + 1, "edits": edits}
+                    for name, licence, (a, b, edits) in found for first, until in [np.searchsorted(spaces, [a, b])]])
             yield with_columns(batch, {"n_words": pa.array(counts, pa.int64()), "notices": pa.array(rows, _FOUND_TYPE)})
 
     return docs.mapInArrow(scan, schema_with(docs, FOUND))

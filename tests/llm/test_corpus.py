@@ -187,6 +187,39 @@ def test_lines_end_like_sentences(spark):
     assert got == {1: (False, ""), 2: (True, "\n".join(sentences))}
 
 
+def test_a_mention_is_no_boilerplate(spark):
+    # Texts made up for the test.
+    prose = " ".join(f"Sentence {k} has calm and plain words." for k in range(90))
+    notice = "We value your privacy; read our cookie policy or accept all cookies."
+    rows = [(1, f"{prose} It also mentions JavaScript once."), (2, notice + f" {'x' * 5} y" * 4 + "."), (3, f"{prose}\n{notice}")]
+    got = {r.doc_id: r for r in line_rules.clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].kept and got[1].clean_text == rows[0][1]
+    assert not got[2].kept and got[3].clean_text == prose and got[3].kept
+
+
+def test_verdicts_equal_plain_rules(docs):
+    def passes(line: str) -> bool:
+        chars = len(re.sub(r"\s+", "", line))
+        furniture = len(line) - len(re.sub(line_rules.BOILERPLATE, "", line))
+        return bool(re.search(line_rules.SENTENCE_END, line)) and not (
+            len(re.findall(line_rules.SYMBOLS, line)) > 0.1 * chars or len(re.findall(line_rules.NAVIGATION, line)) >= 3
+            or furniture > 0 and furniture >= 0.15 * len(line) or chars >= 20 and line == line.upper() != line.lower())
+
+    rng = random.Random(9)
+    pieces = ["Some calm words", "accept cookies", "READ MORE", "a | b | c | d |", "###", "javascript", "and so on"]
+    texts = ["\n".join(" ".join(rng.choices(pieces, k=rng.randint(1, 6))) + rng.choice([".", "", "!"]) for _ in range(rng.randint(1, 9))) for _ in range(200)]
+    got = line_rules.clean_lines(docs.sparkSession.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len({r.kept for r in got}) == 2
+    for r in got:
+        w, text = words(r.text), r.text
+        clean = "\n".join(x for x in dict.fromkeys(text.split("\n")) if words(x) and passes(x))
+        runs = Counter(tuple(w[k : k + 8]) for k in range(len(w) - 7))
+        again = len({k + j for k in range(len(w) - 7) if runs[tuple(w[k : k + 8])] > 1 for j in range(8)})
+        failed = len(w) < 20 or 100 * again > 30 * len(w)
+        assert (r.n_symbols, r.base_failed, r.clean_text) == (len(re.findall(r"[#*$%&|<>]", text)), failed, clean)
+        assert r.kept == (not failed and sum(map(len, words(clean))) >= 0.5 * sum(map(len, w)))
+
+
 def test_notices_are_found_with_edits(spark, nothing):
     rows = [(1, "Under the MIT License, under the MIT-license"), (2, "licensed undr the mit licence here"), (3, "apache license, version 2.0"),
             (4, "under the isc license"), (5, None), (6, ""), (7, "xcc by nc"), (8, "CC BY-NC cc by nc")]
@@ -197,6 +230,10 @@ def test_notices_are_found_with_edits(spark, nothing):
     assert got[3] == [("apache-2", 0, 0)] and got[8] == [("cc-by-nc", 0, 0), ("cc-by-nc", 3, 0)]
     assert not (got[4] or got[5] or got[6] or got[7])
     assert licences.find_notices(nothing).count() == 0
+    many = " so undr the mit license, or under the mit license," * 5000
+    found = licences.find_notices(spark.createDataFrame([(1, many)], "doc_id long, text string")).first().notices
+    assert [(n.first_word, n.n_words, n.edits) for n in found] == [
+        place for k in range(5000) for place in ((10 * k + 1, 4, 1), (10 * k + 6, 4, 0))]
 
 
 def test_token_counts_equal_the_library(docs, nothing, monkeypatch):
@@ -231,6 +268,14 @@ def test_language_model_is_a_distribution(docs, nothing):
     assert language_model.score(docs, language_model.train(nothing)).where("isnan(score)").isEmpty()
 
 
+def test_counts_beyond_32_bits():
+    row = language_model._row(0, "words", np.array([7], np.uint64).tobytes(), np.array([3 * 10**9]).tobytes())
+    table, totals = language_model._merge_words(iter([row, row]))
+    data = table.column("a")[0].as_py()
+    assert np.frombuffer(data, np.uint64)[:2].tolist() == [7, 6 * 10**9]
+    assert np.frombuffer(totals.column("b")[0].as_py(), np.int64).tolist() == [6 * 10**9, 1]
+
+
 def test_a_pair_seen_once_scores_above_one_never_seen(spark):
     # Texts made up for the test; the four second words are equally common.
     seen = ["red apple", "red pear", "green plum", "green grape"]
@@ -271,10 +316,21 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert isinstance(chat.perspectives(turns).schema["masks"].dataType, T.ArrayType)
 
 
+def test_long_dialogues_stay_whole(spark):
+    # Chat turns made up for the test; some share a number.
+    rows = [(1, k // 3, f"s{k % 3}", f"text {k:04}") for k in range(600)]
+    got = chat.perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(7)).collect()
+    assert sorted((r.speaker, r.part, r.n_turns) for r in got) == [("s0", 0, 600), ("s1", 0, 600), ("s2", 0, 600)]
+    for r in got:
+        assert re.findall(r"text \d+", r.text) == [text for *_, text in rows]
+        assert [r.text[m.start : m.end] for m in r.masks] == [text for _, _, role, text in rows if role == r.speaker]
+
+
 def test_silent_speakers_get_every_part(spark):
     # Chat turns made up for the test.
     rows = [(1, k, "cyd" if k == 66 else "ann", f"text {k}") for k in range(70)]
-    got = chat.perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = chat.perspectives(turns, part_turns=64).collect()
     for speaker in ("ann", "cyd"):
         own = sorted((r for r in got if r.speaker == speaker), key=lambda r: r.part)
         assert [r.n_turns for r in own] == [64, 6]

@@ -32,8 +32,8 @@ END, BEGIN = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179)
 _CUT = np.uint64(24)
 
 #: A word's hash, its count, the distinct words before it, and its own pairs by count: one, two, three or more.
-WORD = [("hash", np.uint64), ("count", np.uint32), ("before", np.uint32), ("once", np.uint32), ("twice", np.uint32), ("more", np.uint32)]
-PAIR = [("hash", np.uint64), ("count", np.uint32)]
+WORD = [(name, np.uint64) for name in ("hash", "count", "before", "once", "twice", "more")]
+PAIR = [("hash", np.uint64), ("count", np.uint64)]
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +96,7 @@ def _row(block: int, kind: str, *parts: bytes) -> pa.RecordBatch:
 def _send_words(kind: str, h: np.ndarray, counts: np.ndarray, blocks: int, pack: object) -> Iterator[pa.RecordBatch]:
     cuts = np.searchsorted(block_of(h, blocks), np.arange(blocks + 1))
     for k in np.flatnonzero(np.diff(cuts)):
-        yield _row(k, kind, pack(h[cuts[k] : cuts[k + 1]]), counts[cuts[k] : cuts[k + 1]].astype(np.uint32).tobytes())
+        yield _row(k, kind, pack(h[cuts[k] : cuts[k + 1]]), counts[cuts[k] : cuts[k + 1]].astype(np.int64).tobytes())
 
 
 def _count(blocks: int):
@@ -142,7 +142,7 @@ def _merge_pairs(blocks: int):
             for row in range(batch.num_rows):
                 block, head = batch.column("block")[row].as_py(), batch.column("a")[row].as_py()
                 if batch.column("kind")[row].as_py() == "words":
-                    words.append((np.frombuffer(head, np.uint64), np.frombuffer(batch.column("b")[row].as_py(), np.uint32).astype(np.int64)))
+                    words.append((np.frombuffer(head, np.uint64), np.frombuffer(batch.column("b")[row].as_py(), np.int64)))
                     continue
                 n = len(head) // 9
                 before.append(np.repeat(_from_five(head[: 5 * n]), np.frombuffer(head[5 * n :], np.uint32)))
@@ -162,7 +162,7 @@ def _merge_pairs(blocks: int):
         word, *own = summed(before, *((np.minimum(count, 3) == k).astype(np.uint32) for k in (1, 2, 3)))
         cuts = np.searchsorted(block_of(word, blocks), np.arange(blocks + 1))
         for k in np.flatnonzero(np.diff(cuts)):
-            yield _row(k, "first", _five(word[cuts[k] : cuts[k + 1]]), np.stack(own)[:, cuts[k] : cuts[k + 1]].astype(np.uint32).tobytes())
+            yield _row(k, "first", _five(word[cuts[k] : cuts[k + 1]]), np.stack(own)[:, cuts[k] : cuts[k + 1]].astype(np.int64).tobytes())
         yield from _send_words("second", *summed(token, np.ones(len(token), np.int64)), blocks, _five)
         yield _row(block, "pair_table", b"".join(x.astype(kind).tobytes() for x, (_, kind) in zip(summed(pair_hash(before, token), count), PAIR)))
 
@@ -175,9 +175,9 @@ def _merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             kind, block = batch.column("kind")[row].as_py(), batch.column("block")[row].as_py()
-            a, b = batch.column("a")[row].as_py(), np.frombuffer(batch.column("b")[row].as_py(), np.uint32)
+            a, b = batch.column("a")[row].as_py(), np.frombuffer(batch.column("b")[row].as_py(), np.int64)
             hashes = np.frombuffer(a, np.uint64) if kind == "words" else _from_five(a)
-            got[kind].append((hashes, b.astype(np.int64).reshape(-1, len(hashes))))
+            got[kind].append((hashes, b.reshape(-1, len(hashes))))
     merged = {k: summed(np.concatenate([x for x, _ in v]), *np.concatenate([y for _, y in v], axis=1)) for k, v in got.items() if v}
     # The beginning of a text has pairs of its own but is no word; it takes part as a word of count 0.
     word, count = merged.get("words", (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
@@ -192,7 +192,7 @@ def _merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key, *values = merged[kind]
             place = np.searchsorted(word >> _CUT, key >> _CUT)
             columns[at : at + len(values), place] = values
-    yield _row(block, "word_table", word.tobytes() + columns.astype(np.uint32).tobytes())
+    yield _row(block, "word_table", word.tobytes() + columns.astype(np.uint64).tobytes())
     yield _row(block, "word_totals", np.bincount(np.minimum(columns[1], 5), minlength=6)[1:5].tobytes(), np.array([count.sum(), (count > 0).sum()]).tobytes())
 
 
@@ -234,7 +234,7 @@ class Model:
     def look_up(self, name: str, keys: np.ndarray, block: np.ndarray) -> np.ndarray:
         """The other columns of each key in its block's table, zeros if it has no row."""
         distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-        out = np.zeros((len(WORD if name == "word_table" else PAIR) - 1, len(distinct)), np.uint32)
+        out = np.zeros((len(WORD if name == "word_table" else PAIR) - 1, len(distinct)), np.uint64)
         order = np.argsort(block[first], kind="stable")
         cuts = np.searchsorted(block[first][order], np.arange(self.blocks + 1))
         for k in np.flatnonzero(np.diff(cuts)):

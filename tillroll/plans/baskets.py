@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.sql import date_sql, int_sql
 from tillroll.plans.tables import silver_orders
+from tillroll.sinks.files import kept
 
 DEFAULT_MIN_ORDERS = 20
 
@@ -73,16 +74,21 @@ def _frequent(sets: DataFrame, members: list[str], holders: DataFrame, min_order
 
 
 def frequent_sets(items: DataFrame, min_orders: int, max_size: int) -> list[DataFrame]:
-    """Frequent products (a), pairs (a, b) and triples (a, b, c) with ``orders``, up to ``max_size``."""
+    """Frequent products (a), pairs (a, b) and triples (a, b, c) with ``orders``, up to ``max_size``.
+
+    The baskets' items, and each level that the next one needs, are computed once and stored.
+    """
+    items = kept(items)
     singles = frequent_singles(items, min_orders)
     out = [singles.withColumnRenamed("product_id", "a")]
     if max_size == 1:
         return out
-    kept, holders = set_aside(items.join(singles, "product_id", "left_semi"), min_orders)
-    basket_pairs = _pairs(kept)
+    others, holders = set_aside(kept(items.join(singles, "product_id", "left_semi")), min_orders)
+    basket_pairs = _pairs(others)
     out.append(_frequent(basket_pairs, ["a", "b"], holders, min_orders))
     if max_size == 2:
         return out
+    out[1] = kept(out[1])
     frequent = out[1].select("a", "b")
     closed = basket_pairs.join(frequent, ["a", "b"], "left_semi")
     triples = closed.join(closed.select("order_id", "a", F.col("b").alias("c")), ["order_id", "a"]).where("b < c")

@@ -150,6 +150,11 @@ def write_parts(df: DataFrame, path: str, column: str, parts: Iterable = ()) ->
     return [name for name in fs.list_names(path) if name.startswith(f"{column}=")]
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """The frame's rows computed once for several uses: a reliable checkpoint, or a cache where no folder is set for it."""
+    return df.checkpoint(eager=True) if checkpoint_folder(df.sparkSession) else df.persist()
+
+
 def checkpoint_folder(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -292,6 +293,27 @@ def test_quality_model_on_held_out_documents(spark, data_dir):
     assert (held["predicted"] == held["label"]).mean() > 0.95
 
 
+def test_line_marginals_equal_a_sum_over_all_labellings():
+    rng = np.random.default_rng(2)
+    chain = line_quality.Chain(rng.standard_normal(3), 0.3, np.array([0.7, -0.4]), np.zeros(0, np.uint64))
+    features = rng.standard_normal((5, 3))
+    good = line_quality._sigmoid(sum(chain.passes(np.array([0, 5]), features)))
+    weight = np.zeros(2)
+    for k in range(5):
+        weight[:] = 0
+        for labels in itertools.product((0, 1), repeat=5):
+            own = sum(y * (x @ chain.weights + chain.bias) for x, y in zip(features, labels))
+            weight[labels[k]] += np.exp(own + sum(chain.stay[a] for a, b in zip(labels, labels[1:]) if a == b))
+        assert abs(good[k] - weight[1] / weight.sum()) < 1e-12
+
+
+def test_long_documents_teach_by_a_bounded_part():
+    lines = np.arange(100_000).reshape(-1, 1)
+    some = line_quality.fitted_lines(lines)
+    assert len(some) == line_quality.FITTED_LINES and some[0] == 0 and some[-1] == 99_999
+    assert line_quality.fitted_lines(lines[:500]) is not None and len(line_quality.fitted_lines(lines[:500])) == 500
+
+
 def test_quality_without_labels_or_text(docs, nothing):
     labels = docs.select("doc_id", F.lit(1).alias("good"))
     assert line_quality.fit(docs, labels) is None

@@ -29,6 +29,8 @@ LEXICON_DOCUMENTS = 4
 LEXICON_ODDS = 12.0
 #: A fitting sequence has so many lines at most; longer documents give several.
 SEQUENCE = 64
+#: Lines of a document that the model is fitted on, at most: sequences at even distances.
+FITTED_LINES = 512
 
 _BYTES = np.arange(256)
 #: Kinds of bytes whose shares describe a line.
@@ -84,6 +86,13 @@ def read_lines(texts: pa.Array, lexicon: np.ndarray) -> tuple[Lines, Words]:
     return Lines(first, size, np.concatenate([own, before, after], axis=1)), words
 
 
+def fitted_lines(lines: np.ndarray) -> np.ndarray:
+    if len(lines) <= FITTED_LINES:
+        return lines
+    starts = np.linspace(0, len(lines) - SEQUENCE, FITTED_LINES // SEQUENCE).astype(int)
+    return np.concatenate([lines[k : k + SEQUENCE] for k in starts])
+
+
 @dataclass
 class Chain:
     """Weights of a two-state chain; the state good scores ``features @ weights + bias``, and staying scores ``stay``."""
@@ -149,7 +158,8 @@ def fit_chain(first: np.ndarray, features: np.ndarray, good: np.ndarray, lexicon
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain | None:
     """A chain fitted on documents whose ids ``labels`` (``doc_id, good`` of 0 and 1) has; None without lines of both labels.
 
-    At most ``sample`` documents are used, those whose ids have the smallest hashes.
+    At most ``sample`` documents are used, those whose ids have the smallest hashes, and FITTED_LINES lines of each. Of
+    texts that share an id the first in code-point order is used.
     """
     ids = labels.where("good in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
     ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toPandas()
@@ -157,7 +167,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain | Non
         return None
     known = docs.sparkSession.createDataFrame(ids.to_numpy().tolist(), "id long, good int")
     known = docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("id")).select("id", "text", "good")
-    known = known.dropDuplicates(["id"])
+    known = known.groupBy("id").agg(F.min("text").alias("text"), F.first("good").alias("good"))
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -176,7 +186,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain | Non
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines, _ = read_lines(batch.column("text"), lexicon)
-            own = [lines.features[a:b].astype(np.float32).tobytes() for a, b in zip(lines.first, lines.first[1:])]
+            own = [fitted_lines(lines.features[a:b]).astype(np.float32).tobytes() for a, b in zip(lines.first, lines.first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("good"), pa.array(own, pa.binary())], ["id", "good", "lines"])
 
     rows = known.mapInArrow(describe, "id long, good int, lines binary").toPandas().sort_values("id")

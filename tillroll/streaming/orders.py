@@ -87,7 +87,7 @@ def _stored(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 def read_orders_silver(spark: SparkSession, sink: str) -> DataFrame:
     """The stored lines; none if no line has come yet."""
     kinds = {c: "date" if c in specs.ORDERS.date_columns else "int" for c in specs.ORDERS.distinct_on}
-    return _stored(spark, sink, ", ".join(f"{c} {kind}" for c, kind in kinds.items()))
+    return _stored(spark, sink, ", ".join(f"{c} {kind}" for c, kind in kinds.items())).select(*kinds)
 
 
 def start_daily_counts(raw_stream: DataFrame, sink: str, checkpoint: str,

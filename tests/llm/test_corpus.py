@@ -198,7 +198,7 @@ def test_a_mention_is_no_boilerplate(spark):
     assert not got[2].kept and got[3].clean_text == prose and got[3].kept
 
 
-def test_verdicts_equal_plain_rules(docs):
+def test_kept_lines_and_documents_equal_plain_rules(docs):
     def passes(line: str) -> bool:
         chars = len(re.sub(r"\s+", "", line))
         furniture = len(line) - len(re.sub(line_rules.BOILERPLATE, "", line))

@@ -8,6 +8,10 @@
     python -m tillroll feed-to-bronze --run-date 2022-06-01 --bronze hdfs:///shop/bronze --feed-log /data/feed.parquet
     python -m tillroll bronze-to-silver --run-date 2022-06-01 --bronze hdfs:///shop/bronze --table orders \\
         --warehouse jdbc:postgresql://dwh/shop --warehouse-user etl --warehouse-password-file /run/secrets/dwh
+    python -m tillroll refresh-tables --run-date 2022-06-01 --bronze hdfs:///shop/bronze --table products \\
+        --export /data/export --warehouse hdfs:///shop/silver
+    python -m tillroll guarded-refresh --run-date 2022-06-02 --sound-date 2022-06-01 --bronze hdfs:///shop/bronze \\
+        --warehouse hdfs:///shop/silver
     python -m tillroll report daily_store_volume --export /data/export --out /reports/volume [--format csv]
 
 The session is the one ``spark-submit`` (or ``SparkSession.builder``)
@@ -160,10 +164,18 @@ def arguments() -> argparse.ArgumentParser:
     snapshot = job("database-to-bronze", "snapshot source tables into the raw layer")
     _source_options(snapshot)
     _table_option(snapshot, specs.DATABASE_TABLES)
+    some = job("refresh-tables", "snapshot source tables and load them into the warehouse, leaving the others as they are")
+    _source_options(some)
+    _warehouse_options(some)
+    _table_option(some, specs.DATABASE_TABLES)
     _feed_options(job("feed-to-bronze", "land the feed's records of the day in the raw layer"))
     refresh = job("bronze-to-silver", "refresh warehouse tables from the day's raw layer")
     _warehouse_options(refresh)
     _table_option(refresh, specs.WAREHOUSE_TABLES)
+    guarded = job("guarded-refresh", "refresh the warehouse tables whose raw snapshots are sound")
+    guarded.add_argument("--sound-date", required=True, type=dt.date.fromisoformat, help="a day whose snapshots are right, to compare with")
+    _warehouse_options(guarded)
+    _table_option(guarded, specs.DATABASE_TABLES)
 
     report = sub.add_parser("report", help="write one report")
     report.add_argument("name", choices=sorted(reports()), metavar="NAME",
@@ -182,6 +194,11 @@ def _run_job(args: argparse.Namespace, spark: SparkSession) -> None:
     if args.command == "database-to-bronze":
         summary = jobs.database_to_bronze(spark, source_of(args), layout, args.run_date,
                                           tables=_chosen(args, source_tables(args)), num_partitions=args.partitions)
+    elif args.command == "refresh-tables":
+        summary = jobs.refresh_from_source(spark, source_of(args), layout, warehouse_of(args), args.run_date, args.table or (),
+                                           source_tables(args), args.partitions)
+    elif args.command == "guarded-refresh":
+        summary = jobs.guarded_refresh(spark, layout, warehouse_of(args), args.run_date, args.sound_date, _chosen(args, specs.DATABASE_TABLES))
     elif args.command == "bronze-to-silver":
         summary = jobs.bronze_to_silver(spark, layout, warehouse_of(args), args.run_date,
                                         tables=_chosen(args, specs.WAREHOUSE_TABLES))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -191,16 +192,25 @@ class TableLoad:
     rows_out: int
 
 
+class HeldBack(ValueError):
+    """A snapshot that was not loaded; ``reason`` says why in a few words."""
+
+    def __init__(self, table: str, reason: str, detail: str):
+        self.reason = reason
+        super().__init__(f"table {table}: {detail}; the warehouse table was not replaced")
+
+
 def refresh_table(spark: SparkSession, spec: TableSpec, layout: BronzeLayout, warehouse,
-                  run_date: dt.date) -> TableLoad:
+                  run_date: dt.date, least_rows: int = 0) -> TableLoad:
     """Refresh one warehouse table from the day's raw snapshot.
 
     A single pass over the raw file stages the refined table while two
     observations count rows in, invalid keys and dates failing the rule, and
     rows out. Where rows are deduplicated, each distinct row carries its
     counts through the shuffle and they are added up behind it, so a map
-    stage that runs again is not counted twice. Only if no date failed is the
-    staged table published; otherwise it is discarded and the old table stays.
+    stage that runs again is not counted twice. Only if no date failed and the
+    raw file has ``least_rows`` rows is the staged table published; otherwise
+    it is discarded, the old table stays and ``HeldBack`` is raised.
     """
     if spec.optional:
         raw, present = layout.read_feed(spark, run_date)
@@ -219,18 +229,18 @@ def refresh_table(spark: SparkSession, spec: TableSpec, layout: BronzeLayout, wa
         refined = refined.select(*spec.distinct_on)
     staged = warehouse.stage(spark, spec.name, refined.observe(out_obs, F.count(F.lit(1)).alias("rows_out")))
     metrics = audit_obs.get
-    bad_dates = int(metrics["bad_dates"])
-    if bad_dates:
+    rows_in, bad_dates = int(metrics["rows_in"]), int(metrics["bad_dates"])
+    if rows_in < least_rows or bad_dates:
         warehouse.discard(spark, staged)
-        raise ValueError(
-            f"table {spec.name}: {bad_dates} rows fail the date rule; the warehouse table was not replaced"
-        )
+        if rows_in < least_rows:
+            raise HeldBack(spec.name, "too few rows", f"{rows_in} raw rows where at least {least_rows} are expected")
+        raise HeldBack(spec.name, "bad date", f"{bad_dates} rows fail the date rule")
     invalid = int(metrics["invalid_rows"]) if spec.audit_keys else None
     if invalid:
         log.warning("table %s has %d rows with keys below 1", spec.name, invalid)
     rows_out = int(out_obs.get["rows_out"])
     warehouse.publish(spark, staged)
-    return TableLoad(spec.name, int(metrics["rows_in"]), invalid, rows_out)
+    return TableLoad(spec.name, rows_in, invalid, rows_out)
 
 
 def load_with_quarantine(spark: SparkSession, spec: TableSpec, raw: DataFrame, warehouse) -> tuple[int, int]:
@@ -257,6 +267,7 @@ def load_with_quarantine(spark: SparkSession, spec: TableSpec, raw: DataFrame, w
 
 
 LOAD_SCHEMA = "table_name string, rows_in bigint, invalid_rows bigint, rows_out bigint"
+REFRESH_SCHEMA = "table_name string, bronze_rows bigint, invalid_rows bigint, silver_rows bigint"
 
 
 def bronze_to_silver(spark: SparkSession, layout: BronzeLayout, warehouse, run_date: dt.date,
@@ -270,6 +281,65 @@ def bronze_to_silver(spark: SparkSession, layout: BronzeLayout, warehouse, run_d
     return spark.createDataFrame([tuple(vars(t).values()) for t in loads], LOAD_SCHEMA)
 
 
+def refresh_sound_table(spark: SparkSession, spec: TableSpec, layout: BronzeLayout, warehouse, run_date: dt.date,
+                        sound_date: dt.date) -> tuple[str, bool, str | None, int]:
+    """Refresh a table only if its snapshot is sound, judged by the one of ``sound_date``.
+
+    It must exist, have all columns that the sound one has and at least half its rows, and no date that fails the date
+    rule. Returns the table's name, whether it was replaced, the first fault found and the rows it has now.
+    """
+    exists = lambda date: FileSystem(spark).exists(layout.table_path(date, spec.name))
+    try:
+        if not exists(run_date):
+            raise HeldBack(spec.name, "no file", f"no raw snapshot for {run_date}")
+        expected, least_rows = {*spec.int_columns, *spec.date_columns}, 0
+        if exists(sound_date):
+            sound = layout.read_snapshot(spark, spec.name, sound_date)
+            expected, least_rows = expected | set(sound.columns), (sound.count() + 1) // 2
+        if missing := expected - set(layout.read_snapshot(spark, spec.name, run_date).columns):
+            raise HeldBack(spec.name, "missing column", f"the snapshot lacks {', '.join(sorted(missing))}")
+        return spec.name, True, None, refresh_table(spark, spec, layout, warehouse, run_date, least_rows).rows_out
+    except HeldBack as fault:
+        log.warning("held back: %s", fault)
+        rows = warehouse.read(spark, spec.name).count() if warehouse.exists(spark, spec.name) else 0
+        return spec.name, False, fault.reason, rows
+
+
+def guarded_refresh(spark: SparkSession, layout: BronzeLayout, warehouse, run_date: dt.date, sound_date: dt.date,
+                    tables: tuple[TableSpec, ...] = specs.DATABASE_TABLES, parallel: int = TABLES_AT_ONCE) -> DataFrame:
+    """Refresh the tables whose snapshots are sound; the others keep what they have, with a warning.
+
+    ``sound_date`` is an earlier day whose snapshots are known to be right, mostly the day before. After a day that held
+    tables back, go on comparing with the one before it. A mended snapshot is loaded by running its day again.
+    """
+    rows = for_each_table("guarded_refresh", tables,
+                          lambda spec: refresh_sound_table(spark, spec, layout, warehouse, run_date, sound_date), parallel=parallel)
+    return spark.createDataFrame(rows, "table_name string, published boolean, reason string, warehouse_rows bigint")
+
+
+# Some tables from the database to the warehouse
+
+
+def refresh_from_source(spark: SparkSession, source, layout: BronzeLayout, warehouse, run_date: dt.date,
+                        names: Collection[str] = (), tables: tuple[TableSpec, ...] = specs.DATABASE_TABLES,
+                        num_partitions: int | None = None, parallel: int = TABLES_AT_ONCE) -> DataFrame:
+    """Snapshot the named tables (all if none is named) and load them into the warehouse; other tables stay as they are.
+
+    An unknown name raises before anything is done. A table that fails keeps its warehouse content. Returns
+    (table_name, bronze_rows, invalid_rows, silver_rows) for the tables refreshed.
+    """
+    if unknown := set(names) - {spec.name for spec in tables}:
+        raise ValueError(f"no such table: {', '.join(sorted(unknown))}")
+
+    def refresh(spec: TableSpec) -> tuple:
+        landed = layout.land_table(spark, source.table(spark, spec.source, num_partitions), run_date, spec.name)
+        load = refresh_table(spark, spec, layout, warehouse, run_date)
+        return spec.name, landed, load.invalid_rows, load.rows_out
+
+    chosen = tuple(spec for spec in tables if not names or spec.name in names)
+    return spark.createDataFrame(for_each_table("refresh_from_source", chosen, refresh, parallel=parallel), REFRESH_SCHEMA)
+
+
 # The whole day
 
 
@@ -311,4 +381,4 @@ def daily_refresh(spark: SparkSession, source, fetcher, layout: BronzeLayout, wa
         (name, bronze_rows.get(name, 0), loads[name].invalid_rows, loads[name].rows_out)
         for name in (s.name for s in specs.WAREHOUSE_TABLES)
     ]
-    return spark.createDataFrame(rows, "table_name string, bronze_rows bigint, invalid_rows bigint, silver_rows bigint")
+    return spark.createDataFrame(rows, REFRESH_SCHEMA)

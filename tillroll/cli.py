@@ -32,14 +32,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import advice, approx, baskets, clients, jobs, load, models, quality, sales, specs, stock
+from tillroll.plans import advice, approx, baskets, clients, jobs, load, models, quality, returns, sales, specs, stock
 from tillroll.plans.specs import TableSpec
 from tillroll.sinks.warehouse import JdbcWarehouse, PathWarehouse
 from tillroll.sources.bronze import BronzeLayout
 from tillroll.sources.database import JdbcDatabase, ParquetExport
 from tillroll.sources.feed_api import HttpFeed, RecordedFeed
 
-REPORT_MODULES = (load, quality, sales, stock, clients, baskets, approx, models, advice)
+REPORT_MODULES = (load, quality, sales, stock, clients, baskets, approx, models, returns, advice)
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,23 @@ class CompactHistory:
     def _stored(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         return spark.read.option("mergeSchema", "true").parquet(*paths)
 
+    def changes(self, spark: SparkSession, date: dt.date) -> DataFrame:
+        """The rows that a day has more or fewer of than the day before, and how many."""
+        return self._stored(spark, [f"{self.path}/date={date}"])
+
+    def rewrite(self, spark: SparkSession, clean: Callable[[DataFrame], DataFrame], affected: Callable[[DataFrame], DataFrame]) -> int:
+        """Change or drop rows of all days alike; returns for how many days.
+
+        ``clean`` works on each row by itself. Days for which ``affected`` gives no rows stay as they are; each other one
+        is replaced when its new version is complete.
+        """
+        dates = [date for date in self.dates(spark) if not affected(self.changes(spark, date)).isEmpty()]
+        for date in dates:
+            staged = stage_path(self.layout.root, self.table)
+            summed(clean(self.changes(spark, date))).write.parquet(staged)
+            replace_path(spark, staged, f"{self.path}/date={date}", self.layout.root)
+        return len(dates)
+
     def restore(self, spark: SparkSession, date: dt.date) -> DataFrame:
         """The rows of a day, repeats included, in any order. A column that only other days have is NULL."""
         dates = self.dates(spark)

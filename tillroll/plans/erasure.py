@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.typing import lenient_int
 from tillroll.plans import jobs, specs
+from tillroll.plans.compaction import CompactHistory
 from tillroll.sinks.files import FileSystem, kept
 from tillroll.sources.bronze import BronzeLayout
 
@@ -28,6 +29,8 @@ def erase_clients(spark: SparkSession, requests: DataFrame, layout: BronzeLayout
     client, so a stopped run can be repeated and a second one changes nothing. Returns per client the rows removed
     (``client_rows``), the lines cleared (``order_lines``) and what still names the client (``rows_left``, which is 0).
 
+    Days that a ``CompactHistory`` keeps are cleaned too, without being counted.
+
     Replaced files are moved aside like those of any load. They still hold what was erased, so their owner has to delete
     them to complete the erasure; a warning says where they are.
     """
@@ -40,23 +43,31 @@ def erase_clients(spark: SparkSession, requests: DataFrame, layout: BronzeLayout
         return rows.select(client.alias("erased")).join(requests, "erased", "left_semi").groupBy("erased").count().select(
             "erased", F.lit(source).alias("source"), "count")
 
+    def cleaned(rows: DataFrame, table: str) -> DataFrame:
+        column, blanked = TRACES[table]
+        marked = rows.join(requests, lenient_int(column) == F.col("erased"), "left")
+        clean = marked.withColumns({c: F.when(F.col("erased").isNull(), F.col(c)) for c in blanked}) if blanked else marked.where("erased is null")
+        return clean.select(rows.columns)
+
     found = [nothing]
     for day, table in files:
-        column, blanked = TRACES[table]
+        column = TRACES[table][0]
         raw = layout.read_snapshot(spark, table, day)
         counts = kept(named(raw, lenient_int(column), table))  # before the file is replaced
         if counts.isEmpty():
             continue
         found.append(counts)
-        marked = raw.join(requests, lenient_int(column) == F.col("erased"), "left")
-        clean = marked.withColumns({c: F.when(F.col("erased").isNull(), F.col(c)) for c in blanked}) if blanked else marked.where("erased is null")
-        layout.land_table(spark, clean.select(raw.columns), day, table)
-    if len(found) > 1:
+        layout.land_table(spark, cleaned(raw, table), day, table)
+    histories = [(CompactHistory(layout, table), table) for table in TRACES]
+    rewritten = [history.rewrite(spark, lambda rows: cleaned(rows, table), lambda rows: named(rows, lenient_int(TRACES[table][0]), table))
+                 for history, table in histories]
+    if len(found) > 1 or any(rewritten):
         log.warning("delete the files in %s/_replaced, and tables that the warehouse replaced: they hold clients that were erased", layout.root)
     for spec in (specs.CLIENTS, specs.ORDERS):
         jobs.refresh_table(spark, spec, layout, warehouse, run_date)
 
     left = [named(layout.read_snapshot(spark, table, day), lenient_int(TRACES[table][0]), "left") for day, table in files]
+    left += [named(history.changes(spark, date), lenient_int(TRACES[table][0]), "left") for history, table in histories for date in history.dates(spark)]
     left += [named(warehouse.read(spark, table), F.col(column), "left") for table, (column, _) in TRACES.items()]
     every = reduce(DataFrame.unionByName, [*found, *left]).groupBy("erased").pivot("source", [*TRACES, "left"]).agg(F.sum("count"))
     total = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")

@@ -157,6 +157,18 @@ def test_targets_share_out_what_full_sources_cannot_take():
     assert out[0] == 30 and np.isclose(out.sum(), 2010) and np.isclose(out[1], 2 * out[2])
 
 
+def test_shards_are_dealt_alike_by_any_task():
+    slots = np.array([1000, 0, 37, 5000])
+    whole = list(mixing.deal(slots, 11, 0, 11, 17))
+    parts = [x for first in range(0, 11, 4) for x in mixing.deal(slots, 11, first, min(first + 4, 11), 17)]
+    assert str(whole) == str(parts)
+    assert (sum(own for _, _, own in whole) == slots).all()
+    placed = np.zeros_like(slots)
+    for _, before, own in whole:
+        assert (before == placed).all() and abs(own[3] - 5000 / 11) < 120
+        placed += own
+
+
 def test_permutation_is_one():
     for n in (1, 2, 3, 5, 64, 1000):
         index = np.arange(n)

@@ -1,8 +1,8 @@
 """Mixes text sources to target weights.
 
 Each source's words, document after document, are packed into blocks of a
-fixed length. The mix is a sequence of slots, dealt to output shards: for
-every shard a multinomial draw says how many slots each source gets. A
+fixed length. The mix is a sequence of slots, dealt to output shards: a
+multinomial draw says how many slots of each source every shard gets. A
 source's slots count through its blocks in a pseudorandom order that is new in
 every pass over them, and the slots are joined with the blocks by index. No
 text is moved before the blocks of the mix are known.
@@ -24,14 +24,16 @@ from tillroll.llm.frames import bound_batches, stored
 from tillroll.llm.words import slices
 
 BLOCK_WORDS = 1024
-#: Slots of an output shard.
+#: Slots of an output shard, on average.
 SHARD_BLOCKS = 4096
 #: A source's words are taken this many times at most.
 MOST_PASSES = 3
 #: Weights of the sources by name, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Parts into which the documents of a source are dealt to number its words.
-PARTS = 256
+PARTS = 1024
+#: Up to so many sources, their totals are sent to all executors; more are joined by shuffling.
+BROADCAST_SOURCES = 50_000
 
 WORD = r"[^ \t-\r]+"
 
@@ -54,22 +56,24 @@ def targets(sizes: np.ndarray, weights: np.ndarray, most_passes: float = MOST_PA
     return out
 
 
-def deal(slots: np.ndarray, shard_blocks: int, seed: int) -> pd.DataFrame:
-    """Slots of each source in each output shard: multinomial draws by the slots that the sources still have to place.
+def deal(slots: np.ndarray, shards: int, first: int, last: int, seed: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For the output shards from ``first`` to before ``last``: each source's slots in earlier shards and in this one.
 
-    What a draw gives a source beyond them is drawn anew, so that every source places exactly its slots.
+    A source's slots are spread over all shards by a multinomial draw. It is made by halving the shards again and again,
+    with a seed for each half, so any task gets the same draw for its own shards without seeing the others, and every
+    source places exactly its slots.
     """
-    rng, left, rows = np.random.default_rng(seed), slots.astype(np.int64), []
-    placed = np.zeros_like(left)
-    for shard in range(-(-int(left.sum()) // shard_blocks)):
-        own, missing = np.zeros_like(left), min(shard_blocks, int(left.sum()))
-        while missing:
-            drawn = np.minimum(rng.multinomial(missing, left / left.sum()), left)
-            own, left, missing = own + drawn, left - drawn, missing - int(drawn.sum())
-        at = np.flatnonzero(own)
-        rows.append(np.stack([np.full(len(at), shard), at, placed[at], own[at]], axis=1))
-        placed += own
-    return pd.DataFrame(np.concatenate(rows) if rows else np.zeros((0, 4), np.int64), columns=["shard", "at", "first", "n"])
+    todo = [(0, shards, np.zeros_like(slots), slots)]
+    while todo:
+        low, high, before, own = todo.pop()
+        if high <= first or low >= last or not own.any():
+            continue
+        if high - low == 1:
+            yield low, before, own
+            continue
+        middle = (low + high) // 2
+        left = np.random.default_rng((seed, low, high)).binomial(own, (middle - low) / (high - low))
+        todo += [(middle, high, before + left, own - left), (low, middle, before, left)]
 
 
 def permuted(index: np.ndarray, n: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -123,7 +127,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int
 
     The weights go to the sources in order of their names, repeating, a null source last. Null and empty texts have no
     words and no pieces; repeated rows are documents of their own. The same rows give the same mix, whatever their
-    order. The number of sources is taken to be small: their totals are the only thing worked out on the driver.
+    order. Only the sources' totals are worked out on the driver; tasks deal the slots.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -140,24 +144,26 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int
     sources = spark.createDataFrame(
         [(k, name, *map(int, x), float(t)) for k, (name, *x, t) in enumerate(zip(names, sizes, blocks, quota, wanted))],
         "at long, source string, source_size long, blocks long, quota long, target double")
+    if len(names) <= BROADCAST_SOURCES:
+        sources = F.broadcast(sources)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for row in rows.itertuples():
-                n, slot = blocks[row.at], np.arange(row.first, row.first + row.n)
-                turn, rank = slot // n, slot % n
+            for shard, before, own in deal(slots, shards, rows["id"].min(), rows["id"].max() + 1, seed):
+                at = np.repeat(np.arange(len(own)), own)
+                slot = np.arange(len(at)) + (before - (np.cumsum(own) - own))[at]
+                n, turn, rank = blocks[at], slot // blocks[at], slot % blocks[at]
                 # A source's last block may be short; it comes last in every pass, so all slots before it are full.
-                key = turn + (seed * 1000 + row.at) * 1000
-                index = np.where(rank < n - 1, permuted(np.minimum(rank, max(n - 2, 0)), np.full(len(rank), max(n - 1, 1)), key), n - 1)
-                left = quota[row.at] - turn * sizes[row.at] - rank * block_words
-                yield pd.DataFrame({"shard": row.shard, "at": row.at, "slot": slot, "block": index, "most": np.minimum(left, block_words)})
+                key = turn + (seed * 1000 + at) * 1000
+                index = np.where(rank < n - 1, permuted(np.minimum(rank, np.maximum(n - 2, 0)), np.maximum(n - 1, 1), key), n - 1)
+                left = quota[at] - turn * sizes[at] - rank * block_words
+                yield pd.DataFrame({"shard": shard, "at": at, "slot": slot, "block": index, "most": np.minimum(left, block_words)})
 
-    dealt = deal(slots, shard_blocks, seed)
-    plan = spark.createDataFrame(dealt.to_numpy().tolist(), "shard long, at long, first long, n long")
-    placed = plan.mapInPandas(place, "shard long, at long, slot long, block long, most long")
+    shards = -(-int(slots.sum()) // shard_blocks)
+    placed = spark.range(shards).mapInPandas(place, "shard long, at long, slot long, block long, most long")
 
     last = F.expr(f"(offset + size - 1) div {block_words}")
-    pieces = documents.join(F.broadcast(sources.select("at", F.col("source").alias("name"))), F.col("source").eqNullSafe(F.col("name")))
+    pieces = documents.join(sources.select("at", F.col("source").alias("name")), F.col("source").eqNullSafe(F.col("name")))
     pieces = pieces.where("size > 0").withColumn("block", F.explode(F.sequence(F.expr(f"offset div {block_words}"), last)))
     start = F.greatest(F.col("offset"), F.col("block") * block_words)
     pieces = pieces.select(
@@ -197,6 +203,6 @@ def mix_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     mixed = mix(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "text"))
     taken = mixed.pieces.groupBy(F.col("source").alias("s"), F.col("offset").alias("o")).agg(F.sum("n_words").alias("taken"))
     sources = mixed.sources.withColumnRenamed("source", "name")
-    return mixed.documents.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).join(
+    return mixed.documents.join(sources, F.col("source").eqNullSafe(F.col("name"))).join(
         taken, F.col("source").eqNullSafe(F.col("s")) & (F.col("offset") == F.col("o")) & (F.col("size") > 0), "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))

@@ -170,7 +170,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int
         "at", "block", "source", "doc_id", "tie", "offset", (start - F.col("offset")).alias("first_word"),
         (start - F.col("block") * block_words).alias("position"),
         (F.least(F.col("offset") + F.col("size"), (F.col("block") + 1) * block_words) - start).alias("length"))
-    taken = placed.join(pieces, ["at", "block"]).where("position < most").select(
+    # Spark judges the slots' size by the number of shards, so it would send all of them to every executor.
+    taken = placed.hint("merge").join(pieces, ["at", "block"]).where("position < most").select(
         "shard", "slot", "source", "doc_id", "tie", "offset", "position", "first_word",
         F.least("length", F.col("most") - F.col("position")).alias("n_words"))
     return Mix(sources.select("source", "source_size", "target"), documents, taken)

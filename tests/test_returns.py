@@ -15,7 +15,6 @@ from tillroll.plans.tables import silver_orders
 def test_forecast_is_calibrated_and_ranks_clients(spark, data_dir, folder):
     forecast = returns.return_forecast(silver_orders(spark, f"{data_dir}/{folder}"))
     quality = returns.forecast_quality(forecast)
-    print(folder, quality)
     assert abs(quality["mean_forecast"] - quality["share_returned"]) <= 0.1
     assert quality["ranking"] >= 0.95 * quality["simple_ranking"]
     assert forecast.where("return_probability between 0 and 1").count() == forecast.count()

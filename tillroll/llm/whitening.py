@@ -32,6 +32,10 @@ STEPS = 256
 COMPONENTS = 4
 #: A block of vectors has about this many bytes.
 BLOCK_BYTES = 1 << 20
+#: Tasks whose sums the driver adds itself.
+SUMS_AT_ONCE = 500
+#: A task has about this many bytes of vectors, unless there are fewer than cores would take.
+TASK_BYTES = 1 << 26
 #: What counts as nothing, or as settled, beside the largest singular value.
 TINY = 1e-13
 #: Low bits that are summed on their own, so that sums of whole numbers stay exact.
@@ -90,8 +94,11 @@ def _in_blocks(vectors: DataFrame, width: int) -> RDD:
 
 
 def _sums(blocks: RDD, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all blocks of what a function makes of each; tasks add up before the driver gets any."""
-    return blocks.map(of).treeReduce(np.add)
+    """The sum over all blocks of what a function makes of each; tasks add up before the driver gets any.
+
+    Only the sums of many tasks are shuffled to be added further, as a shuffle takes longer than a step's own work.
+    """
+    return blocks.map(of).treeReduce(np.add, depth=1 if blocks.getNumPartitions() <= SUMS_AT_ONCE else 2)
 
 
 def singular_vectors(product: Callable[[np.ndarray], tuple[np.ndarray, float]], width: int, count: int,
@@ -155,10 +162,12 @@ def fit(vectors: DataFrame, components: int = COMPONENTS) -> Whitening | None:
     Shorter vectors count as having zeros at their end. There are fewer components if the vectors vary in fewer directions.
     """
     distinct = stored(vectors.where("x is not null").select("x").distinct())
-    width = distinct.agg(F.max(F.size("x"))).first()[0] or 0
+    width, rows = distinct.agg(F.max(F.size("x")), F.count("*")).first()
     if not width:
         return None
-    blocks = _in_blocks(distinct.select(padded(F.col("x"), width)), width)
+    # Every step passes over all vectors, so they lie in no more parts than keep the cores busy.
+    parts = max(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(8 * width * rows / TASK_BYTES))
+    blocks = _in_blocks(distinct.select(padded(F.col("x"), width)).coalesce(parts), width)
     low = (1 << LOW_BITS) - 1
     sums = _sums(blocks, lambda x: np.concatenate([(x >> LOW_BITS).sum(axis=0), (x & low).sum(axis=0), [len(x)]]))
     n = int(sums[-1])

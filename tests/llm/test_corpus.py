@@ -298,6 +298,26 @@ def test_a_pair_seen_once_scores_above_one_never_seen(spark):
     assert score["red apple"] > score["red plum"] + 0.1
 
 
+def test_words_that_pairs_cannot_tell_apart_share_them():
+    # Two made-up words whose hashes differ in their lowest bits alone; each is followed by something three times.
+    alike, other = np.array([7 << 24, (7 << 24) + 1], np.uint64), np.array([9 << 24], np.uint64)
+    sent = [language_model._row(0, "words", np.append(alike, other).tobytes(), np.array([1, 2, 4]).tobytes()),
+            language_model._row(0, "first", language_model._five(alike[:1]), np.array([3, 0, 0]).tobytes()),
+            language_model._row(0, "second", language_model._five(alike[:1]), np.array([2]).tobytes())]
+    table, totals = language_model._merge_words(iter(sent))
+    columns = np.frombuffer(table.column("a")[0].as_py(), np.uint64).reshape(-1, 3)[1:].tolist()
+    assert columns == [[1, 2, 4], [2, 2, 0], [3, 3, 0], [0, 0, 0], [0, 0, 0], [3, 3, 4]]
+    assert np.frombuffer(totals.column("c")[0].as_py(), np.int64).tolist() == [2]
+
+
+def test_one_repetitive_text_does_not_rule_out_other_pairs(spark):
+    # Texts made up for the test.
+    texts = [("red apple " * 5000,), ("green pear",), ("blue plum",)]
+    model = language_model.train(spark.createDataFrame(texts, "text string"))
+    got = language_model.score(spark.createDataFrame([("red pear red plum red sky",)], "text string"), model).first()
+    assert got.score > got.base_score - 0.7 * got.n_tokens
+
+
 def test_quality_model_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))

@@ -1,6 +1,8 @@
 """Scores texts with a Kneser-Ney language model of the corpus.
 
-The model is an interpolated bigram model with modified Kneser-Ney discounts.
+The model is an interpolated bigram model with modified Kneser-Ney discounts,
+mixed with the words' plain frequencies: where a text that repeats itself made
+a word's followers look settled, other words still get their due.
 Tasks count their own texts' words and pairs of words, sorted by hash; the
 counts go to blocks by hash and are merged there. Each block ends as one file
 of sorted hashes and their counts in the shared folder, for words and for pairs.
@@ -31,8 +33,12 @@ END, BEGIN = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179)
 #: Pairs are made of the highest 40 bits of each word's hash.
 _CUT = np.uint64(24)
 
-#: A word's hash, its count, the distinct words before it, and its own pairs by count: one, two, three or more.
-WORD = [(name, np.uint64) for name in ("hash", "count", "before", "once", "twice", "more")]
+#: What the words' plain frequencies count in a probability.
+PLAIN_SHARE = 0.2
+
+#: A word's hash, its count, the distinct words before it, its own pairs by count (one, two, three or more), and the
+#: count of all words that pairs can't tell from it. Those words have their pairs in common.
+WORD = [(name, np.uint64) for name in ("hash", "count", "before", "once", "twice", "more", "alike")]
 PAIR = [("hash", np.uint64), ("count", np.uint64)]
 
 
@@ -185,15 +191,16 @@ def _merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, count = summed(np.append(word, BEGIN), np.append(count, 0))
     if len(word) == 0:
         return
-    columns = np.zeros((5, len(word)), np.int64)
-    columns[0] = count
-    for kind, at in (("second", 1), ("first", 2)):
+    short, group = np.unique(word >> _CUT, return_inverse=True)
+    columns = np.zeros((5, len(short)), np.int64)
+    for kind, at in (("second", 0), ("first", 1)):
         if kind in merged:
             key, *values = merged[kind]
-            place = np.searchsorted(word >> _CUT, key >> _CUT)
-            columns[at : at + len(values), place] = values
-    yield _row(block, "word_table", word.tobytes() + columns.astype(np.uint64).tobytes())
-    yield _row(block, "word_totals", np.bincount(np.minimum(columns[1], 5), minlength=6)[1:5].tobytes(), np.array([count.sum(), (count > 0).sum()]).tobytes())
+            columns[at : at + len(values), np.searchsorted(short, key >> _CUT)] = values
+    np.add.at(columns[4], group, count)
+    yield _row(block, "word_table", word.tobytes() + np.vstack([count, columns[:, group]]).astype(np.uint64).tobytes())
+    yield _row(block, "word_totals", np.bincount(np.minimum(columns[0], 5), minlength=6)[1:5].tobytes(),
+               np.array([count.sum(), (count > 0).sum()]).tobytes(), np.array([(columns[4] > 0).sum()]).tobytes())
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -251,15 +258,21 @@ class Model:
         """Each token's count in the corpus, and its probability after the one before it."""
         every = np.concatenate([token, before, [END]])
         every = self.look_up("word_table", every, block_of(every, self.blocks)).astype(np.float64)
-        count, follows = every[:2, : len(token)]
-        total, _, once, twice, more = every[:, len(token) : -1]
+        count, follows, *_, alike = every[:, : len(token)]
+        _, _, once, twice, more, total = every[:, len(token) : -1]
+        part = count / np.maximum(alike, 1)
         total = np.where(before == BEGIN, every[0, -1], total)
         pair = self.look_up("pair_table", pair_hash(before, token), pair_block(before, token, self.blocks))[0]
-        own = np.maximum(follows - self.word_discounts[np.minimum(follows, 3).astype(int)], 0) / max(self.pairs, 1)
+        own = part * np.maximum(follows - self.word_discounts[np.minimum(follows, 3).astype(int)], 0) / max(self.pairs, 1)
         own += self.spare / (self.distinct + 1)  # the one more is for words never seen
         left = self.pair_discounts[1] * once + self.pair_discounts[2] * twice + self.pair_discounts[3] * more
-        kept = np.maximum(pair - self.pair_discounts[np.minimum(pair, 3)], 0)
-        return count, np.where(total > 0, (kept + left * own) / np.maximum(total, 1), own)
+        kept = part * np.maximum(pair - self.pair_discounts[np.minimum(pair, 3)], 0)
+        after = np.where(total > 0, (kept + left * own) / np.maximum(total, 1), own)
+        return count, (1 - PLAIN_SHARE) * after + PLAIN_SHARE * self.frequency(count)
+
+    def frequency(self, count: np.ndarray) -> np.ndarray:
+        """The probability of words with these counts, whatever stands before them; a half is added to each count."""
+        return (count + 0.5) / (self.words + 0.5 * (self.distinct + 1))
 
 
 def train(docs: DataFrame) -> Model:
@@ -270,7 +283,7 @@ def train(docs: DataFrame) -> Model:
     to_block = lambda df: df.repartitionById(blocks, F.col("block"))
     counted = stored(to_block(docs.select("text").mapInArrow(_count(blocks), _SENT)).mapInArrow(_merge_pairs(blocks), _SENT))
     tables = stored(to_block(counted.where("kind not in ('totals', 'pair_table')")).mapInArrow(_merge_words, _SENT))
-    totals = counted.where("kind = 'totals'").union(tables.where("kind = 'word_totals'")).select("kind", "a", "b").collect()
+    totals = counted.where("kind = 'totals'").union(tables.where("kind = 'word_totals'")).select("kind", "a", "b", "c").collect()
     total = lambda kind, column, n: sum((np.frombuffer(r[column], np.int64) for r in totals if r["kind"] == kind), np.zeros(n, np.int64))
     files: dict[str, dict[int, str]] = {"word_table": {}, "pair_table": {}}
     for (name, paths), rows in zip(files.items(), (tables, counted)):
@@ -279,10 +292,10 @@ def train(docs: DataFrame) -> Model:
         rows.where(F.col("kind") == name).select("block", F.col("a").cast("string")).write.partitionBy("block").text(folder)
         for (path,) in spark.read.format("binaryFile").load(folder).where("length > 0").select("path").collect():
             paths[int(os.path.basename(os.path.dirname(path)).split("=")[1])] = _reachable(spark, path)
-    (words, distinct), (pairs,) = total("word_totals", "b", 2), total("totals", "b", 1)
+    (words, distinct), (groups,), (pairs,) = total("word_totals", "b", 2), total("word_totals", "c", 1), total("totals", "b", 1)
     with_count = total("word_totals", "a", 4)
     off = discounts(with_count)
-    spare = off[1] * with_count[0] + off[2] * with_count[1] + off[3] * (distinct - with_count[0] - with_count[1])
+    spare = off[1] * with_count[0] + off[2] * with_count[1] + off[3] * (groups - with_count[0] - with_count[1])
     return Model(blocks, files, int(words), int(distinct), int(pairs), discounts(total("totals", "a", 4)), off,
                  float(spare / pairs) if pairs else 1.0)
 
@@ -311,7 +324,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for batch in slices(batches):
             token, before, starts = tokens(split_words(batch.column("text"), NOT_SPACE, lower=True))
             count, p = model.probability(token, before)
-            base = np.log10((count + 0.5) / (model.words + 0.5 * (model.distinct + 1)))
+            base = np.log10(model.frequency(count))
             total = lambda x: pa.array(np.add.reduceat(x, starts))
             yield with_columns(batch, {
                 "n_tokens": total(np.ones(len(token), np.int64)), "n_known": total((count > 0).astype(np.int64)),

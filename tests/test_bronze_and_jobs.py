@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import jobs, specs
-from tillroll.sinks.files import read_csv, write_csv, write_json_lines
+from tillroll.sinks.files import FileSystem, read_csv, write_csv, write_json_lines
 from tillroll.sinks.warehouse import PathWarehouse
 from tillroll.sources.bronze import BronzeLayout, SnapshotMissing
 from tillroll.sources.database import ParquetExport, check_identifier
@@ -299,3 +299,9 @@ def test_key_ranges_have_about_as_many_rows(spark):
     names = range_predicates("name", ["it's", "a", "b"])
     assert names == ["name <= 'a' OR name IS NULL", "name > 'a' AND name <= 'b'", "name > 'b'"]
     assert range_predicates("order_id", []) == range_predicates("order_id", [7]) == ["1 = 1"]
+
+
+def test_large_tables_are_written_as_several_csv_files(spark, work):
+    write_csv(spark.range(2_000_001).coalesce(1), f"{work}/long.csv")
+    assert sum(name.endswith(".csv") for name in FileSystem(spark).list_names(f"{work}/long.csv")) == 2
+    assert read_csv(spark, f"{work}/long.csv").count() == 2_000_001

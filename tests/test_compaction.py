@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from tillroll.plans import compaction
 from tillroll.plans.compaction import CompactHistory, compact
 from tillroll.sinks.files import FileSystem
 from tillroll.sources.bronze import BronzeLayout
@@ -68,3 +69,19 @@ def test_columns_may_come_and_go(spark, layout):
     history.add(spark, DAYS[1])
     assert [r.asDict() for r in history.restore(spark, DAYS[1]).collect()] == [{"id": "1", "note": None, "extra": "x"}]
     assert counted(history.restore(spark, DAYS[0]).select("id", "note").collect()) == counted(ROWS[DAYS[0]])
+
+
+def test_sound_days_are_checked_without_comparing_rows(spark, layout, monkeypatch):
+    def compare(*parts):
+        raise AssertionError("rows were shuffled")
+
+    monkeypatch.setattr(compaction, "summed", compare)
+    assert CompactHistory(layout, "notes").add(spark, DAYS[0]).added_rows == 5
+
+
+def test_checksums_tell_rows_apart(spark):
+    rows = lambda *rows: compaction.copies(spark.createDataFrame(rows, "id string, note string"))
+    total = lambda df: compaction.checksum(df, ["extra", "id", "note"])
+    assert total(rows(("1", None), ("2", "b"))) == total(rows(("2", "b"), ("1", "")).repartition(2))
+    different = [rows(("1", None)), rows((None, "1")), rows(("1", None), ("1", None)), rows(("11", None)), rows(("1", "1"))]
+    assert len({total(df) for df in different}) == len(different)

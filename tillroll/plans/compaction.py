@@ -38,6 +38,17 @@ def summed(*parts: DataFrame) -> DataFrame:
     return every.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
 
 
+def checksum(rows: DataFrame, columns: list[str]) -> tuple:
+    """The number of rows and sums of their hashes, alike for the same rows in any order and however they are divided.
+
+    A column that the rows lack counts as NULL. Nothing but the sums leaves a task.
+    """
+    values = [F.coalesce(f"`{c}`", F.lit("")) if c in rows.columns else F.lit("") for c in columns]
+    hashes = [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
+    halves = [half for h in hashes for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    return tuple(rows.agg(*(F.coalesce(F.sum((F.col(COPIES) * half).cast("decimal(20,0)")), F.lit(0)) for half in (F.lit(1), *halves))).first())
+
+
 @dataclass(frozen=True)
 class DayCopy:
     """What a day's full copy held and how it differs from the day before."""
@@ -109,7 +120,8 @@ class CompactHistory:
         earlier = [f"{self.path}/date={d}" for d in dates]
         before = [self._stored(spark, earlier).withColumn(COPIES, -F.col(COPIES))] if earlier else []
         staged = stage_path(self.layout.root, self.table)
-        summed(raw, *before).write.parquet(staged)
+        # The first day is kept as it is; only later ones have to be compared.
+        (summed(raw, *before) if before else raw).write.parquet(staged)
         more = F.col(COPIES) > 0
         total = lambda condition: F.coalesce(F.sum(F.when(condition, F.abs(COPIES))), F.lit(0))
         added, removed = spark.read.parquet(staged).agg(total(more), total(~more)).first()
@@ -124,8 +136,12 @@ class CompactHistory:
         return DayCopy(self.table, date, raw_rows, added, removed, wrong)
 
     def _differing(self, spark: SparkSession, raw: DataFrame, paths: list[str]) -> int:
-        restored = self._stored(spark, paths).withColumn(COPIES, -F.col(COPIES))
-        return summed(raw, restored).agg(F.coalesce(F.sum(F.abs(COPIES)), F.lit(0))).first()[0]
+        """How many rows the day stored in these folders has too many or too few; they are compared if checksums differ."""
+        restored = self._stored(spark, paths)
+        columns = sorted({*raw.columns, *restored.columns} - {COPIES})
+        if checksum(raw, columns) == checksum(restored, columns):
+            return 0
+        return summed(raw, restored.withColumn(COPIES, -F.col(COPIES))).agg(F.coalesce(F.sum(F.abs(COPIES)), F.lit(0))).first()[0]
 
     def _check_and_drop(self, spark: SparkSession, date: dt.date, raw_path: str) -> None:
         paths = [f"{self.path}/date={d}" for d in self.dates(spark) if d <= date]

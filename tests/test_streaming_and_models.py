@@ -182,3 +182,10 @@ def test_segment_assignment_is_the_nearest_centre(spark, sf01):
     scaled = np.where(np.array(stds) > 0, (x - np.array(means)) / np.where(np.array(stds) > 0, stds, 1.0), 0.0)
     distances = ((scaled[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(axis=2)
     assert [r["segment"] for r in rows] == list(distances.argmin(axis=1))
+
+
+def test_the_risk_model_reads_the_order_lines_once(spark, data_dir, monkeypatch):
+    reads = []
+    monkeypatch.setattr(models, "silver_orders", lambda *where: reads.append(where) or silver_orders(*where))
+    assert models.out_of_stock_risk_model(spark, f"{data_dir}/sf0.001").count() > 0
+    assert len(reads) == 1

@@ -105,3 +105,8 @@ def test_int_rule_matches_python_definition(spark, values):
 @given(st.lists(_date_text, min_size=1, max_size=40))
 def test_date_rule_matches_python_definition(spark, values):
     assert _evaluate(spark, values, parse_date) == [python_date_rule(v) for v in values]
+
+
+def test_numbers_written_plainly_are_typed_like_others(spark):
+    texts = ["7", "-7", "07", "-0", "7\x00", "\x007", "7\x1f", "2147483648", "-2147483648", " 7", "7.5", ".5", "7e0"]
+    assert _evaluate(spark, texts, lenient_int) == [7, -7, 7, 0, None, None, None, None, -2147483648, 7, 7, 0, None]

@@ -8,14 +8,12 @@ adding to it. Progress is kept in the query's checkpoint location.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.typing import lenient_int, parse_date
-from tillroll.operators.refine import distinct_on, type_table
+from tillroll.operators.refine import type_table
 from tillroll.plans import specs
 from tillroll.sinks.files import FileSystem
 
@@ -52,17 +50,15 @@ def start_orders_to_silver(raw_stream: DataFrame, sink: str, checkpoint: str,
     columns = specs.ORDERS.distinct_on
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = distinct_on(type_table(specs.ORDERS, batch, date_mode="strict"), columns).withColumn(
-            MONTH, F.date_format("order_date", "yyyy-MM")
-        ).persist()
-        earlier = _earlier_batches(spark, sink, batch_id)
-        fresh = lines
+        lines = type_table(specs.ORDERS, batch, date_mode="strict").select(*columns)
+        month = F.date_format("order_date", "yyyy-MM")
+        arrived = lines.withColumn("stored", F.lit(False))
+        earlier = _earlier_batches(batch.sparkSession, sink, batch_id)
         if earlier is not None:
-            months = [r[0] for r in lines.select(MONTH).distinct().collect()]
-            seen = earlier.where(F.col(MONTH).isin(months)).select(*columns)
-            match = reduce(lambda a, b: a & b, [lines[c].eqNullSafe(seen[c]) for c in columns])
-            fresh = lines.join(seen, match, "left_anti")
+            months = [r[0] for r in lines.select(month).distinct().collect()]
+            arrived = arrived.unionByName(earlier.where(F.col(MONTH).isin(months)).select(*columns, F.lit(True).alias("stored")))
+        # Repeats within the batch and lines stored before fall away in the same grouping.
+        fresh = arrived.groupBy(*columns).agg(F.bool_or("stored").alias("stored")).where("not stored").select(*columns, month.alias(MONTH))
         (
             fresh.withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -70,7 +66,6 @@ def start_orders_to_silver(raw_stream: DataFrame, sink: str, checkpoint: str,
             .partitionBy(MONTH, BATCH)
             .parquet(sink)
         )
-        lines.unpersist()
 
     writer = raw_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if trigger_available_now:

@@ -305,3 +305,12 @@ def test_large_tables_are_written_as_several_csv_files(spark, work):
     write_csv(spark.range(2_000_001).coalesce(1), f"{work}/long.csv")
     assert sum(name.endswith(".csv") for name in FileSystem(spark).list_names(f"{work}/long.csv")) == 2
     assert read_csv(spark, f"{work}/long.csv").count() == 2_000_001
+
+
+def test_raw_snapshots_are_compressed_unless_plain_text_is_asked_for(spark, work):
+    df, day = spark.createDataFrame([("1", 'a "b", c\nd'), ("2", None)], "id string, name string"), dt.date(2022, 6, 1)
+    for layout, ending in ((BronzeLayout(f"{work}/small", "shop"), ".csv.gz"), (BronzeLayout(f"{work}/plain", "shop", compression="none"), ".csv")):
+        assert layout.land_table(spark, df, day, "orders") == 2
+        parts = [name for name in FileSystem(spark).list_names(layout.table_path(day, "orders")) if name.startswith("part-")]
+        assert parts and all(name.endswith(ending) for name in parts)
+        assert sorted(map(tuple, layout.read_snapshot(spark, "orders", day).collect())) == sorted(map(tuple, df.collect()))

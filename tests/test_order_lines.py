@@ -96,3 +96,11 @@ def test_jobs_match_reference_sql(spark, data_dir, folder):
     for got, sql in ((order_lines.latest_versions(raw), order_lines.LATEST_VERSIONS_SQL),
                      (order_lines.filled_keys(refine(specs.ORDERS, raw)), order_lines.FILLED_KEYS_SQL)):
         assert counted(got) == Counter(con.execute(sql).fetchall())
+
+
+def test_lines_of_a_client_lie_together_in_the_extract(spark):
+    lines = spark.range(4000).selectExpr(
+        "cast(id as int) order_id", "1 product_id", "cast(id % 40 as int) client_id", "1 store_id", "1 quantity", "date'2022-06-01' order_date")
+    clients = spark.createDataFrame([(1, 5)], "id int, location_area_id int")
+    got = [r.client_token for r in order_lines.without_identities(lines.repartition(8), clients, "made up for this test").collect()]
+    assert len(got) == 4000 and sum(a != b for a, b in zip(got, got[1:])) == 39

@@ -101,9 +101,13 @@ def without_identities(lines: DataFrame, clients: DataFrame, secret: str) -> Dat
     """Typed order lines with tokens in place of order and client ids, and the client's area.
 
     Of a client with several areas the smallest counts. Each line stays a row, whether its client is known or not.
+    Lines of a client lie together, so that a file holds its long tokens once or twice; their order follows the tokens
+    and tells nothing about ids.
     """
     areas = clients.where("id is not null").groupBy(F.col("id").alias("client_id")).agg(F.min("location_area_id").alias("area_id"))
-    return lines.join(areas, "client_id", "left").select(
+    near = F.conv(F.substring(tokens("client_id", secret), 1, 15), 16, 10).cast("bigint")
+    together = lines.join(areas, "client_id", "left").withColumn("near", near).hint("rebalance", "near").sortWithinPartitions("near")
+    return together.select(
         tokens("order_id", secret).alias("order_token"), tokens("client_id", secret).alias("client_token"),
         "area_id", "product_id", "store_id", "quantity", "order_date")
 

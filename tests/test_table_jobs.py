@@ -78,3 +78,29 @@ def test_unsound_snapshots_are_held_back_until_mended(spark, shop, caplog):
     assert refresh() == {"aisles": (False, "too few rows", 10), "departments": (True, None, 5), "orders": (False, "too few rows", 10)}
     land(specs.ORDERS, orders.where("order_id < 8"))
     assert refresh()["orders"] == (True, None, 7)
+
+
+@pytest.fixture()
+def long_orders(spark, shop):
+    """Two equal days with four raw files of orders, whose lines are spread over all files; small shuffle partitions stay apart."""
+    lines = spark.range(0, 400, 1, 4).select(
+        *((F.col("id") % 20 + 1 if c == "order_id" else F.col("id") + 1).cast("string").alias(c) for c in specs.ORDERS.int_columns),
+        F.lit("2022-05-01").alias("order_date"))
+    for day in (FIRST, SECOND):
+        shop[0].land_table(spark, lines, day, "orders")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield shop
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def files_of_an_order(spark, warehouse) -> set[int]:
+    orders = warehouse.read(spark, "orders").withColumn("file", F.input_file_name())
+    assert orders.count() == 400
+    return {r.files for r in orders.groupBy("order_id").agg(F.count_distinct("file").alias("files")).collect()}
+
+
+def test_a_load_keeps_lines_of_an_order_together(spark, long_orders):
+    layout, warehouse = long_orders
+    load = jobs.refresh_table(spark, specs.ORDERS, layout, warehouse, FIRST)
+    assert (load.rows_in, load.invalid_rows, load.rows_out) == (400, 0, 400)
+    assert files_of_an_order(spark, warehouse) == {1}

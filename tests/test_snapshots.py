@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans import snapshots, specs
 from tillroll.sinks.warehouse import JdbcWarehouse, PathWarehouse
@@ -52,6 +53,17 @@ def test_changes_lead_from_day_to_day(spark, orders):
     assert load(dt.date(2022, 7, 1), rows[:0]) and warehouse.read(spark, "orders").count() == 0
 
 
+def test_changes_of_an_order_are_found_by_one_task(spark):
+    lines = lambda first: spark.range(first, 400, 1, 4).selectExpr("cast(id % 20 + 1 as int) as order_id", "cast(id as int) as product_id")
+    changes = snapshots.row_changes(lines(0), lines(200)).withColumn("task", F.spark_partition_id())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = changes.groupBy("order_id", "change").agg(F.count("*").alias("lines"), F.count_distinct("task").alias("tasks")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, found)) == [(order, "removed", 10, 1) for order in range(1, 21)]
+
+
 def test_only_parts_with_changes_are_written(spark, orders):
     warehouse, load, _ = orders
     line = lambda order, month: (str(order), "1", "1", "1", "1", f"2022-{month}-1")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.refine import type_table
+from tillroll.operators.refine import grouped, type_table
 from tillroll.plans.specs import TableSpec
 from tillroll.sinks.files import FileSystem, move_aside, replace_path, stage_path, write_parts
 from tillroll.sources.bronze import BronzeLayout
@@ -26,10 +26,10 @@ log = logging.getLogger(__name__)
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows that only one of two DataFrames has, ``change`` being 'removed' or 'added'; repeats don't matter.
 
-    Both sides are combined within their tasks before the one shuffle, and NULL equals NULL.
+    The first column is a whole number, as for ``grouped``, and NULL equals NULL.
     """
     sides = old.select("*", F.lit(True).alias("in_old")).unionByName(new.select("*", F.lit(False).alias("in_old")))
-    found = sides.groupBy(*new.columns).agg(F.bool_or("in_old").alias("was"), F.bool_and("in_old").alias("is_gone"))
+    found = grouped(sides, new.columns).agg(F.bool_or("in_old").alias("was"), F.bool_and("in_old").alias("is_gone"))
     return found.where("was = is_gone").select(F.when(F.col("was"), "removed").otherwise("added").alias("change"), *new.columns)
 
 

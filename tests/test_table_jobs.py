@@ -104,3 +104,10 @@ def test_a_load_keeps_lines_of_an_order_together(spark, long_orders):
     load = jobs.refresh_table(spark, specs.ORDERS, layout, warehouse, FIRST)
     assert (load.rows_in, load.invalid_rows, load.rows_out) == (400, 0, 400)
     assert files_of_an_order(spark, warehouse) == {1}
+
+
+def test_a_sound_day_keeps_lines_of_an_order_together(spark, long_orders):
+    layout, warehouse = long_orders
+    got = jobs.guarded_refresh(spark, layout, warehouse, SECOND, FIRST, (specs.ORDERS,)).collect()
+    assert [tuple(r) for r in got] == [("orders", True, None, 400)]
+    assert files_of_an_order(spark, warehouse) == {1}

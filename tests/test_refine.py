@@ -129,3 +129,11 @@ def test_invalid_key_report_warns_per_table(spark, sf01, caplog):
     assert len(rows) == 8
     warned = {name for name, n in rows.items() if n}
     assert warned and all(any(f"table {name} " in m for m in caplog.messages) for name in warned)
+
+
+def test_tasks_that_deduplicate_grow_in_number(spark):
+    number = F.when(F.col("id") % 7 > 0, F.col("id") % 300 - 5).cast("int")
+    lines = lambda tasks: spark.range(0, 3000, 1, tasks).select(number.alias("order_id"), (F.col("id") % 11).alias("product_id"))
+    few, many = (ops.distinct_on(lines(tasks), ("order_id", "product_id")) for tasks in (3, 30))
+    assert many.rdd.getNumPartitions() == 10 * few.rdd.getNumPartitions()
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect())) == sorted(map(str, lines(3).distinct().collect()))

@@ -137,3 +137,8 @@ def test_tasks_that_deduplicate_grow_in_number(spark):
     few, many = (ops.distinct_on(lines(tasks), ("order_id", "product_id")) for tasks in (3, 30))
     assert many.rdd.getNumPartitions() == 10 * few.rdd.getNumPartitions()
     assert sorted(map(str, few.collect())) == sorted(map(str, many.collect())) == sorted(map(str, lines(3).distinct().collect()))
+
+
+def test_lines_are_not_held_in_memory_before_the_shuffle(dirty):
+    plan = ops.refine(specs.ORDERS, dirty)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")

@@ -142,3 +142,9 @@ def test_tasks_that_deduplicate_grow_in_number(spark):
 def test_lines_are_not_held_in_memory_before_the_shuffle(dirty):
     plan = ops.refine(specs.ORDERS, dirty)._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
+
+
+def test_a_task_deduplicates_a_small_part_of_what_a_task_reads(spark):
+    lines = spark.range(0, 4000, 1, 2).select((F.col("id") % 1000).cast("int").alias("order_id"), F.col("id").alias("product_id"))
+    tasks = ops.distinct_on(lines, ("order_id", "product_id")).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 4000 and max(r["count"] for r in tasks) < 2000 / 4
